@@ -10,9 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candleworks.config import ensure_utc
-from candleworks.operators.candles import candles_from_trades, current_candles
-from candleworks.plans import anomalies, health, kpis, regimes, sessions
+from candleworks.config import ensure_utc, run_dir
+from candleworks.operators.candles import (
+    candles_from_trades as build_candles_from_trades,
+    current_candles,
+    dedup_trades,
+    resample_candles,
+)
+from candleworks.operators.series import with_returns
+from candleworks.plans import anomalies, health, kpis, quality, regimes, report, sessions, trades
 from candleworks.sources.tables import read_table
 
 
@@ -43,8 +49,7 @@ def volatility_by_asset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trade_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
-    trades = read_table(spark, tables_dir, "trades")
-    return kpis.daily_kpis(candles_from_trades(trades))
+    return kpis.daily_kpis(candles_from_trades(spark, tables_dir))
 
 
 # Volume anomalies --------------------------------------------------------
@@ -141,3 +146,90 @@ def health_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weakest_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.weakest_assets(health.health_components(hourly_candles(spark, tables_dir)))
+
+
+# Trade feed --------------------------------------------------------------
+
+
+def _trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _start(spark)
+    return read_table(spark, tables_dir, "trades")
+
+
+def candles_from_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return build_candles_from_trades(_trades(spark, tables_dir))
+
+
+def trade_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dedup_trades(_trades(spark, tables_dir))
+
+
+def late_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trades.late_trades(_trades(spark, tables_dir))
+
+
+def trade_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trades.trade_hourly_activity(_trades(spark, tables_dir))
+
+
+# Candle table views ------------------------------------------------------
+
+
+def candle_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the current candles with returns once, ordered by symbol and time, and read them back.
+
+    The return window already partitions by symbol and sorts by time, so
+    the write keeps that order without another shuffle; later analyses read
+    the stored table instead of recomputing returns.
+    """
+    enriched = with_returns(hourly_candles(spark, tables_dir)).select(
+        "symbol", "open_time", "close", "log_return", "abs_return"
+    )
+    path = run_dir(spark, "candle_returns")
+    enriched.sortWithinPartitions("symbol", "open_time").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def resample_klines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return resample_candles(hourly_candles(spark, tables_dir), hours=4)
+
+
+def symbol_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.symbol_coverage(hourly_candles(spark, tables_dir))
+
+
+def report_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.report_period(hourly_candles(spark, tables_dir))
+
+
+def report_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.report_trend(hourly_candles(spark, tables_dir))
+
+
+def candle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.candle_gaps(hourly_candles(spark, tables_dir))
+
+
+def anomaly_regime_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.anomaly_regime_context(hourly_candles(spark, tables_dir))
+
+
+# Data quality ------------------------------------------------------------
+
+
+def ohlc_sanity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write failing candles, with all their values and reasons, to a quarantine table."""
+    failing = quality.ohlc_sanity_check(hourly_candles(spark, tables_dir))
+    path = run_dir(spark, "quarantine")
+    failing.write.parquet(path)
+    return spark.read.parquet(path).select("symbol", "open_time", "reasons")
+
+
+def daily_bar_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _start(spark)
+    return quality.daily_bar_reconciliation(read_table(spark, tables_dir, "klines"))
+
+
+def validate_klines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _start(spark)
+    return quality.validate_loads(read_table(spark, tables_dir, "klines"))
