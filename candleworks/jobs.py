@@ -9,6 +9,7 @@ named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candleworks.config import ensure_utc, run_dir
 from candleworks.operators.candles import (
@@ -18,8 +19,27 @@ from candleworks.operators.candles import (
     resample_candles,
 )
 from candleworks.operators.series import with_returns
-from candleworks.plans import anomalies, health, kpis, quality, regimes, report, sessions, trades
-from candleworks.sources.tables import read_table
+from candleworks.plans import (
+    anomalies,
+    health,
+    ingest,
+    kpis,
+    quality,
+    regimes,
+    report,
+    sessions,
+    trades,
+)
+from candleworks.schema import KLINES_KEY
+from candleworks.sources.csv_exports import (
+    csv_folder_summary,
+    parse_csv_lines,
+    scan_csv_dir,
+    write_csv_per_symbol,
+)
+from candleworks.sources.pages import page_errors, parse_pages
+from candleworks.sources.store import VersionedTable
+from candleworks.sources.tables import KLINES_SCHEMA, read_table
 
 
 def _start(spark: SparkSession) -> None:
@@ -233,3 +253,88 @@ def daily_bar_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_klines(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
     return quality.validate_loads(read_table(spark, tables_dir, "klines"))
+
+
+# Ingest and storage ------------------------------------------------------
+
+
+def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _start(spark)
+    return read_table(spark, tables_dir, "kline_pages")
+
+
+def parse_kline_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return parse_pages(_pages(spark, tables_dir))
+
+
+def kline_page_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return page_errors(_pages(spark, tables_dir)).select(
+        "run_id", "symbol", "first_bad_page", "status_code", "reason"
+    )
+
+
+def ingest_kline_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the candles of every successful download run into a new candle table.
+
+    Failed runs and their first bad page are written beside the table.
+    """
+    pages = _pages(spark, tables_dir)
+    root = run_dir(spark, "ingest_kline_pages")
+    page_errors(pages).write.parquet(f"{root}/failed_runs")
+    store = ingest.candle_store(spark, f"{root}/candles")
+    ingest.merge_candles(store, ingest.candles_from_pages(pages))
+    return store.read()
+
+
+def parse_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _start(spark)
+    return parse_csv_lines(read_table(spark, tables_dir, "kline_csv_lines"))
+
+
+def load_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate every export folder and leave the table with the last accepted one.
+
+    Each folder is a full refresh, so applying the folders in name order
+    ends with the last accepted folder's rows; rejected folders never
+    touch the table.  All folders are validated in one distributed pass.
+    """
+    _start(spark)
+    lines = read_table(spark, tables_dir, "kline_csv_lines")
+    parsed = parse_csv_lines(lines)
+    summary = csv_folder_summary(lines, parsed)
+    root = run_dir(spark, "load_csv_exports")
+    summary.write.parquet(f"{root}/load_status")
+    summary = spark.read.parquet(f"{root}/load_status")
+    store = ingest.candle_store(spark, f"{root}/candles")
+    last = summary.where(F.col("status") == "accepted").agg(F.max("dir")).collect()[0][0]
+    if last is not None:
+        ingest.replace_candles(store, parsed.where(F.col("dir") == F.lit(last)))
+    return summary
+
+
+def load_klines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full refresh of a typed candle table from the current hourly candles."""
+    store = ingest.candle_store(spark, run_dir(spark, "load_klines_table"))
+    ingest.replace_candles(store, hourly_candles(spark, tables_dir))
+    stored = store.read()
+    return stored.agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("symbol").alias("symbols")
+    )
+
+
+def upsert_klines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge all candle loads into a keyed table where the latest load of a key wins."""
+    _start(spark)
+    klines = read_table(spark, tables_dir, "klines")
+    table = VersionedTable(spark, run_dir(spark, "upsert_klines"))
+    table.create_if_absent(KLINES_SCHEMA)
+    ingest.upsert_latest(table, klines, KLINES_KEY, "ingested_at")
+    return table.read()
+
+
+def export_csv_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one CSV per symbol and count the candles read back from the files."""
+    path = run_dir(spark, "csv_export")
+    write_csv_per_symbol(hourly_candles(spark, tables_dir), path)
+    back = scan_csv_dir(spark, path)
+    return back.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows"))

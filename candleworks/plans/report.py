@@ -176,3 +176,28 @@ LEFT JOIN ({VOLATILITY_REGIMES_SQL}) r ON a.symbol = r.symbol AND a.open_time =
 
 # Anomalies with the regime of the same hour (DuckDB).
 ANOMALY_REGIME_CONTEXT_SQL = _anomaly_regime_context_sql()
+
+
+# Current candles with returns (DuckDB).
+CANDLE_RETURNS_SQL = f"""
+WITH {RETURNS_CTE}
+SELECT symbol, open_time, close, log_return, abs_return FROM ret
+"""
+
+# Four-hour candles aligned to UTC midnight (DuckDB).
+RESAMPLE_KLINES_SQL = f"""
+WITH {CURRENT_CANDLES_CTE},
+b AS (
+    SELECT *, to_timestamp((epoch_us(open_time) // 14400000000) * 14400) AS bucket FROM candles
+)
+SELECT symbol, bucket AS open_time,
+       bucket + INTERVAL 4 HOUR - INTERVAL 1 MILLISECOND AS close_time,
+       first(open ORDER BY open_time) AS open, max(high) AS high, min(low) AS low,
+       last(close ORDER BY open_time) AS close,
+       sum(volume) AS volume, sum(quote_volume) AS quote_volume,
+       CAST(sum(number_of_trades) AS BIGINT) AS number_of_trades,
+       sum(taker_buy_base_volume) AS taker_buy_base_volume,
+       sum(taker_buy_quote_volume) AS taker_buy_quote_volume,
+       count(*) AS candles
+FROM b GROUP BY symbol, bucket
+"""
