@@ -40,6 +40,7 @@ from candleworks.sources.csv_exports import (
 from candleworks.sources.pages import page_errors, parse_pages
 from candleworks.sources.store import VersionedTable
 from candleworks.sources.tables import KLINES_SCHEMA, read_table
+from candleworks.streaming import trades as trade_streams
 
 
 def _start(spark: SparkSession) -> None:
@@ -338,3 +339,41 @@ def export_csv_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_csv_per_symbol(hourly_candles(spark, tables_dir), path)
     back = scan_csv_dir(spark, path)
     return back.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Streams over the trade feed ---------------------------------------------
+
+
+def stream_trade_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the trade feed as a stream and append each trade once to an output table."""
+    _start(spark)
+    root = run_dir(spark, "stream_trade_dedup")
+    stream = trade_streams.read_trade_stream(spark, tables_dir, "trades.parquet")
+    run = trade_streams.run_to_files(
+        trade_streams.dedup_trade_stream(stream), f"{root}/trades", f"{root}/checkpoint"
+    )
+    return spark.read.parquet(run.output)
+
+
+def stream_candles_from_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the trade feed as a stream into final hourly candles.
+
+    Hours are appended as the watermark closes them; when the replay has
+    no input left, the hours still open are final too and are appended by
+    one batch step.  The number of trades left out as too late is written
+    beside the candles.
+    """
+    _start(spark)
+    root = run_dir(spark, "stream_candles_from_trades")
+    stream = trade_streams.read_trade_stream(spark, tables_dir, "trades.parquet")
+    run = trade_streams.run_to_files(
+        trade_streams.candle_stream(stream), f"{root}/candles", f"{root}/checkpoint"
+    )
+    trades_table = dedup_trades(read_table(spark, tables_dir, "trades"))
+    tail = trade_streams.drain_open_hours(trades_table, run.watermark_micros)
+    tail.write.mode("append").parquet(f"{root}/drained")
+    spark.createDataFrame([(run.late_trades,)], "late_trades long").write.parquet(
+        f"{root}/late_trades"
+    )
+    emitted = spark.read.parquet(run.output)
+    return emitted.unionByName(spark.read.parquet(f"{root}/drained"))

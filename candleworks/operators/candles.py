@@ -55,7 +55,7 @@ def dedup_trades(trades: DataFrame) -> DataFrame:
     return trades.dropDuplicates(["symbol", "trade_id"]).select(*TRADE_COLUMNS)
 
 
-def _trade_order(time_col: str = "trade_time", id_col: str = "trade_id") -> Column:
+def trade_order(time_col: str = "trade_time", id_col: str = "trade_id") -> Column:
     """An exact single-value sort key for (trade_time, trade_id).
 
     A decimal keeps min_by/max_by inside the hash aggregate; a struct key
@@ -78,7 +78,7 @@ def candles_from_trades(
     """
     if deduplicate:
         trades = dedup_trades(trades)
-    order = _trade_order()
+    order = trade_order()
     quote = F.col("price") * F.col("qty")
     taker = ~F.col("is_buyer_maker")
     zero = F.lit(0.0)
