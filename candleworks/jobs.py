@@ -40,6 +40,7 @@ from candleworks.sources.csv_exports import (
 from candleworks.sources.pages import page_errors, parse_pages
 from candleworks.sources.store import VersionedTable
 from candleworks.sources.tables import KLINES_SCHEMA, read_table
+from candleworks.streaming import loads as load_streams
 from candleworks.streaming import trades as trade_streams
 
 
@@ -377,3 +378,34 @@ def stream_candles_from_trades(spark: SparkSession, tables_dir: str) -> DataFram
     )
     emitted = spark.read.parquet(run.output)
     return emitted.unionByName(spark.read.parquet(f"{root}/drained"))
+
+
+# Streams over candle loads -----------------------------------------------
+
+
+def _run_loads(spark: SparkSession, tables_dir: str, job: str, make_refresher):
+    """Replay the candle loads as a stream into one refresher and return it."""
+    _start(spark)
+    root = run_dir(spark, job)
+    refresher = make_refresher(spark, f"{root}/result")
+    processor = load_streams.LoadStreamProcessor(spark, f"{root}/state", [refresher])
+    loads = trade_streams.read_stream(spark, tables_dir, KLINES_SCHEMA, "klines.parquet")
+    load_streams.run_load_stream(loads, processor, f"{root}/checkpoint")
+    return refresher
+
+
+def stream_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _run_loads(spark, tables_dir, "stream_volume_anomalies", load_streams.anomaly_refresher).read()
+
+
+def stream_volatility_regimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _run_loads(spark, tables_dir, "stream_volatility_regimes", load_streams.regime_refresher).read()
+
+
+def stream_health_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _run_loads(spark, tables_dir, "stream_health_score", load_streams.HealthRefresher).read()
+
+
+def incremental_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the candle loads to a stored daily KPI table, rewriting only the days they reach."""
+    return _run_loads(spark, tables_dir, "incremental_daily_kpis", load_streams.KpiRefresher).read()

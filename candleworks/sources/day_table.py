@@ -1,0 +1,61 @@
+"""A Parquet table partitioned by UTC day whose days are replaced individually.
+
+Incremental jobs rewrite only the days a change reaches: the new rows of
+those days are first materialised with ``checkpoint()`` (which also cuts
+the lineage back to the files being replaced), then written with dynamic
+partition overwrite, so every other day's files stay untouched.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from candleworks.functions.columns import utc_day
+
+DAY = "part_day"
+
+
+def with_day(df: DataFrame, ts_col: str) -> DataFrame:
+    """Add the partition column: the UTC date of ``ts_col`` (needs a UTC session)."""
+    return df.withColumn(DAY, F.to_date(utc_day(ts_col)))
+
+
+class DayTable:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path
+        self.schema = T.StructType(list(schema.fields) + [T.StructField(DAY, T.DateType())])
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(conf)
+        self._Path = jvm.org.apache.hadoop.fs.Path
+
+    def _exists(self) -> bool:
+        # Dynamic partition overwrite commits day folders without a root _SUCCESS.
+        return bool(self._fs.exists(self._Path(self.path)))
+
+    def read(self, days: list[dt.date] | None = None, from_day: dt.date | None = None) -> DataFrame:
+        """All rows, or those of ``days`` / from ``from_day`` on (pruned to those partitions)."""
+        if not self._exists():
+            return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.schema(self.schema).parquet(self.path)
+        if days is not None:
+            df = df.where(F.col(DAY).isin(days))
+        if from_day is not None:
+            df = df.where(F.col(DAY) >= F.lit(from_day))
+        return df
+
+    def replace_days(self, rows: DataFrame) -> None:
+        """Replace exactly the days present in ``rows`` (which must carry the day column)."""
+        frozen = rows.select(*[f.name for f in self.schema.fields]).checkpoint(eager=True)
+        (
+            frozen.repartition(DAY)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(DAY)
+            .parquet(self.path)
+        )
