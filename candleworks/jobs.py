@@ -21,14 +21,17 @@ from candleworks.operators.candles import (
 from candleworks.operators.series import with_returns
 from candleworks.plans import (
     anomalies,
+    charts,
     health,
     ingest,
     kpis,
     quality,
+    quantiles,
     regimes,
     report,
     sessions,
     trades,
+    user_sql,
 )
 from candleworks.schema import KLINES_KEY
 from candleworks.sources.csv_exports import (
@@ -39,8 +42,9 @@ from candleworks.sources.csv_exports import (
 )
 from candleworks.sources.pages import page_errors, parse_pages
 from candleworks.sources.store import VersionedTable
-from candleworks.sources.tables import KLINES_SCHEMA, read_table
+from candleworks.sources.tables import KLINE_PAGES_SCHEMA, KLINES_SCHEMA, read_table
 from candleworks.streaming import loads as load_streams
+from candleworks.streaming import pages as page_streams
 from candleworks.streaming import trades as trade_streams
 
 
@@ -409,3 +413,80 @@ def stream_health_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the candle loads to a stored daily KPI table, rewriting only the days they reach."""
     return _run_loads(spark, tables_dir, "incremental_daily_kpis", load_streams.KpiRefresher).read()
+
+
+def stream_kline_pages_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the download pages as a stream, merging each finished run into the candle table."""
+    _start(spark)
+    root = run_dir(spark, "stream_kline_pages_ingest")
+    processor = page_streams.PageIngestProcessor(spark, f"{root}/state")
+    pages = trade_streams.read_stream(spark, tables_dir, KLINE_PAGES_SCHEMA, "kline_pages.parquet")
+    page_streams.run_page_stream(pages, processor, f"{root}/checkpoint")
+    return processor.read()
+
+
+# Report extras, long histories and free SQL ---------------------------------
+
+
+def health_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.health_score_history(hourly_candles(spark, tables_dir))
+
+
+def approx_return_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quantiles.approx_return_quantiles(hourly_candles(spark, tables_dir))
+
+
+def approx_rolling_median_regimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return regimes.approx_rolling_median_regimes(hourly_candles(spark, tables_dir))
+
+
+def run_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the example user statement against the current candle table."""
+    return user_sql.run_sql(
+        spark, hourly_candles(spark, tables_dir), user_sql.MONTHLY_ACTIVITY_SPARK_SQL
+    )
+
+
+def chart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Download pages to candle table to the four chart datasets, in one run."""
+    return charts.refresh_charts(spark, _pages(spark, tables_dir), run_dir(spark, "chart_refresh"))
+
+
+def fetch_paged_klines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-run every successful recorded download through the parallel paged source.
+
+    The slices are the recorded runs (symbol, start, end); the replay
+    transport answers each request with the page the recording holds, so
+    the fetched pages flow through the same decoding and de-duplication as
+    live ones.
+    """
+    import json
+
+    from pyspark import cloudpickle
+
+    from candleworks.sources import rest
+
+    pages = _pages(spark, tables_dir)
+    ok_runs = ingest.run_status(pages).where(~F.col("failed")).select("run_id")
+    slices = (
+        pages.join(ok_runs, "run_id")
+        .groupBy("run_id", "symbol")
+        .agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"))
+        .collect()
+    )
+    plan = [
+        {"symbol": r["symbol"], "start_ms": r["start_ms"], "end_ms": r["end_ms"], "run_id": r["run_id"]}
+        for r in slices
+    ]
+    # Ship the source's code with the tasks rather than relying on the
+    # package being installed on every executor.
+    cloudpickle.register_pickle_by_value(rest)
+    spark.dataSource.register(rest.PagedKlinesDataSource)
+    fetched = (
+        spark.read.format("paged_klines")
+        .option("slices", json.dumps(plan))
+        .option("transport", "replay")
+        .option("replay_path", f"{tables_dir}/kline_pages.parquet")
+        .load()
+    )
+    return ingest.candles_from_pages(fetched)

@@ -18,25 +18,25 @@ from pyspark.sql import types as T
 from candleworks.functions.columns import log_return_of, safe_divide
 
 
-def series_window(key: str = "symbol", order: str = "open_time") -> WindowSpec:
-    return Window.partitionBy(key).orderBy(order)
+def series_window(keys: tuple[str, ...] = ("symbol",), order: str = "open_time") -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(order)
 
 
-def with_returns(candles: DataFrame) -> DataFrame:
+def with_returns(candles: DataFrame, keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
     """Add ``log_return`` = ln(close / previous close) and ``abs_return``.
 
     The previous candle is the symbol's preceding row by open_time however
     far back it lies.  NULL on the first row, when either close is NULL or
     when the ratio is not positive.
     """
-    prev = F.lag("close").over(series_window())
+    prev = F.lag("close").over(series_window(keys))
     return candles.withColumn("log_return", log_return_of("close", prev)).withColumn(
         "abs_return", F.abs("log_return")
     )
 
 
 def with_volume_baseline(
-    df: DataFrame, rows: int = 168, value: str = "quote_volume"
+    df: DataFrame, rows: int = 168, value: str = "quote_volume", keys: tuple[str, ...] = ("symbol",)
 ) -> DataFrame:
     """Mean, sample deviation and z-score of ``value`` against the ``rows`` preceding rows.
 
@@ -44,7 +44,7 @@ def with_volume_baseline(
     already make a baseline.  The z-score is NULL when the deviation is NULL
     or zero, or the value is NULL.
     """
-    frame = series_window().rowsBetween(-rows, -1)
+    frame = series_window(keys).rowsBetween(-rows, -1)
     return (
         df.withColumn("avg_volume_7d", F.avg(value).over(frame))
         .withColumn("std_volume_7d", F.stddev_samp(value).over(frame))
@@ -55,9 +55,11 @@ def with_volume_baseline(
     )
 
 
-def with_rolling_volatility(df: DataFrame, rows: int = 24) -> DataFrame:
+def with_rolling_volatility(
+    df: DataFrame, rows: int = 24, keys: tuple[str, ...] = ("symbol",)
+) -> DataFrame:
     """``vol_24h``: sample deviation of log returns over the row and its ``rows - 1`` predecessors."""
-    frame = series_window().rowsBetween(-(rows - 1), 0)
+    frame = series_window(keys).rowsBetween(-(rows - 1), 0)
     return df.withColumn("vol_24h", F.stddev_samp("log_return").over(frame))
 
 
@@ -72,7 +74,11 @@ def _trailing_median_fn(value: str, out: str, rows: int):
 
 
 def with_trailing_median(
-    df: DataFrame, value: str = "vol_24h", out: str = "vol_median_30d", rows: int = 720
+    df: DataFrame,
+    value: str = "vol_24h",
+    out: str = "vol_median_30d",
+    rows: int = 720,
+    keys: tuple[str, ...] = ("symbol",),
 ) -> DataFrame:
     """Exact interpolated median of the non-NULL ``value`` over the ``rows`` preceding rows.
 
@@ -84,6 +90,6 @@ def with_trailing_median(
     schema = T.StructType(
         list(df.schema.fields) + [T.StructField(out, T.DoubleType(), True)]
     )
-    return df.groupBy("symbol").applyInPandas(
+    return df.groupBy(*keys).applyInPandas(
         _trailing_median_fn(value, out, rows), schema=schema
     )

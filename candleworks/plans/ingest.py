@@ -32,33 +32,50 @@ def run_status(pages: DataFrame) -> DataFrame:
     )
 
 
-def candles_from_pages(pages: DataFrame) -> DataFrame:
-    """Typed, de-duplicated candles from the pages of successful runs.
+_VALUES = [c for c in CANDLE_COLUMNS if c not in ("symbol", "open_time")]
+
+
+def run_candles(pages: DataFrame) -> DataFrame:
+    """Per successful run, its candles with the run's id and start time.
 
     Within a run the first arrival per open_time (by page, then position)
-    stays; across runs the run whose first page arrived last wins (ties:
-    the higher run id).  Both choices are hash aggregations on exact
-    decimal sort keys, so repeated downloads of the same candle are
-    reduced before they are shuffled.
+    stays: a hash aggregation on an exact decimal arrival key.
     """
     rows = parse_pages(pages)
     runs = run_status(pages).where(~F.col("failed")).drop("failed")
     ok = rows.join(runs, "run_id")
-    values = [c for c in CANDLE_COLUMNS if c not in ("symbol", "open_time")]
     arrival = F.col("page_no").cast("decimal(38,0)") * F.expr(_SPAN_10) + F.col(
         "position"
     ).cast("decimal(38,0)")
-    per_run = ok.groupBy("run_id", "symbol", "open_time").agg(
+    return ok.groupBy("run_id", "symbol", "open_time").agg(
         F.max("run_started").alias("run_started"),
-        *[F.min_by(c, arrival).alias(c) for c in values],
+        *[F.min_by(c, arrival).alias(c) for c in _VALUES],
     )
+
+
+def latest_run_wins(candidates: DataFrame) -> DataFrame:
+    """Per (symbol, open_time) the candle of the run that started last (ties: higher run id).
+
+    Keeps ``run_id`` and ``run_started``, so results merged at different
+    times can be merged again with the same rule.
+    """
     recency = F.unix_micros("run_started").cast("decimal(38,0)") * F.expr(_SPAN_20) + F.col(
         "run_id"
     ).cast("decimal(38,0)")
-    winner = per_run.groupBy("symbol", "open_time").agg(
-        *[F.max_by(c, recency).alias(c) for c in values]
+    return candidates.groupBy("symbol", "open_time").agg(
+        *[F.max_by(c, recency).alias(c) for c in _VALUES + ["run_id", "run_started"]]
     )
-    return winner.select(*CANDLE_COLUMNS)
+
+
+def candles_from_pages(pages: DataFrame) -> DataFrame:
+    """Typed, de-duplicated candles from the pages of successful runs.
+
+    Within a run the first arrival per open_time stays; across runs the run
+    whose first page arrived last wins.  Both choices are hash aggregations
+    on exact decimal sort keys, so repeated downloads of the same candle
+    are reduced before they are shuffled.
+    """
+    return latest_run_wins(run_candles(pages)).select(*CANDLE_COLUMNS)
 
 
 def candle_violations(candles: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions.columns import regime_of, round_half_away, safe_divide
+from candleworks.operators.blocks import BLOCK_KEYS, series_blocks
 from candleworks.operators.series import (
     series_window,
     with_returns,
@@ -35,6 +36,46 @@ def rolling_volatility_series(
     return with_trailing_median(vol, "vol_24h", "vol_median_30d", median_rows)
 
 
+def rolling_volatility_series_blocked(
+    candles: DataFrame, vol_rows: int = 24, median_rows: int = 720, block_rows: int = 50_000
+) -> DataFrame:
+    """``rolling_volatility_series`` for very long histories, spread over row blocks.
+
+    Each block carries the ``median_rows + vol_rows`` rows before it, which
+    is all the look-back its own rows need, so the result equals the
+    single-partition computation while one symbol's history runs as many
+    tasks.
+    """
+    overlap = median_rows + vol_rows
+    laid = series_blocks(candles.select("symbol", "open_time", "close"), overlap, block_rows)
+    keys = BLOCK_KEYS
+    vol = with_rolling_volatility(with_returns(laid, keys), vol_rows, keys).select(
+        "symbol", "_block", "_home", "open_time", "vol_24h"
+    )
+    med = with_trailing_median(vol, "vol_24h", "vol_median_30d", median_rows, keys)
+    return med.where(F.col("_home")).select("symbol", "open_time", "vol_24h", "vol_median_30d")
+
+
+def approx_rolling_median_regimes(
+    candles: DataFrame,
+    vol_rows: int = 24,
+    median_rows: int = 720,
+    high: float = 1.5,
+    low: float = 0.6,
+    block_rows: int = 50_000,
+) -> DataFrame:
+    """Volatility regimes for very long histories.
+
+    The trailing median may carry a rank error of up to 1% of the frame;
+    this implementation spends none of it: the series is split into
+    overlapping row blocks (one symbol's history runs as many tasks) and
+    each block runs an exact O(log n) sliding median.  Labels therefore
+    equal ``volatility_regimes``.
+    """
+    series = rolling_volatility_series_blocked(candles, vol_rows, median_rows, block_rows)
+    return label_regimes(series, high, low)
+
+
 def label_regimes(series: DataFrame, high: float = 1.5, low: float = 0.6) -> DataFrame:
     """Keep rows that have a median and label them on the unrounded ratio.
 

@@ -180,3 +180,16 @@ def run_to_files(stream: DataFrame, output: str, checkpoint: str, once: bool = T
         if metrics is not None:
             late += int(metrics["late_trades"] or 0)
     return StreamRun(output, checkpoint, batches, late, _watermark_micros(query))
+
+
+def _stream_candles_sql() -> str:
+    from candleworks.plans.trades import CANDLES_FROM_TRADES_SQL
+
+    return CANDLES_FROM_TRADES_SQL.replace(
+        "FROM h GROUP BY symbol, open_time",
+        "FROM h WHERE received_at <= open_time + INTERVAL 70 MINUTE GROUP BY symbol, open_time",
+    )
+
+
+# Hourly candles from the trades that arrived within 10 minutes of their hour's end (DuckDB).
+STREAM_CANDLES_FROM_TRADES_SQL = _stream_candles_sql()
