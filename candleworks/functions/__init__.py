@@ -5,6 +5,7 @@ from candleworks.functions.columns import (
     epoch_millis_to_ts,
     floor_time,
     log_return_of,
+    lookback,
     minmax_scale,
     regime_of,
     round_half_away,

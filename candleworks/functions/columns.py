@@ -83,6 +83,12 @@ def minmax_scale(x: Column | str, lo: Column | str, hi: Column | str) -> Column:
     return safe_divide(_col(x) - _col(lo), _col(hi) - _col(lo))
 
 
+def lookback(ts: Column | str, hours: int = 0, days: int = 0) -> Column:
+    """``ts`` minus a fixed duration (24 hours, 30 days, ...), exact in microseconds."""
+    span = (hours + 24 * days) * MICROS_PER_HOUR
+    return F.timestamp_micros(F.unix_micros(_col(ts)) - F.lit(span))
+
+
 def epoch_millis_to_ts(ms: Column | str) -> Column:
     return F.timestamp_millis(_col(ms))
 

@@ -60,3 +60,20 @@ def series_blocks(candles: DataFrame, overlap: int, block_rows: int = 50_000) ->
         .withColumn("_home", F.col("_block") == F.col("_home_block"))
         .drop("_home_block")
     )
+
+
+def lay_out_series(candles: DataFrame, overlap: int, block_rows: int | None):
+    """Prepare candles for look-back windows; returns (frame, window keys, keep-home step).
+
+    Without ``block_rows`` each symbol is one window partition.  With it,
+    the series is cut into overlapping row blocks and the returned step
+    keeps only each row's home copy and drops the layout columns.
+    """
+    if block_rows is None:
+        return candles, ("symbol",), lambda df: df
+    laid = series_blocks(candles, overlap, block_rows)
+
+    def keep_home(df: DataFrame) -> DataFrame:
+        return df.where(F.col("_home")).drop("_block", "_home", "_rn")
+
+    return laid, BLOCK_KEYS, keep_home

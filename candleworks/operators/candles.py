@@ -122,3 +122,17 @@ def resample_candles(candles: DataFrame, hours: int = 4) -> DataFrame:
     )
     close_time = F.timestamp_micros(F.unix_micros("open_time") + F.lit(micros - 1000))
     return out.withColumn("close_time", close_time).select(*CANDLE_COLUMNS, "candles")
+
+
+def union_frames(frames: list[DataFrame]) -> DataFrame:
+    """Stack per-symbol frames by column name, keeping duplicates; missing columns become NULL.
+
+    When the frames are files of one layout, a single multi-file scan is
+    cheaper; this is for frames that arrive separately.
+    """
+    if not frames:
+        raise ValueError("no frames to stack")
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions.columns import MICROS_PER_HOUR, anomaly_label, round_half_away
+from candleworks.operators.blocks import lay_out_series
 from candleworks.operators.ranking import top_k
 from candleworks.operators.series import with_returns, with_volume_baseline
 from candleworks.plans.reference_sql import RETURNS_CTE, round_sql
@@ -21,9 +22,12 @@ ANOMALY_COLUMNS = [
 ]
 
 
-def rolling_volume_baseline(candles: DataFrame, rows: int = 168) -> DataFrame:
+def rolling_volume_baseline(
+    candles: DataFrame, rows: int = 168, block_rows: int | None = None
+) -> DataFrame:
     """Trailing ``rows``-candle volume baseline and unrounded z-score for every candle."""
-    out = with_volume_baseline(candles, rows)
+    laid, keys, keep_home = lay_out_series(candles, rows, block_rows)
+    out = keep_home(with_volume_baseline(laid, rows, keys=keys))
     return out.select(
         "symbol",
         "open_time",
@@ -34,14 +38,18 @@ def rolling_volume_baseline(candles: DataFrame, rows: int = 168) -> DataFrame:
     )
 
 
-def volume_anomalies(candles: DataFrame, rows: int = 168, threshold: float = 3.0) -> DataFrame:
+def volume_anomalies(
+    candles: DataFrame, rows: int = 168, threshold: float = 3.0, block_rows: int | None = None
+) -> DataFrame:
     """Candles whose quote volume lies more than ``threshold`` deviations above the baseline.
 
     One-sided and strict on the unrounded z-score; the reported score is
     rounded to 2 places.  A collapse in volume, or a spike after a perfectly
-    flat baseline (zero deviation), is never flagged.
+    flat baseline (zero deviation), is never flagged.  ``block_rows``
+    spreads very long series over row blocks.
     """
-    scored = with_volume_baseline(with_returns(candles), rows)
+    laid, keys, keep_home = lay_out_series(candles, rows, block_rows)
+    scored = keep_home(with_volume_baseline(with_returns(laid, keys), rows, keys=keys))
     flagged = scored.where(F.col("volume_z") > F.lit(threshold))
     return flagged.withColumn("volume_z_score", round_half_away("volume_z", 2)).select(
         *ANOMALY_COLUMNS

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions.columns import regime_of, round_half_away, safe_divide
-from candleworks.operators.blocks import BLOCK_KEYS, series_blocks
+from candleworks.operators.blocks import lay_out_series
 from candleworks.operators.series import (
     series_window,
     with_returns,
@@ -27,33 +27,22 @@ REGIME_COLUMNS = [
 
 
 def rolling_volatility_series(
-    candles: DataFrame, vol_rows: int = 24, median_rows: int = 720
+    candles: DataFrame, vol_rows: int = 24, median_rows: int = 720, block_rows: int | None = None
 ) -> DataFrame:
-    """``vol_24h`` and its trailing median for every candle, warm-up rows included."""
-    vol = with_rolling_volatility(
-        with_returns(candles.select("symbol", "open_time", "close")), vol_rows
-    ).select("symbol", "open_time", "vol_24h")
-    return with_trailing_median(vol, "vol_24h", "vol_median_30d", median_rows)
+    """``vol_24h`` and its trailing median for every candle, warm-up rows included.
 
-
-def rolling_volatility_series_blocked(
-    candles: DataFrame, vol_rows: int = 24, median_rows: int = 720, block_rows: int = 50_000
-) -> DataFrame:
-    """``rolling_volatility_series`` for very long histories, spread over row blocks.
-
-    Each block carries the ``median_rows + vol_rows`` rows before it, which
-    is all the look-back its own rows need, so the result equals the
-    single-partition computation while one symbol's history runs as many
-    tasks.
+    With ``block_rows`` the series is cut into row blocks that each carry
+    the ``median_rows + vol_rows`` rows before them -- all the look-back
+    their own rows need -- so one symbol's history runs as many tasks and
+    the result is unchanged.
     """
-    overlap = median_rows + vol_rows
-    laid = series_blocks(candles.select("symbol", "open_time", "close"), overlap, block_rows)
-    keys = BLOCK_KEYS
-    vol = with_rolling_volatility(with_returns(laid, keys), vol_rows, keys).select(
-        "symbol", "_block", "_home", "open_time", "vol_24h"
+    laid, keys, keep_home = lay_out_series(
+        candles.select("symbol", "open_time", "close"), median_rows + vol_rows, block_rows
     )
+    cols = ["symbol", "open_time", "vol_24h"] + ([] if block_rows is None else ["_block", "_home", "_rn"])
+    vol = with_rolling_volatility(with_returns(laid, keys), vol_rows, keys).select(*cols)
     med = with_trailing_median(vol, "vol_24h", "vol_median_30d", median_rows, keys)
-    return med.where(F.col("_home")).select("symbol", "open_time", "vol_24h", "vol_median_30d")
+    return keep_home(med).select("symbol", "open_time", "vol_24h", "vol_median_30d")
 
 
 def approx_rolling_median_regimes(
@@ -72,7 +61,7 @@ def approx_rolling_median_regimes(
     each block runs an exact O(log n) sliding median.  Labels therefore
     equal ``volatility_regimes``.
     """
-    series = rolling_volatility_series_blocked(candles, vol_rows, median_rows, block_rows)
+    series = rolling_volatility_series(candles, vol_rows, median_rows, block_rows)
     return label_regimes(series, high, low)
 
 
@@ -97,13 +86,15 @@ def volatility_regimes(
     median_rows: int = 720,
     high: float = 1.5,
     low: float = 0.6,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Label each candle expansion, compression or normal against its own history.
 
     With valid closes a symbol's first three candles have no median and are
     dropped; there is no other warm-up.
     """
-    return label_regimes(rolling_volatility_series(candles, vol_rows, median_rows), high, low)
+    series = rolling_volatility_series(candles, vol_rows, median_rows, block_rows)
+    return label_regimes(series, high, low)
 
 
 def regime_counts(regimes: DataFrame) -> DataFrame:

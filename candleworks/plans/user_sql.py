@@ -20,6 +20,18 @@ GROUP BY symbol, date_trunc('MONTH', open_time)
 """
 
 
+def register_frame(spark: SparkSession, data, name: str, schema=None) -> DataFrame:
+    """Expose in-memory rows or a pandas frame to SQL as the temporary view ``name``.
+
+    ``schema`` (default: the candle schema) is declared, not inferred.
+    """
+    from candleworks.schema import CANDLE_SCHEMA
+
+    df = spark.createDataFrame(data, schema or CANDLE_SCHEMA)
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def run_sql(spark: SparkSession, candles: DataFrame, text: str, view: str = CANDLE_VIEW) -> DataFrame:
     """Expose ``candles`` as the temporary view ``view`` and run ``text`` (Spark SQL) against it.
 
