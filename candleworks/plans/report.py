@@ -138,16 +138,17 @@ FROM candles GROUP BY symbol
 REPORT_TREND_SQL = f"""
 WITH {RETURNS_CTE},
 m AS (
-    SELECT *, min(open_time) OVER (PARTITION BY symbol)
-              + (max(open_time) OVER (PARTITION BY symbol) - min(open_time) OVER (PARTITION BY symbol)) / 2 AS mid
+    SELECT *, epoch_us(min(open_time) OVER (PARTITION BY symbol))
+              + (epoch_us(max(open_time) OVER (PARTITION BY symbol))
+                 - epoch_us(min(open_time) OVER (PARTITION BY symbol))) // 2 AS mid
     FROM ret
 ),
 a AS (
     SELECT symbol,
-           avg(quote_volume) FILTER (WHERE open_time >= mid) AS vl,
-           avg(quote_volume) FILTER (WHERE open_time < mid) AS ve,
-           stddev_samp(log_return) FILTER (WHERE open_time >= mid) AS sl,
-           stddev_samp(log_return) FILTER (WHERE open_time < mid) AS se
+           avg(quote_volume) FILTER (WHERE epoch_us(open_time) >= mid) AS vl,
+           avg(quote_volume) FILTER (WHERE epoch_us(open_time) < mid) AS ve,
+           stddev_samp(log_return) FILTER (WHERE epoch_us(open_time) >= mid) AS sl,
+           stddev_samp(log_return) FILTER (WHERE epoch_us(open_time) < mid) AS se
     FROM m GROUP BY symbol
 )
 SELECT symbol, vl / NULLIF(ve, 0) AS volume_ratio, sl / NULLIF(se, 0) AS volatility_ratio FROM a

@@ -27,7 +27,7 @@ class VersionedTable:
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.path).getFileSystem(conf)
 
-    def _committed(self) -> list[int]:
+    def _versions(self, committed_only: bool = True) -> list[int]:
         root = self._Path(self.path)
         if not self._fs.exists(root):
             return []
@@ -35,10 +35,13 @@ class VersionedTable:
         for status in self._fs.listStatus(root):
             name = status.getPath().getName()
             if name.startswith(_PREFIX) and name[len(_PREFIX) :].isdigit():
-                if self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
+                if not committed_only or self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
                     out.append(int(name[len(_PREFIX) :]))
         return sorted(out)
 
+    def _committed(self) -> list[int]:
+        return self._versions(committed_only=True)
+
     def _version_path(self, n: int) -> str:
         return f"{self.path}/{_PREFIX}{n:09d}"
 
@@ -77,7 +80,8 @@ class VersionedTable:
         ``df`` may read the current version: the new one goes to its own
         folder, so nothing being read is overwritten.
         """
-        versions = self._committed()
+        # A folder left by a failed write is never reused.
+        versions = self._versions(committed_only=False)
         n = versions[-1] + 1 if versions else 0
         target = self._version_path(n)
         if marker is not None:
