@@ -135,6 +135,10 @@ def session_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.session_analysis(hourly_candles(spark, tables_dir))
 
 
+def session_regime_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.session_regime_mix(volatility_regimes(spark, tables_dir))
+
+
 def session_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.session_concentration(hourly_candles(spark, tables_dir))
 
@@ -186,6 +190,11 @@ def candles_from_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_candles_from_trades(_trades(spark, tables_dir))
 
 
+def minute_candles_from_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-minute candles from the trade feed: the same aggregate at a finer bucket."""
+    return build_candles_from_trades(_trades(spark, tables_dir), interval_micros=60_000_000)
+
+
 def trade_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup_trades(_trades(spark, tables_dir))
 

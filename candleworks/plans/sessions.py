@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candleworks.functions.columns import safe_divide, trading_session, utc_hour
 from candleworks.operators.series import with_returns
 from candleworks.plans.reference_sql import CURRENT_CANDLES_CTE, RETURNS_CTE, utc_hour_sql
+from candleworks.schema import REGIMES
 
 HOURS = list(range(24))
 
@@ -52,6 +53,29 @@ def thin_sessions(sessions: DataFrame) -> DataFrame:
     )
 
 
+def session_regime_mix(regimes: DataFrame) -> DataFrame:
+    """Per symbol and trading session, how its labelled hours split across the three regimes.
+
+    ``hours`` counts the session's regime rows; each share is the fraction
+    of them in that regime, so the three shares sum to 1.  Shows whether
+    wild or calm volatility clusters in one session.
+    """
+    session = trading_session("open_time")
+    counted = regimes.groupBy("symbol", session.alias("trading_session")).agg(
+        F.count(F.lit(1)).alias("hours"),
+        *[
+            F.count(F.when(F.col("volatility_regime") == r, F.lit(1))).alias(f"_{r}")
+            for r in REGIMES
+        ],
+    )
+    return counted.select(
+        "symbol",
+        "trading_session",
+        "hours",
+        *[(F.col(f"_{r}") / F.col("hours")).alias(f"{r}_share") for r in REGIMES],
+    )
+
+
 def hourly_volume_profile(candles: DataFrame) -> DataFrame:
     """Mean quote volume per symbol and UTC hour of the candle start."""
     return candles.groupBy("symbol", utc_hour("open_time").alias("utc_hour")).agg(
@@ -131,3 +155,24 @@ SELECT symbol, """
 FROM candles GROUP BY symbol
 """
 )
+
+
+def _session_regime_mix_sql() -> str:
+    from candleworks.plans.regimes import VOLATILITY_REGIMES_SQL
+
+    return f"""
+WITH r AS ({VOLATILITY_REGIMES_SQL})
+SELECT symbol,
+       CASE WHEN hour(open_time AT TIME ZONE 'UTC') BETWEEN 0 AND 7 THEN 'Asia'
+            WHEN hour(open_time AT TIME ZONE 'UTC') BETWEEN 8 AND 15 THEN 'Europe'
+            ELSE 'US' END AS trading_session,
+       count(*) AS hours,
+       count(*) FILTER (WHERE volatility_regime = 'compression') / count(*) AS compression_share,
+       count(*) FILTER (WHERE volatility_regime = 'expansion') / count(*) AS expansion_share,
+       count(*) FILTER (WHERE volatility_regime = 'normal') / count(*) AS normal_share
+FROM r GROUP BY 1, 2
+"""
+
+
+# Regime shares per symbol and session (DuckDB).
+SESSION_REGIME_MIX_SQL = _session_regime_mix_sql()

@@ -56,11 +56,11 @@ WITH {_DEDUP_TRADES_CTE}
 SELECT trade_id, symbol, trade_time, price, qty, quote_qty, is_buyer_maker, received_at FROM t
 """
 
-# Hourly candles built from trades (DuckDB).
-CANDLES_FROM_TRADES_SQL = f"""
+def _candles_from_trades_sql(bucket: str) -> str:
+    return f"""
 WITH {_DEDUP_TRADES_CTE},
-h AS (SELECT *, time_bucket(INTERVAL 1 HOUR, trade_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS open_time FROM t)
-SELECT symbol, open_time, open_time + INTERVAL 1 HOUR - INTERVAL 1 MILLISECOND AS close_time,
+h AS (SELECT *, time_bucket(INTERVAL {bucket}, trade_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS open_time FROM t)
+SELECT symbol, open_time, open_time + INTERVAL {bucket} - INTERVAL 1 MILLISECOND AS close_time,
        arg_min(price, (trade_time, trade_id)) AS open, max(price) AS high, min(price) AS low,
        arg_max(price, (trade_time, trade_id)) AS close,
        sum(qty) AS volume, sum(price * qty) AS quote_volume, count(*) AS number_of_trades,
@@ -69,6 +69,13 @@ SELECT symbol, open_time, open_time + INTERVAL 1 HOUR - INTERVAL 1 MILLISECOND A
 FROM h GROUP BY symbol, open_time
 """
 
+
+# Hourly candles built from trades (DuckDB).
+CANDLES_FROM_TRADES_SQL = _candles_from_trades_sql("1 HOUR")
+
+# One-minute candles built from trades (DuckDB).
+MINUTE_CANDLES_FROM_TRADES_SQL = _candles_from_trades_sql("1 MINUTE")
+
 # Late trades per symbol and hour (DuckDB).
 LATE_TRADES_SQL = f"""
 WITH {_DEDUP_TRADES_CTE},
@@ -87,3 +94,4 @@ SELECT symbol, CAST(hour(trade_time AT TIME ZONE 'UTC') AS BIGINT) AS utc_hour,
        coalesce(sum(qty) FILTER (WHERE NOT is_buyer_maker), 0) / NULLIF(sum(qty), 0) AS taker_buy_share
 FROM t GROUP BY 1, 2
 """
+
