@@ -56,7 +56,8 @@ WITH {_DEDUP_TRADES_CTE}
 SELECT trade_id, symbol, trade_time, price, qty, quote_qty, is_buyer_maker, received_at FROM t
 """
 
-def _candles_from_trades_sql(bucket: str) -> str:
+def candles_from_trades_sql(bucket: str, where: str = "TRUE") -> str:
+    """DuckDB SQL for candles of ``bucket`` (an interval literal) from the trades passing ``where``."""
     return f"""
 WITH {_DEDUP_TRADES_CTE},
 h AS (SELECT *, time_bucket(INTERVAL {bucket}, trade_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS open_time FROM t)
@@ -66,15 +67,15 @@ SELECT symbol, open_time, open_time + INTERVAL {bucket} - INTERVAL 1 MILLISECOND
        sum(qty) AS volume, sum(price * qty) AS quote_volume, count(*) AS number_of_trades,
        coalesce(sum(qty) FILTER (WHERE NOT is_buyer_maker), 0) AS taker_buy_base_volume,
        coalesce(sum(price * qty) FILTER (WHERE NOT is_buyer_maker), 0) AS taker_buy_quote_volume
-FROM h GROUP BY symbol, open_time
+FROM h WHERE {where} GROUP BY symbol, open_time
 """
 
 
 # Hourly candles built from trades (DuckDB).
-CANDLES_FROM_TRADES_SQL = _candles_from_trades_sql("1 HOUR")
+CANDLES_FROM_TRADES_SQL = candles_from_trades_sql("1 HOUR")
 
 # One-minute candles built from trades (DuckDB).
-MINUTE_CANDLES_FROM_TRADES_SQL = _candles_from_trades_sql("1 MINUTE")
+MINUTE_CANDLES_FROM_TRADES_SQL = candles_from_trades_sql("1 MINUTE")
 
 # Late trades per symbol and hour (DuckDB).
 LATE_TRADES_SQL = f"""

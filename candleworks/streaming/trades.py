@@ -183,12 +183,9 @@ def run_to_files(stream: DataFrame, output: str, checkpoint: str, once: bool = T
 
 
 def _stream_candles_sql() -> str:
-    from candleworks.plans.trades import CANDLES_FROM_TRADES_SQL
+    from candleworks.plans.trades import candles_from_trades_sql
 
-    return CANDLES_FROM_TRADES_SQL.replace(
-        "FROM h GROUP BY symbol, open_time",
-        "FROM h WHERE received_at <= open_time + INTERVAL 70 MINUTE GROUP BY symbol, open_time",
-    )
+    return candles_from_trades_sql("1 HOUR", "received_at <= open_time + INTERVAL 70 MINUTE")
 
 
 # Hourly candles from the trades that arrived within 10 minutes of their hour's end (DuckDB).
