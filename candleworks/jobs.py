@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candleworks.config import ensure_utc, run_dir
+from candleworks.config import ensure_utc, run_dir, shared_dir
 from candleworks.operators.candles import (
     candles_from_trades as build_candles_from_trades,
     current_candles,
@@ -50,6 +50,7 @@ from candleworks.streaming import trades as trade_streams
 
 def _start(spark: SparkSession) -> None:
     ensure_utc(spark)
+    shared_dir(spark)
 
 
 def hourly_candles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -103,10 +103,20 @@ def candle_store(spark: SparkSession, path: str) -> VersionedTable:
     return table
 
 
+def _frozen(candles: DataFrame) -> DataFrame:
+    """Compute the incoming candles once (checkpointed in the shared folder).
+
+    Validation and the write then read the same rows instead of each
+    recomputing the parse and de-duplication.
+    """
+    return candles.select(*CANDLE_COLUMNS).checkpoint(eager=True)
+
+
 def replace_candles(table: VersionedTable, candles: DataFrame) -> str:
     """Full refresh: validate, then commit ``candles`` as the whole new contents."""
+    candles = _frozen(candles)
     check_load(candles)
-    return table.commit(candles.select(*CANDLE_COLUMNS).sortWithinPartitions(*CANDLE_KEY))
+    return table.commit(candles.sortWithinPartitions(*CANDLE_KEY))
 
 
 def merge_candles(table: VersionedTable, candles: DataFrame, marker: str | None = None) -> str:
@@ -115,6 +125,7 @@ def merge_candles(table: VersionedTable, candles: DataFrame, marker: str | None
     The merged table is written as a new version, so the stored version it
     reads from is never overwritten.
     """
+    candles = _frozen(candles)
     check_load(candles)
     current = table.read().select(*CANDLE_COLUMNS)
     kept = current.join(candles.select(*CANDLE_KEY), CANDLE_KEY, "left_anti")

@@ -199,8 +199,11 @@ class KpiRefresher:
         self.table = DayTable(spark, path, schema)
 
     def refresh(self, store: CandleStore, changed: DataFrame) -> None:
-        days = changed.select("symbol", DAY).distinct()
-        later = store.counts.read().select("symbol", F.col(DAY).alias("_next"))
+        days = changed.select("symbol", DAY).distinct().checkpoint(eager=True)
+        first = days.agg(F.min(DAY)).collect()[0][0]
+        if first is None:
+            return
+        later = store.counts.read(from_day=first).select("symbol", F.col(DAY).alias("_next"))
         nxt = (
             days.join(later, "symbol")
             .where(F.col("_next") > F.col(DAY))
