@@ -24,12 +24,14 @@ def rank_rows(df: DataFrame, order: list[Column], position: str = "position") ->
     partition's row index is its local position.  A running sum over the
     per-partition counts (one row per partition, a proven small table)
     gives each partition's offset.  ``order`` must be total (end it with a
-    unique key); the range exchange is planned once and reused by both
-    branches, so counts and local indexes see the same partitions.
+    unique key).  The sorted partitions are checkpointed once, so the
+    counts and the local indexes read the very same partitions however
+    the range boundaries were sampled.
     """
     laid = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
+        .checkpoint(eager=True)
         .withColumn("_id", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_id", 33))
         .withColumn("_local", F.col("_id") - F.shiftleft("_part", 33) + F.lit(1))
