@@ -386,7 +386,7 @@ def stream_candles_from_trades(spark: SparkSession, tables_dir: str) -> DataFram
     )
     trades_table = dedup_trades(read_table(spark, tables_dir, "trades"))
     tail = trade_streams.drain_open_hours(trades_table, run.watermark_micros)
-    tail.write.mode("append").parquet(f"{root}/drained")
+    tail.write.mode("overwrite").parquet(f"{root}/drained")
     spark.createDataFrame([(run.late_trades,)], "late_trades long").write.parquet(
         f"{root}/late_trades"
     )
