@@ -46,6 +46,7 @@ from candleworks.sources.tables import KLINE_PAGES_SCHEMA, KLINES_SCHEMA, read_t
 from candleworks.streaming import loads as load_streams
 from candleworks.streaming import pages as page_streams
 from candleworks.streaming import trades as trade_streams
+from candleworks.streaming.files import read_stream
 
 
 def _start(spark: SparkSession) -> None:
@@ -403,7 +404,7 @@ def _run_loads(spark: SparkSession, tables_dir: str, job: str, make_refresher):
     root = run_dir(spark, job)
     refresher = make_refresher(spark, f"{root}/result")
     processor = load_streams.LoadStreamProcessor(spark, f"{root}/state", [refresher])
-    loads = trade_streams.read_stream(spark, tables_dir, KLINES_SCHEMA, "klines.parquet")
+    loads = read_stream(spark, tables_dir, KLINES_SCHEMA, "klines.parquet")
     load_streams.run_load_stream(loads, processor, f"{root}/checkpoint")
     return refresher
 
@@ -430,7 +431,7 @@ def stream_kline_pages_ingest(spark: SparkSession, tables_dir: str) -> DataFrame
     _start(spark)
     root = run_dir(spark, "stream_kline_pages_ingest")
     processor = page_streams.PageIngestProcessor(spark, f"{root}/state")
-    pages = trade_streams.read_stream(spark, tables_dir, KLINE_PAGES_SCHEMA, "kline_pages.parquet")
+    pages = read_stream(spark, tables_dir, KLINE_PAGES_SCHEMA, "kline_pages.parquet")
     page_streams.run_page_stream(pages, processor, f"{root}/checkpoint")
     return processor.read()
 

@@ -66,24 +66,13 @@ def trade_order(time_col: str = "trade_time", id_col: str = "trade_id") -> Colum
     ) + F.col(id_col).cast("decimal(38,0)")
 
 
-def candles_from_trades(
-    trades: DataFrame, interval_micros: int = MICROS_PER_HOUR, deduplicate: bool = True
-) -> DataFrame:
-    """Bucket trades into candles of the 12-column schema.
-
-    Buckets are aligned to the epoch (hours start on the hour, UTC); a bucket
-    without trades gives no row.  Open and close are the prices of the first
-    and last trade by (trade_time, trade_id); quote volume is price * qty.
-    Taker buys are trades whose buyer was not the maker.
-    """
-    if deduplicate:
-        trades = dedup_trades(trades)
+def trade_candle_aggregates() -> list[Column]:
+    """The candle measures of a group of trades (hash-aggregate friendly)."""
     order = trade_order()
     quote = F.col("price") * F.col("qty")
     taker = ~F.col("is_buyer_maker")
     zero = F.lit(0.0)
-    bucket = floor_time("trade_time", interval_micros)
-    candles = trades.groupBy("symbol", bucket.alias("open_time")).agg(
+    return [
         F.min_by("price", order).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
@@ -93,7 +82,23 @@ def candles_from_trades(
         F.count(F.lit(1)).alias("number_of_trades"),
         F.sum(F.when(taker, F.col("qty")).otherwise(zero)).alias("taker_buy_base_volume"),
         F.sum(F.when(taker, quote).otherwise(zero)).alias("taker_buy_quote_volume"),
-    )
+    ]
+
+
+def candles_from_trades(
+    trades: DataFrame, interval_micros: int = MICROS_PER_HOUR, deduplicate: bool = True
+) -> DataFrame:
+    """Bucket trades into candles of the 12-column schema.
+
+    Buckets are aligned to the epoch (hours start on the hour, UTC); a bucket
+    without trades gives no row.  Open and close are the prices of the first
+    and last trade by (trade_time, trade_id); quote volume is price * qty.
+    Taker buys are trades whose buyer was not the maker.
+    """
+    if deduplicate:
+        trades = dedup_trades(trades)
+    bucket = floor_time("trade_time", interval_micros)
+    candles = trades.groupBy("symbol", bucket.alias("open_time")).agg(*trade_candle_aggregates())
     close_time = F.timestamp_micros(
         F.unix_micros("open_time") + F.lit(interval_micros - 1000)
     )

@@ -119,13 +119,15 @@ class TailRefresher:
 
     def refresh(self, store: CandleStore, changed: DataFrame) -> None:
         anchors = _earliest_change(changed).checkpoint(eager=True)
-        first = anchors.agg(F.min("anchor")).collect()[0][0]
-        if first is None:
+        # The first day is taken in Spark (a UTC session), not from a Python
+        # datetime, whose conversion would follow the local time zone.
+        first_day = anchors.agg(F.min(F.to_date("anchor"))).collect()[0][0]
+        if first_day is None:
             return
         fresh = self.compute(store.rows_from(anchors, self.context))
         fresh = fresh.join(anchors, "symbol").where(F.col("open_time") >= F.col("anchor"))
         fresh = with_day(fresh.drop("anchor"), "open_time")
-        old = self.table.read(from_day=first.date())
+        old = self.table.read(from_day=first_day)
         kept = old.join(anchors, "symbol", "left").where(
             F.col("anchor").isNull() | (F.col("open_time") < F.col("anchor"))
         ).drop("anchor")

@@ -13,27 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks.functions.columns import MICROS_PER_HOUR, floor_time
-from candleworks.operators.candles import trade_order
+from candleworks.operators.candles import trade_candle_aggregates
 from candleworks.schema import CANDLE_COLUMNS, TRADE_COLUMNS
 from candleworks.sources.tables import TRADES_SCHEMA
-
-
-def read_stream(
-    spark: SparkSession,
-    folder: str,
-    schema,
-    file_glob: str = "*.parquet",
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """New Parquet files matching ``file_glob`` in ``folder`` as a stream with a declared schema.
-
-    Files are taken oldest first, so a folder that receives one file per
-    delivery is read in arrival order.
-    """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+from candleworks.streaming.files import read_stream
 
 
 def read_trade_stream(
@@ -88,21 +71,7 @@ def candle_stream(trades: DataFrame, grace_minutes: int = 10, count_late_within_
         "lateness", F.count_if(late).alias("late_trades"), F.count(F.lit(1)).alias("trades")
     )
     kept = observed.where(~late)
-    order = trade_order()
-    quote = F.col("price") * F.col("qty")
-    taker = ~F.col("is_buyer_maker")
-    zero = F.lit(0.0)
-    candles = kept.groupBy("symbol", "deadline").agg(
-        F.min_by("price", order).alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max_by("price", order).alias("close"),
-        F.sum("qty").alias("volume"),
-        F.sum(quote).alias("quote_volume"),
-        F.count(F.lit(1)).alias("number_of_trades"),
-        F.sum(F.when(taker, F.col("qty")).otherwise(zero)).alias("taker_buy_base_volume"),
-        F.sum(F.when(taker, quote).otherwise(zero)).alias("taker_buy_quote_volume"),
-    )
+    candles = kept.groupBy("symbol", "deadline").agg(*trade_candle_aggregates())
     open_us = F.unix_micros("deadline") - F.lit(MICROS_PER_HOUR + grace_us)
     return (
         candles.withColumn("open_time", F.timestamp_micros(open_us))

@@ -17,6 +17,7 @@ from candleworks.sources.tables import KLINE_PAGES_SCHEMA, KLINES_SCHEMA, TRADES
 from candleworks.streaming import loads as L
 from candleworks.streaming import pages as P
 from candleworks.streaming import trades as S
+from candleworks.streaming.files import read_stream
 from tests.conftest import assert_same_rows, data_dir
 
 
@@ -49,7 +50,7 @@ def test_candle_load_stream_matches_batch_queries(spark, small_tables):
         L.HealthRefresher(spark, f"{root}/health"),
     ]
     processor = L.LoadStreamProcessor(spark, f"{root}/state", refreshers)
-    stream = S.read_stream(spark, src, KLINES_SCHEMA, "load-*.parquet", max_files_per_trigger=1)
+    stream = read_stream(spark, src, KLINES_SCHEMA, "load-*.parquet", max_files_per_trigger=1)
     L.run_load_stream(stream, processor, f"{root}/checkpoint")
     expected = [
         jobs.volume_anomalies(spark, small_tables),
@@ -80,7 +81,7 @@ def test_page_stream_merges_runs_finished_in_later_batches(spark, small_tables):
     pages = spark.read.schema(KLINE_PAGES_SCHEMA).parquet(f"{small_tables}/kline_pages.parquet")
     src = _deliveries(spark, pages, "fetched_at", 4, root, "pages")
     processor = P.PageIngestProcessor(spark, f"{root}/state")
-    stream = S.read_stream(spark, src, KLINE_PAGES_SCHEMA, "pages-*.parquet", max_files_per_trigger=1)
+    stream = read_stream(spark, src, KLINE_PAGES_SCHEMA, "pages-*.parquet", max_files_per_trigger=1)
     P.run_page_stream(stream, processor, f"{root}/checkpoint")
     want = ingest.candles_from_pages(pages)
     assert_same_rows(processor.read().collect(), want.collect(), rel=0)
