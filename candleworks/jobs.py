@@ -64,18 +64,22 @@ def hourly_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily bar, volumes, trades, taker-buy ratio and realized volatility per symbol and UTC day."""
     return kpis.daily_kpis(hourly_candles(spark, tables_dir))
 
 
 def kpi_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first ten daily KPI rows in report order."""
     return kpis.kpi_preview(daily_kpis(spark, tables_dir))
 
 
 def volatility_by_asset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean daily realized volatility per symbol (the volatility chart's data)."""
     return kpis.volatility_by_asset(daily_kpis(spark, tables_dir))
 
 
 def trade_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily KPIs of the hourly candles built from the raw trade feed."""
     _start(spark)
     return kpis.daily_kpis(candles_from_trades(spark, tables_dir))
 
@@ -84,26 +88,32 @@ def trade_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rolling_volume_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing 168-candle volume baseline and z-score of every candle."""
     return anomalies.rolling_volume_baseline(hourly_candles(spark, tables_dir))
 
 
 def volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candles whose quote volume is more than three deviations above their baseline."""
     return anomalies.volume_anomalies(hourly_candles(spark, tables_dir))
 
 
 def anomaly_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of volume anomalies (one row, zero included)."""
     return anomalies.anomaly_count(volume_anomalies(spark, tables_dir))
 
 
 def anomaly_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten strongest volume anomalies with all their columns."""
     return anomalies.anomaly_preview(volume_anomalies(spark, tables_dir))
 
 
 def top_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifteen strongest volume anomalies, labelled for the anomaly chart."""
     return anomalies.top_anomalies(volume_anomalies(spark, tables_dir))
 
 
 def repeated_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Anomalies preceded by another of the same symbol within 24 hours."""
     return anomalies.repeated_anomalies(volume_anomalies(spark, tables_dir))
 
 
@@ -111,22 +121,27 @@ def repeated_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rolling_volatility_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """24-candle volatility and its trailing 720-value median for every candle."""
     return regimes.rolling_volatility_series(hourly_candles(spark, tables_dir))
 
 
 def volatility_regimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expansion, compression or normal label of every candle that has a median."""
     return regimes.volatility_regimes(hourly_candles(spark, tables_dir))
 
 
 def regime_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbol by regime matrix of labelled hours."""
     return regimes.regime_counts(volatility_regimes(spark, tables_dir))
 
 
 def regime_flips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candles whose regime differs from the symbol's previous regime row."""
     return regimes.regime_flips(volatility_regimes(spark, tables_dir))
 
 
 def regime_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maximal runs of one regime per symbol."""
     return regimes.regime_spells(volatility_regimes(spark, tables_dir))
 
 
@@ -134,26 +149,32 @@ def regime_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity per symbol in the Asia, Europe and US sessions."""
     return sessions.session_analysis(hourly_candles(spark, tables_dir))
 
 
 def session_regime_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each volatility regime per symbol and trading session."""
     return sessions.session_regime_mix(volatility_regimes(spark, tables_dir))
 
 
 def session_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each session's share of a symbol's quote volume, flagged above one half."""
     return sessions.session_concentration(hourly_candles(spark, tables_dir))
 
 
 def thin_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol, the session with the thinnest mean quote volume."""
     return sessions.thin_sessions(session_analysis(spark, tables_dir))
 
 
 def hourly_volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean quote volume per symbol and UTC hour of day."""
     return sessions.hourly_volume_profile(hourly_candles(spark, tables_dir))
 
 
 def hourly_volume_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbol by UTC hour matrix of mean quote volume (the heatmap's data)."""
     return sessions.hourly_volume_heatmap(hourly_candles(spark, tables_dir))
 
 
@@ -161,22 +182,27 @@ def hourly_volume_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recent_window_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volatility, liquidity, activity and largest move over each symbol's last 24 hours."""
     return health.recent_window_metrics(hourly_candles(spark, tables_dir))
 
 
 def market_health_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-asset health score of every symbol over its own last 24 hours."""
     return health.market_health_score(hourly_candles(spark, tables_dir))
 
 
 def health_chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Health scores in ascending order with whole-number labels (the health chart's data)."""
     return health.health_chart_series(market_health_score(spark, tables_dir))
 
 
 def health_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols ranked from the highest health score to the lowest."""
     return health.health_ranking(market_health_score(spark, tables_dir))
 
 
 def weakest_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three lowest scores and the component that cost each the most points."""
     return health.weakest_assets(health.health_components(hourly_candles(spark, tables_dir)))
 
 
@@ -189,6 +215,7 @@ def _trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def candles_from_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly candles built from the de-duplicated trade feed."""
     return build_candles_from_trades(_trades(spark, tables_dir))
 
 
@@ -198,14 +225,17 @@ def minute_candles_from_trades(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def trade_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trade feed with redelivered messages removed."""
     return dedup_trades(_trades(spark, tables_dir))
 
 
 def late_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and hour, trades received more than ten minutes after the hour closed."""
     return trades.late_trades(_trades(spark, tables_dir))
 
 
 def trade_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade count, quote amount and taker-buy share per symbol and UTC hour of day."""
     return trades.trade_hourly_activity(_trades(spark, tables_dir))
 
 
@@ -228,26 +258,32 @@ def candle_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resample_klines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly candles rolled up into 4-hour candles aligned to UTC midnight."""
     return resample_candles(hourly_candles(spark, tables_dir), hours=4)
 
 
 def symbol_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candle count and first and last candle time per symbol."""
     return report.symbol_coverage(hourly_candles(spark, tables_dir))
 
 
 def report_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last candle time and the sorted list of symbols."""
     return report.report_period(hourly_candles(spark, tables_dir))
 
 
 def report_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Later-half over earlier-half ratios of mean volume and volatility per symbol."""
     return report.report_trend(hourly_candles(spark, tables_dir))
 
 
 def candle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of missing hours inside each symbol's hourly series."""
     return report.candle_gaps(hourly_candles(spark, tables_dir))
 
 
 def anomaly_regime_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every volume anomaly with the volatility regime of the same hour."""
     return report.anomaly_regime_context(hourly_candles(spark, tables_dir))
 
 
@@ -263,11 +299,13 @@ def ohlc_sanity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_bar_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current daily candle compared with the day rebuilt from its hours."""
     _start(spark)
     return quality.daily_bar_reconciliation(read_table(spark, tables_dir, "klines"))
 
 
 def validate_klines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Constraint violations of every load of the candle table."""
     _start(spark)
     return quality.validate_loads(read_table(spark, tables_dir, "klines"))
 
@@ -281,10 +319,12 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_kline_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed candle rows of every well-formed download page, with run, page and position."""
     return parse_pages(_pages(spark, tables_dir))
 
 
 def kline_page_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed download runs with their first bad page."""
     return page_errors(_pages(spark, tables_dir)).select(
         "run_id", "symbol", "first_bad_page", "status_code", "reason"
     )
@@ -304,6 +344,7 @@ def ingest_kline_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed candle rows of every exported CSV line, bound by header name."""
     _start(spark)
     return parse_csv_lines(read_table(spark, tables_dir, "kline_csv_lines"))
 
@@ -410,14 +451,17 @@ def _run_loads(spark: SparkSession, tables_dir: str, job: str, make_refresher):
 
 
 def stream_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the candle loads as a stream and keep the anomaly list current."""
     return _run_loads(spark, tables_dir, "stream_volume_anomalies", load_streams.anomaly_refresher).read()
 
 
 def stream_volatility_regimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the candle loads as a stream and keep every regime label current."""
     return _run_loads(spark, tables_dir, "stream_volatility_regimes", load_streams.regime_refresher).read()
 
 
 def stream_health_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the candle loads as a stream and republish the scores after each batch."""
     return _run_loads(spark, tables_dir, "stream_health_score", load_streams.HealthRefresher).read()
 
 
@@ -440,14 +484,17 @@ def stream_kline_pages_ingest(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def health_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The health score as it stood at every candle hour, for every symbol present then."""
     return health.health_score_history(hourly_candles(spark, tables_dir))
 
 
 def approx_return_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 1, 5, 50, 95 and 99% quantiles of each symbol's hourly log returns."""
     return quantiles.approx_return_quantiles(hourly_candles(spark, tables_dir))
 
 
 def approx_rolling_median_regimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volatility regimes computed over row blocks, for very long histories."""
     return regimes.approx_rolling_median_regimes(hourly_candles(spark, tables_dir))
 
 
