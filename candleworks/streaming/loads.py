@@ -281,15 +281,19 @@ class LoadStreamProcessor:
         )
 
 
-def run_load_stream(loads: DataFrame, processor: LoadStreamProcessor, checkpoint: str) -> None:
-    """Process the available loads micro-batch by micro-batch and stop."""
-    query = (
-        loads.writeStream.foreachBatch(processor)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+def run_load_stream(
+    loads: DataFrame, processor: LoadStreamProcessor, checkpoint: str, once: bool = True
+):
+    """Apply the loads micro-batch by micro-batch.
+
+    With ``once`` the available loads are processed and the call returns;
+    otherwise the running query is returned and keeps applying new loads.
+    """
+    writer = loads.writeStream.foreachBatch(processor).option("checkpointLocation", checkpoint)
+    if once:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return None
+    return writer.start()
 
 
 def anomaly_refresher(spark: SparkSession, path: str) -> SparseTailRefresher:
