@@ -22,6 +22,12 @@ from candleworks.functions.columns import MICROS_PER_DAY, floor_time
 
 BLOCK_KEYS = ("symbol", "_block")
 
+# Rows per block for the heavy look-back analyses: large enough that a
+# normal series (8,784 hourly candles a year) is one block, small enough
+# that a hot series spreads over many tasks and no pandas group grows past
+# it plus the look-back.
+DEFAULT_BLOCK_ROWS = 50_000
+
 
 def with_row_numbers(candles: DataFrame, bucket_days: int = 30) -> DataFrame:
     """Add ``_rn``: the 0-based row number of each candle in its symbol's series by open_time."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions.columns import MICROS_PER_HOUR, anomaly_label, round_half_away
-from candleworks.operators.blocks import lay_out_series
+from candleworks.operators.blocks import DEFAULT_BLOCK_ROWS, lay_out_series
 from candleworks.operators.ranking import top_k
 from candleworks.operators.series import with_returns, with_volume_baseline
 from candleworks.plans.reference_sql import RETURNS_CTE, round_sql
@@ -23,7 +23,7 @@ ANOMALY_COLUMNS = [
 
 
 def rolling_volume_baseline(
-    candles: DataFrame, rows: int = 168, block_rows: int | None = None
+    candles: DataFrame, rows: int = 168, block_rows: int | None = DEFAULT_BLOCK_ROWS
 ) -> DataFrame:
     """Trailing ``rows``-candle volume baseline and unrounded z-score for every candle."""
     laid, keys, keep_home = lay_out_series(candles, rows, block_rows)
@@ -39,14 +39,18 @@ def rolling_volume_baseline(
 
 
 def volume_anomalies(
-    candles: DataFrame, rows: int = 168, threshold: float = 3.0, block_rows: int | None = None
+    candles: DataFrame,
+    rows: int = 168,
+    threshold: float = 3.0,
+    block_rows: int | None = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Candles whose quote volume lies more than ``threshold`` deviations above the baseline.
 
     One-sided and strict on the unrounded z-score; the reported score is
     rounded to 2 places.  A collapse in volume, or a spike after a perfectly
-    flat baseline (zero deviation), is never flagged.  ``block_rows``
-    spreads very long series over row blocks.
+    flat baseline (zero deviation), is never flagged.  Series run in row
+    blocks of ``block_rows`` (``None``: one partition per symbol), so a hot
+    symbol's 168-row frames spread over many tasks.
     """
     laid, keys, keep_home = lay_out_series(candles, rows, block_rows)
     scored = keep_home(with_volume_baseline(with_returns(laid, keys), rows, keys=keys))

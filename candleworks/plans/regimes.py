@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions.columns import regime_of, round_half_away, safe_divide
-from candleworks.operators.blocks import lay_out_series
+from candleworks.operators.blocks import DEFAULT_BLOCK_ROWS, lay_out_series
 from candleworks.operators.series import (
     series_window,
     with_returns,
@@ -27,14 +27,18 @@ REGIME_COLUMNS = [
 
 
 def rolling_volatility_series(
-    candles: DataFrame, vol_rows: int = 24, median_rows: int = 720, block_rows: int | None = None
+    candles: DataFrame,
+    vol_rows: int = 24,
+    median_rows: int = 720,
+    block_rows: int | None = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """``vol_24h`` and its trailing median for every candle, warm-up rows included.
 
-    With ``block_rows`` the series is cut into row blocks that each carry
-    the ``median_rows + vol_rows`` rows before them -- all the look-back
-    their own rows need -- so one symbol's history runs as many tasks and
-    the result is unchanged.
+    The series is cut into row blocks of ``block_rows`` that each carry the
+    ``median_rows + vol_rows`` rows before them -- all the look-back their
+    own rows need -- so a hot symbol's history runs as many tasks, no
+    pandas group exceeds a block, and the result is unchanged.  ``None``
+    keeps one partition per symbol.
     """
     laid, keys, keep_home = lay_out_series(
         candles.select("symbol", "open_time", "close"), median_rows + vol_rows, block_rows
@@ -51,7 +55,7 @@ def approx_rolling_median_regimes(
     median_rows: int = 720,
     high: float = 1.5,
     low: float = 0.6,
-    block_rows: int = 50_000,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Volatility regimes for very long histories.
 
@@ -86,7 +90,7 @@ def volatility_regimes(
     median_rows: int = 720,
     high: float = 1.5,
     low: float = 0.6,
-    block_rows: int | None = None,
+    block_rows: int | None = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Label each candle expansion, compression or normal against its own history.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions.columns import MICROS_PER_HOUR, regime_of, round_half_away, safe_divide
+from candleworks.operators.blocks import DEFAULT_BLOCK_ROWS, lay_out_series
 from candleworks.operators.series import (
     series_window,
     with_returns,
@@ -96,17 +97,21 @@ def anomaly_regime_context(
     threshold: float = 3.0,
     vol_rows: int = 24,
     median_rows: int = 720,
+    block_rows: int | None = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Each volume anomaly with the volatility regime and ratio of the same hour.
 
-    Both measures come from one pass over the series (one exchange, one
-    sort, one pandas step), so no join is needed.  An anomaly among a
-    symbol's first candles, which have no regime row, gets NULLs.
+    Both measures come from one pass over the series (one layout, one sort,
+    one pandas step), so no join is needed.  An anomaly among a symbol's
+    first candles, which have no regime row, gets NULLs.
     """
+    overlap = max(rows, median_rows + vol_rows)
+    laid, keys, keep_home = lay_out_series(candles, overlap, block_rows)
+    extra = [] if block_rows is None else ["_block", "_home", "_rn"]
     series = with_volume_baseline(
-        with_rolling_volatility(with_returns(candles), vol_rows), rows
-    ).select("symbol", "open_time", "vol_24h", "volume_z")
-    series = with_trailing_median(series, "vol_24h", "vol_median_30d", median_rows)
+        with_rolling_volatility(with_returns(laid, keys), vol_rows, keys), rows, keys=keys
+    ).select("symbol", "open_time", "vol_24h", "volume_z", *extra)
+    series = keep_home(with_trailing_median(series, "vol_24h", "vol_median_30d", median_rows, keys))
     ratio = safe_divide("vol_24h", "vol_median_30d")
     has_regime = F.col("vol_median_30d").isNotNull()
     return series.where(F.col("volume_z") > F.lit(threshold)).select(

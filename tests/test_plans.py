@@ -31,18 +31,32 @@ def test_daily_kpis_plan(spark, sf001):
     assert "taker_buy_base_volume" not in plan.split("ReadSchema:")[1]
 
 
+BLOCK_EXCHANGE = re.compile(r"Exchange hashpartitioning\(symbol#\d+, _block#\d+L, \d+\)")
+
+
 def test_anomaly_windows_share_one_exchange(spark, sf001):
-    plan = _plan(jobs.volume_anomalies(spark, sf001))
-    assert len(SYMBOL_EXCHANGE.findall(plan)) == 1
-    assert plan.count("Exchange hashpartitioning") == 2
-    assert "Python" not in plan
+    from candleworks.plans import anomalies
+
+    per_symbol = _plan(anomalies.volume_anomalies(jobs.hourly_candles(spark, sf001), block_rows=None))
+    assert len(SYMBOL_EXCHANGE.findall(per_symbol)) == 1
+    assert per_symbol.count("Exchange hashpartitioning") == 2
+    assert "Python" not in per_symbol
+    blocked = _plan(jobs.volume_anomalies(spark, sf001))
+    assert len(BLOCK_EXCHANGE.findall(blocked)) == 1
+    assert "Python" not in blocked
 
 
 def test_regimes_run_pandas_step_without_extra_exchange(spark, sf001):
-    plan = _plan(jobs.volatility_regimes(spark, sf001))
-    assert "FlatMapGroupsInPandas" in plan
-    assert len(SYMBOL_EXCHANGE.findall(plan)) == 1
-    assert plan.count("Exchange hashpartitioning") == 2
+    from candleworks.plans import regimes
+
+    per_symbol = _plan(regimes.volatility_regimes(jobs.hourly_candles(spark, sf001), block_rows=None))
+    assert "FlatMapGroupsInPandas" in per_symbol
+    assert len(SYMBOL_EXCHANGE.findall(per_symbol)) == 1
+    assert per_symbol.count("Exchange hashpartitioning") == 2
+    # In blocks, the windows and the pandas median share the one block exchange.
+    blocked = _plan(jobs.volatility_regimes(spark, sf001))
+    assert "FlatMapGroupsInPandas" in blocked
+    assert len(BLOCK_EXCHANGE.findall(blocked)) == 1
 
 
 def test_trade_candles_use_hash_aggregates(spark, sf001):
