@@ -15,23 +15,53 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candleworks.functions.columns import log_return_of, safe_divide
+from candleworks.functions.columns import MICROS_PER_DAY, floor_time, log_return_of, safe_divide
 
 
 def series_window(keys: tuple[str, ...] = ("symbol",), order: str = "open_time") -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order)
 
 
-def with_returns(candles: DataFrame, keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
+def with_returns(
+    candles: DataFrame, keys: tuple[str, ...] | None = None, bucket_days: int = 30
+) -> DataFrame:
     """Add ``log_return`` = ln(close / previous close) and ``abs_return``.
 
     The previous candle is the symbol's preceding row by open_time however
     far back it lies.  NULL on the first row, when either close is NULL or
     when the ratio is not positive.
+
+    With ``keys`` (for example row blocks that already carry their
+    look-back) the previous row is taken inside those partitions.  Without,
+    the series is cut into ``bucket_days`` time buckets so that a hot
+    symbol spreads over many tasks: each bucket's first candle takes its
+    previous close from a small table of every bucket's last close (one row
+    per symbol and bucket), the rest from the row before it.
     """
-    prev = F.lag("close").over(series_window(keys))
-    return candles.withColumn("log_return", log_return_of("close", prev)).withColumn(
-        "abs_return", F.abs("log_return")
+    if keys is not None:
+        prev = F.lag("close").over(series_window(keys))
+        return candles.withColumn("log_return", log_return_of("close", prev)).withColumn(
+            "abs_return", F.abs("log_return")
+        )
+    bucketed = candles.withColumn(
+        "_rbucket", floor_time("open_time", bucket_days * MICROS_PER_DAY)
+    )
+    carry = (
+        bucketed.groupBy("symbol", "_rbucket")
+        .agg(F.max_by("close", "open_time").alias("_last_close"))
+        .withColumn(
+            "_carry",
+            F.lag("_last_close").over(Window.partitionBy("symbol").orderBy("_rbucket")),
+        )
+        .drop("_last_close")
+    )
+    w = Window.partitionBy("symbol", "_rbucket").orderBy("open_time")
+    prev = F.when(F.row_number().over(w) == 1, F.col("_carry")).otherwise(F.lag("close").over(w))
+    return (
+        bucketed.join(carry, ["symbol", "_rbucket"])
+        .withColumn("log_return", log_return_of("close", prev))
+        .withColumn("abs_return", F.abs("log_return"))
+        .drop("_rbucket", "_carry")
     )
 
 

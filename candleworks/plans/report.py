@@ -50,11 +50,12 @@ def report_trend(candles: DataFrame) -> DataFrame:
     row belongs to the later half.  Returns are taken before splitting.
     """
     r = with_returns(candles)
-    whole = Window.partitionBy("symbol")
-    first_us = F.unix_micros(F.min("open_time").over(whole))
-    last_us = F.unix_micros(F.max("open_time").over(whole))
-    mid_us = first_us + F.floor((last_us - first_us) / F.lit(2))
-    marked = r.withColumn("_later", F.unix_micros("open_time") >= mid_us)
+    span = candles.groupBy("symbol").agg(
+        F.unix_micros(F.min("open_time")).alias("_first_us"),
+        F.unix_micros(F.max("open_time")).alias("_last_us"),
+    )
+    mid_us = F.col("_first_us") + F.floor((F.col("_last_us") - F.col("_first_us")) / F.lit(2))
+    marked = r.join(span, "symbol").withColumn("_later", F.unix_micros("open_time") >= mid_us)
     later = F.col("_later")
     agg = marked.groupBy("symbol").agg(
         F.avg(F.when(later, F.col("quote_volume"))).alias("_vol_late"),

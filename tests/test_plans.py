@@ -23,12 +23,13 @@ def setup_module():
 
 def test_daily_kpis_plan(spark, sf001):
     plan = _plan(jobs.daily_kpis(spark, sf001))
-    assert "PushedFilters: [IsNotNull(interval), EqualTo(interval,1h)]" in plan
-    # One exchange for the de-duplication, one on symbol for the window; the
-    # daily aggregate reuses the symbol partitioning.
-    assert plan.count("Exchange hashpartitioning") == 2
+    scans = [part.split("]")[0] for part in plan.split("PushedFilters: [")[1:]]
+    assert scans and all("EqualTo(interval,1h)" in pushed for pushed in scans)
+    # The return window partitions by symbol and time bucket, so a hot
+    # symbol spreads over its buckets.
+    assert re.search(r"Exchange hashpartitioning\(symbol#\d+, _rbucket#\d+, \d+\)", plan)
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    assert "taker_buy_base_volume" not in plan.split("ReadSchema:")[1]
+    assert all("taker_buy_base_volume" not in part.split(">")[0] for part in plan.split("ReadSchema:")[1:])
 
 
 BLOCK_EXCHANGE = re.compile(r"Exchange hashpartitioning\(symbol#\d+, _block#\d+L, \d+\)")
