@@ -22,6 +22,46 @@ def series_window(keys: tuple[str, ...] = ("symbol",), order: str = "open_time")
     return Window.partitionBy(*keys).orderBy(order)
 
 
+def _neighbour(df: DataFrame, value: str, out: str, bucket_days: int, later: bool) -> DataFrame:
+    bucketed = df.withColumn("_nb", floor_time("open_time", bucket_days * MICROS_PER_DAY))
+    pick = F.max_by if not later else F.min_by
+    edge = (
+        bucketed.groupBy("symbol", "_nb")
+        .agg(pick(value, "open_time").alias("_edge"))
+        .withColumn(
+            "_carry",
+            (F.lead if later else F.lag)("_edge").over(
+                Window.partitionBy("symbol").orderBy("_nb")
+            ),
+        )
+        .drop("_edge")
+    )
+    w = Window.partitionBy("symbol", "_nb").orderBy(
+        F.col("open_time").desc() if later else F.col("open_time").asc()
+    )
+    neighbour = F.when(F.row_number().over(w) == 1, F.col("_carry")).otherwise(
+        F.lag(value).over(w)
+    )
+    return bucketed.join(edge, ["symbol", "_nb"]).withColumn(out, neighbour).drop("_nb", "_carry")
+
+
+def with_previous(df: DataFrame, value: str, out: str, bucket_days: int = 30) -> DataFrame:
+    """Add ``out``: ``value`` of the symbol's preceding row by open_time, however far back.
+
+    The series is cut into ``bucket_days`` time buckets so that a hot
+    symbol spreads over many tasks.  Each bucket's first row takes the
+    value from a small table of every bucket's last row (one row per symbol
+    and bucket, broadcast by AQE when small); the others from the row
+    before them.  NULL on the symbol's first row.
+    """
+    return _neighbour(df, value, out, bucket_days, later=False)
+
+
+def with_next(df: DataFrame, value: str, out: str, bucket_days: int = 30) -> DataFrame:
+    """Add ``out``: ``value`` of the symbol's following row by open_time (bucketed like ``with_previous``)."""
+    return _neighbour(df, value, out, bucket_days, later=True)
+
+
 def with_returns(
     candles: DataFrame, keys: tuple[str, ...] | None = None, bucket_days: int = 30
 ) -> DataFrame:
@@ -32,36 +72,19 @@ def with_returns(
     when the ratio is not positive.
 
     With ``keys`` (for example row blocks that already carry their
-    look-back) the previous row is taken inside those partitions.  Without,
-    the series is cut into ``bucket_days`` time buckets so that a hot
-    symbol spreads over many tasks: each bucket's first candle takes its
-    previous close from a small table of every bucket's last close (one row
-    per symbol and bucket), the rest from the row before it.
+    look-back) the previous row is taken inside those partitions; without,
+    it comes from ``with_previous``, which spreads a hot symbol over time
+    buckets.
     """
     if keys is not None:
         prev = F.lag("close").over(series_window(keys))
-        return candles.withColumn("log_return", log_return_of("close", prev)).withColumn(
-            "abs_return", F.abs("log_return")
-        )
-    bucketed = candles.withColumn(
-        "_rbucket", floor_time("open_time", bucket_days * MICROS_PER_DAY)
-    )
-    carry = (
-        bucketed.groupBy("symbol", "_rbucket")
-        .agg(F.max_by("close", "open_time").alias("_last_close"))
-        .withColumn(
-            "_carry",
-            F.lag("_last_close").over(Window.partitionBy("symbol").orderBy("_rbucket")),
-        )
-        .drop("_last_close")
-    )
-    w = Window.partitionBy("symbol", "_rbucket").orderBy("open_time")
-    prev = F.when(F.row_number().over(w) == 1, F.col("_carry")).otherwise(F.lag("close").over(w))
+        with_prev = candles.withColumn("_prev_close", prev)
+    else:
+        with_prev = with_previous(candles, "close", "_prev_close", bucket_days)
     return (
-        bucketed.join(carry, ["symbol", "_rbucket"])
-        .withColumn("log_return", log_return_of("close", prev))
+        with_prev.withColumn("log_return", log_return_of("close", "_prev_close"))
         .withColumn("abs_return", F.abs("log_return"))
-        .drop("_rbucket", "_carry")
+        .drop("_prev_close")
     )
 
 

@@ -9,6 +9,7 @@ from candleworks.functions.columns import regime_of, round_half_away, safe_divid
 from candleworks.operators.blocks import DEFAULT_BLOCK_ROWS, lay_out_series
 from candleworks.operators.series import (
     series_window,
+    with_previous,
     with_returns,
     with_rolling_volatility,
     with_trailing_median,
@@ -117,10 +118,9 @@ def regime_counts(regimes: DataFrame) -> DataFrame:
 
 
 def regime_flips(regimes: DataFrame) -> DataFrame:
-    """Rows whose regime differs from the symbol's previous regime row."""
-    prev = F.lag("volatility_regime").over(series_window())
+    """Rows whose regime differs from the symbol's previous regime row (time gaps do not matter)."""
     return (
-        regimes.withColumn("previous_regime", prev)
+        with_previous(regimes, "volatility_regime", "previous_regime")
         .where(
             F.col("previous_regime").isNotNull()
             & (F.col("previous_regime") != F.col("volatility_regime"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candleworks.functions.columns import MICROS_PER_HOUR, regime_of, round_half_away, safe_divide
 from candleworks.operators.blocks import DEFAULT_BLOCK_ROWS, lay_out_series
 from candleworks.operators.series import (
-    series_window,
+    with_next,
     with_returns,
     with_rolling_volatility,
     with_trailing_median,
@@ -72,14 +72,12 @@ def report_trend(candles: DataFrame) -> DataFrame:
 
 def candle_gaps(candles: DataFrame) -> DataFrame:
     """Runs of missing hours between consecutive candles of each symbol."""
-    nxt = F.lead("open_time").over(series_window())
     us = F.unix_micros("open_time")
     nxt_us = F.unix_micros("_next")
     start_us = us + F.lit(MICROS_PER_HOUR)
     end_us = nxt_us - F.lit(MICROS_PER_HOUR)
     return (
-        candles.select("symbol", "open_time")
-        .withColumn("_next", nxt)
+        with_next(candles.select("symbol", "open_time"), "open_time", "_next")
         .where(nxt_us - us > F.lit(MICROS_PER_HOUR))
         .select(
             "symbol",

@@ -27,7 +27,7 @@ def test_daily_kpis_plan(spark, sf001):
     assert scans and all("EqualTo(interval,1h)" in pushed for pushed in scans)
     # The return window partitions by symbol and time bucket, so a hot
     # symbol spreads over its buckets.
-    assert re.search(r"Exchange hashpartitioning\(symbol#\d+, _rbucket#\d+, \d+\)", plan)
+    assert re.search(r"Exchange hashpartitioning\(symbol#\d+, _nb#\d+, \d+\)", plan)
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert all("taker_buy_base_volume" not in part.split(">")[0] for part in plan.split("ReadSchema:")[1:])
 
