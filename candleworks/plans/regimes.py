@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candleworks.functions.columns import regime_of, round_half_away, safe_divide
+from candleworks.functions.columns import (
+    MICROS_PER_DAY,
+    floor_time,
+    regime_of,
+    round_half_away,
+    safe_divide,
+)
 from candleworks.operators.blocks import DEFAULT_BLOCK_ROWS, lay_out_series
 from candleworks.operators.series import (
-    series_window,
     with_previous,
     with_returns,
     with_rolling_volatility,
@@ -129,25 +134,40 @@ def regime_flips(regimes: DataFrame) -> DataFrame:
     )
 
 
-def regime_spells(regimes: DataFrame) -> DataFrame:
+def regime_spells(regimes: DataFrame, bucket_days: int = 30) -> DataFrame:
     """Maximal runs of consecutive regime rows with one label (gaps in time do not break them).
 
-    Gaps-and-islands: the difference of two row numbers is constant inside
-    a run, so one window pass and one aggregate find every spell.
+    A row starts a spell when its regime differs from the previous row's.
+    A spell's number is the running count of starts, computed inside
+    per-symbol time buckets and offset by the starts of earlier buckets
+    (a small table), so no window spans a whole symbol.  Spells are then
+    one partial/final aggregate.
     """
-    w = series_window()
-    w_label = Window.partitionBy("symbol", "volatility_regime").orderBy("open_time")
-    island = F.row_number().over(w) - F.row_number().over(w_label)
-    return (
-        regimes.withColumn("_island", island)
-        .groupBy("symbol", "volatility_regime", "_island")
-        .agg(
-            F.min("open_time").alias("spell_start"),
-            F.max("open_time").alias("spell_end"),
-            F.count(F.lit(1)).alias("candles"),
-        )
-        .select("symbol", "volatility_regime", "spell_start", "spell_end", "candles")
+    flagged = with_previous(regimes, "volatility_regime", "_prev", bucket_days).withColumn(
+        "_start",
+        (F.col("_prev").isNull() | (F.col("_prev") != F.col("volatility_regime"))).cast("long"),
+    )
+    bucket = floor_time("open_time", bucket_days * MICROS_PER_DAY)
+    flagged = flagged.withColumn("_sb", bucket)
+    before = Window.partitionBy("symbol").orderBy("_sb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        flagged.groupBy("symbol", "_sb")
+        .agg(F.sum("_start").alias("_n"))
+        .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        .drop("_n")
+    )
+    inside = Window.partitionBy("symbol", "_sb").orderBy("open_time").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    numbered = flagged.join(offsets, ["symbol", "_sb"]).withColumn(
+        "_spell", F.col("_offset") + F.sum("_start").over(inside)
     )
+    return numbered.groupBy("symbol", "_spell").agg(
+        F.first("volatility_regime").alias("volatility_regime"),
+        F.min("open_time").alias("spell_start"),
+        F.max("open_time").alias("spell_end"),
+        F.count(F.lit(1)).alias("candles"),
+    ).select("symbol", "volatility_regime", "spell_start", "spell_end", "candles")
 
 
 _ROLLING_VOLATILITY_CTE = f"""
