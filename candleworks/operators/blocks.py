@@ -83,3 +83,27 @@ def lay_out_series(candles: DataFrame, overlap: int, block_rows: int | None):
         return df.where(F.col("_home")).drop("_block", "_home", "_rn")
 
     return laid, BLOCK_KEYS, keep_home
+
+
+def time_blocks(df: DataFrame, lookback_micros: int, bucket_days: int = 30) -> DataFrame:
+    """Lay rows out in per-symbol time buckets for windows that look back over time.
+
+    Adds ``_tb`` (the bucket, a window partition key next to the symbol)
+    and ``_home``.  A row is also copied, with ``_home`` false, into the
+    next bucket when it lies within ``lookback_micros`` of that bucket's
+    start, so a range frame of at most that span is exact for every home
+    row, and a hot symbol spreads over its buckets.
+    """
+    span = bucket_days * MICROS_PER_DAY
+    if lookback_micros > span:
+        raise ValueError("the look-back must fit in one bucket")
+    us = F.unix_micros("open_time")
+    home = F.floor(us / F.lit(span)).cast("long")
+    near_next = (home + F.lit(1)) * F.lit(span) - us <= F.lit(lookback_micros)
+    targets = F.when(near_next, F.array(home, home + F.lit(1))).otherwise(F.array(home))
+    return (
+        df.withColumn("_home_tb", home)
+        .withColumn("_tb", F.explode(targets))
+        .withColumn("_home", F.col("_tb") == F.col("_home_tb"))
+        .drop("_home_tb")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions.columns import MICROS_PER_HOUR, anomaly_label, round_half_away
-from candleworks.operators.blocks import DEFAULT_BLOCK_ROWS, lay_out_series
+from candleworks.operators.blocks import DEFAULT_BLOCK_ROWS, lay_out_series, time_blocks
 from candleworks.operators.ranking import top_k
 from candleworks.operators.series import with_returns, with_volume_baseline
 from candleworks.plans.reference_sql import RETURNS_CTE, round_sql
@@ -95,15 +95,16 @@ def top_anomalies(anomalies: DataFrame, n: int = 15) -> DataFrame:
 def repeated_anomalies(anomalies: DataFrame, hours: int = 24, min_count: int = 2) -> DataFrame:
     """Anomalies with at least ``min_count`` flags of the same symbol in (t - hours, t].
 
-    A range frame on epoch microseconds measures time, not rows.
+    A range frame on epoch microseconds measures time, not rows; it runs
+    in per-symbol time buckets that carry the last ``hours`` before them.
     """
     us = F.unix_micros("open_time")
     span = hours * MICROS_PER_HOUR
-    frame = (
-        Window.partitionBy("symbol").orderBy(us).rangeBetween(-(span - 1), 0)
+    frame = Window.partitionBy("symbol", "_tb").orderBy(us).rangeBetween(-(span - 1), 0)
+    counted = time_blocks(anomalies, span).withColumn(
+        "anomalies_24h", F.count(F.lit(1)).over(frame)
     )
-    counted = anomalies.withColumn("anomalies_24h", F.count(F.lit(1)).over(frame))
-    return counted.where(F.col("anomalies_24h") >= min_count).select(
+    return counted.where(F.col("_home") & (F.col("anomalies_24h") >= min_count)).select(
         "symbol", "open_time", "volume_z_score", "anomalies_24h"
     )
 
