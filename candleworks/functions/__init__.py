@@ -1,18 +1 @@
-"""Column expressions shared by the operators (all JVM-side built-ins)."""
-
-from candleworks.functions.columns import (
-    anomaly_label,
-    epoch_millis_to_ts,
-    floor_time,
-    log_return_of,
-    lookback,
-    minmax_scale,
-    regime_of,
-    round_half_away,
-    safe_divide,
-    score_label,
-    trading_session,
-    ts_to_epoch_millis,
-    utc_day,
-    utc_hour,
-)
+"""Column expressions shared by the operators."""

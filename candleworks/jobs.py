@@ -42,11 +42,11 @@ from candleworks.sources.csv_exports import (
 )
 from candleworks.sources.pages import page_errors, parse_pages
 from candleworks.sources.store import VersionedTable
-from candleworks.sources.tables import KLINE_PAGES_SCHEMA, KLINES_SCHEMA, read_table
+from candleworks.sources.tables import KLINE_PAGES_SCHEMA, KLINES_SCHEMA, TRADES_SCHEMA, read_table
 from candleworks.streaming import loads as load_streams
 from candleworks.streaming import pages as page_streams
 from candleworks.streaming import trades as trade_streams
-from candleworks.streaming.files import read_stream
+from candleworks.streaming.files import read_table_stream
 
 
 def _start(spark: SparkSession) -> None:
@@ -405,7 +405,7 @@ def stream_trade_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the trade feed as a stream and append each trade once to an output table."""
     _start(spark)
     root = run_dir(spark, "stream_trade_dedup")
-    stream = trade_streams.read_trade_stream(spark, tables_dir, "trades.parquet")
+    stream = read_table_stream(spark, tables_dir, "trades", TRADES_SCHEMA)
     run = trade_streams.run_to_files(
         trade_streams.dedup_trade_stream(stream), f"{root}/trades", f"{root}/checkpoint"
     )
@@ -422,7 +422,7 @@ def stream_candles_from_trades(spark: SparkSession, tables_dir: str) -> DataFram
     """
     _start(spark)
     root = run_dir(spark, "stream_candles_from_trades")
-    stream = trade_streams.read_trade_stream(spark, tables_dir, "trades.parquet")
+    stream = read_table_stream(spark, tables_dir, "trades", TRADES_SCHEMA)
     run = trade_streams.run_to_files(
         trade_streams.candle_stream(stream), f"{root}/candles", f"{root}/checkpoint"
     )
@@ -445,7 +445,7 @@ def _run_loads(spark: SparkSession, tables_dir: str, job: str, make_refresher):
     root = run_dir(spark, job)
     refresher = make_refresher(spark, f"{root}/result")
     processor = load_streams.LoadStreamProcessor(spark, f"{root}/state", [refresher])
-    loads = read_stream(spark, tables_dir, KLINES_SCHEMA, "klines.parquet")
+    loads = read_table_stream(spark, tables_dir, "klines", KLINES_SCHEMA)
     load_streams.run_load_stream(loads, processor, f"{root}/checkpoint")
     return refresher
 
@@ -457,7 +457,7 @@ def stream_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_volatility_regimes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the candle loads as a stream and keep every regime label current."""
-    return _run_loads(spark, tables_dir, "stream_volatility_regimes", load_streams.regime_refresher).read()
+    return _run_loads(spark, tables_dir, "stream_volatility_regimes", load_streams.RegimeRefresher).read()
 
 
 def stream_health_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -475,7 +475,7 @@ def stream_kline_pages_ingest(spark: SparkSession, tables_dir: str) -> DataFrame
     _start(spark)
     root = run_dir(spark, "stream_kline_pages_ingest")
     processor = page_streams.PageIngestProcessor(spark, f"{root}/state")
-    pages = read_stream(spark, tables_dir, KLINE_PAGES_SCHEMA, "kline_pages.parquet")
+    pages = read_table_stream(spark, tables_dir, "kline_pages", KLINE_PAGES_SCHEMA)
     page_streams.run_page_stream(pages, processor, f"{root}/checkpoint")
     return processor.read()
 

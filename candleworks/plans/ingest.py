@@ -136,19 +136,22 @@ def merge_candles(table: VersionedTable, candles: DataFrame, marker: str | None
 def upsert_latest(table: VersionedTable, loads: DataFrame, key: list[str], version: str) -> str | None:
     """Merge loads into a keyed table where the latest ``version`` of a key wins.
 
-    Taking the latest version per key is order-free and idempotent: an
-    older load never overwrites a newer row, and re-applying a load changes
-    nothing.  The marker records the newest load merged, so a restarted job
-    passes only later loads.
+    Each key is decided on its own, so a delayed load still brings the keys
+    that the table lacks, an older load never overwrites a newer row, and
+    re-applying a load changes nothing.  Returns the new version's path, or
+    None if no row is newer than what the table has.
     """
-    last = table.marker()
-    if last is not None:
-        loads = loads.where(F.unix_micros(version) > F.lit(int(last)))
-    newest = loads.agg(F.max(F.unix_micros(version))).collect()[0][0]
-    if newest is None:
+    current = table.read()
+    same = F.lit(True)
+    held = current.select(*[F.col(c).alias(f"_{c}") for c in [*key, version]])
+    for c in key:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    newest = latest_versions(loads, key=key, version=version)
+    fresh = newest.join(held, same & (F.col(f"_{version}") >= F.col(version)), "left_anti").checkpoint(eager=True)
+    if fresh.isEmpty():
         return None
-    merged = latest_versions(table.read().unionByName(loads), key=key, version=version)
-    return table.commit(merged.sortWithinPartitions(*key), marker=str(newest))
+    merged = latest_versions(current.unionByName(fresh), key=key, version=version)
+    return table.commit(merged.sortWithinPartitions(*key))
 
 
 def _storage_sql():

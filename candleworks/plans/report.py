@@ -168,21 +168,6 @@ FROM n WHERE nxt > open_time + INTERVAL 1 HOUR
 """
 
 
-def _anomaly_regime_context_sql() -> str:
-    from candleworks.plans.anomalies import VOLUME_ANOMALIES_SQL
-    from candleworks.plans.regimes import VOLATILITY_REGIMES_SQL
-
-    return f"""
-SELECT a.symbol, a.open_time, a.volume_z_score, r.volatility_regime, r.vol_ratio
-FROM ({VOLUME_ANOMALIES_SQL}) a
-LEFT JOIN ({VOLATILITY_REGIMES_SQL}) r ON a.symbol = r.symbol AND a.open_time = r.open_time
-"""
-
-
-# Anomalies with the regime of the same hour (DuckDB).
-ANOMALY_REGIME_CONTEXT_SQL = _anomaly_regime_context_sql()
-
-
 # Current candles with returns (DuckDB).
 CANDLE_RETURNS_SQL = f"""
 WITH {RETURNS_CTE}

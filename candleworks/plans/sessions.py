@@ -155,24 +155,3 @@ SELECT symbol, """
 FROM candles GROUP BY symbol
 """
 )
-
-
-def _session_regime_mix_sql() -> str:
-    from candleworks.plans.regimes import VOLATILITY_REGIMES_SQL
-
-    return f"""
-WITH r AS ({VOLATILITY_REGIMES_SQL})
-SELECT symbol,
-       CASE WHEN hour(open_time AT TIME ZONE 'UTC') BETWEEN 0 AND 7 THEN 'Asia'
-            WHEN hour(open_time AT TIME ZONE 'UTC') BETWEEN 8 AND 15 THEN 'Europe'
-            ELSE 'US' END AS trading_session,
-       count(*) AS hours,
-       count(*) FILTER (WHERE volatility_regime = 'compression') / count(*) AS compression_share,
-       count(*) FILTER (WHERE volatility_regime = 'expansion') / count(*) AS expansion_share,
-       count(*) FILTER (WHERE volatility_regime = 'normal') / count(*) AS normal_share
-FROM r GROUP BY 1, 2
-"""
-
-
-# Regime shares per symbol and session (DuckDB).
-SESSION_REGIME_MIX_SQL = _session_regime_mix_sql()

@@ -311,16 +311,19 @@ def anomaly_refresher(spark: SparkSession, path: str) -> SparseTailRefresher:
     return SparseTailRefresher(spark, path, schema, anomalies.volume_anomalies, context=168)
 
 
-def regime_refresher(spark: SparkSession, path: str) -> TailRefresher:
-    schema = T.StructType(
-        [
-            T.StructField("symbol", T.StringType()),
-            T.StructField("open_time", T.TimestampType()),
-            T.StructField("vol_24h", T.DoubleType()),
-            T.StructField("vol_median_30d", T.DoubleType()),
-            T.StructField("vol_ratio", T.DoubleType()),
-            T.StructField("volatility_regime", T.StringType()),
-        ]
-    )
-    # 720 medians of 24-candle volatilities of returns: 720 + 23 + 1 earlier candles.
-    return TailRefresher(spark, path, schema, regimes.volatility_regimes, context=744)
+class RegimeRefresher(TailRefresher):
+    """Keep the rolling volatility of every candle; regimes are labelled on reading.
+
+    Every candle has a row in the stored series, also one whose correction
+    takes its median away, so no outdated label can stay behind.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        names = {"symbol": T.StringType(), "open_time": T.TimestampType()}
+        names |= dict.fromkeys(("vol_24h", "vol_median_30d"), T.DoubleType())
+        schema = T.StructType([T.StructField(name, kind) for name, kind in names.items()])
+        # 720 medians of 24-candle volatilities of returns: 720 + 23 + 1 earlier candles.
+        super().__init__(spark, path, schema, regimes.rolling_volatility_series, context=744)
+
+    def read(self) -> DataFrame:
+        return regimes.label_regimes(super().read())

@@ -140,14 +140,14 @@ def run_to_files(stream: DataFrame, output: str, checkpoint: str, once: bool = T
     )
     writer = writer.trigger(availableNow=True) if once else writer
     query = writer.start()
-    query.awaitTermination()
-    late = 0
-    batches = 0
-    for progress in query.recentProgress:
-        batches += 1
-        metrics = (progress.observedMetrics or {}).get("lateness")
-        if metrics is not None:
-            late += int(metrics["late_trades"] or 0)
+    late_by_batch: dict[int, int] = {}
+    ended = False
+    while not ended:  # Spark keeps the progress of the latest batches only
+        ended = query.awaitTermination(5)
+        for progress in query.recentProgress:
+            metrics = (progress.observedMetrics or {}).get("lateness")
+            late_by_batch[progress.batchId] = int(metrics["late_trades"] or 0) if metrics is not None else 0
+    late, batches = sum(late_by_batch.values()), len(late_by_batch)
     return StreamRun(output, checkpoint, batches, late, _watermark_micros(query))
 
 

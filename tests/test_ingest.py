@@ -226,9 +226,9 @@ def test_upsert_never_lets_an_older_load_win(spark):
     table.create_if_absent(KLINES_SCHEMA)
     t = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
-    def load(close, at):
+    def load(close, at, symbol="AAA"):
         return spark.createDataFrame(
-            [("AAA", "1h", t, t + timedelta(hours=1), 1.0, 1.0, 1.0, close, 1.0, 1.0, 1, 1.0, 1.0, at)],
+            [(symbol, "1h", t, t + timedelta(hours=1), 1.0, 1.0, 1.0, close, 1.0, 1.0, 1, 1.0, 1.0, at)],
             KLINES_SCHEMA,
         )
 
@@ -238,6 +238,20 @@ def test_upsert_never_lets_an_older_load_win(spark):
     assert [r["close"] for r in table.read().collect()] == [2.0]
     assert ingest.upsert_latest(table, newer, ["symbol", "interval", "open_time"], "ingested_at") is None
     assert table.read().count() == 1
+    delayed = older.unionByName(load(3.0, t + timedelta(days=1), symbol="BBB"))
+    ingest.upsert_latest(table, delayed, ["symbol", "interval", "open_time"], "ingested_at")
+    assert sorted((r["symbol"], r["close"]) for r in table.read().collect()) == [("AAA", 2.0), ("BBB", 3.0)]
+
+
+def test_csv_columns_beyond_many_others_are_read(spark):
+    from candleworks.sources.csv_exports import _bind_by_header
+
+    header = ",".join([*[f"extra{i}" for i in range(40)], "symbol", "close"])
+    line = ",".join([*["x"] * 40, "AAA", "2.5"])
+    data = spark.createDataFrame([("f", line)], "file string, line string")
+    heads = spark.createDataFrame([("f", header)], "file string, line string")
+    row = _bind_by_header(data, heads, ["file"]).first()
+    assert (row["symbol"], row["close"]) == ("AAA", 2.5)
 
 
 def test_store_ignores_uncommitted_versions(spark):

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from candleworks import jobs
 from candleworks.operators.candles import candles_from_trades, dedup_trades
-from candleworks.plans import ingest
+from candleworks.plans import ingest, regimes
 from candleworks.sources.tables import KLINE_PAGES_SCHEMA, KLINES_SCHEMA, TRADES_SCHEMA
 from candleworks.streaming import loads as L
 from candleworks.streaming import pages as P
 from candleworks.streaming import trades as S
 from candleworks.streaming.files import read_stream
+from tests.candles import hourly
 from tests.conftest import assert_same_rows, data_dir
 
 
@@ -45,7 +46,7 @@ def test_candle_load_stream_matches_batch_queries(spark, small_tables):
     src = _deliveries(spark, klines, "ingested_at", 3, root, "load")
     refreshers = [
         L.anomaly_refresher(spark, f"{root}/anomalies"),
-        L.regime_refresher(spark, f"{root}/regimes"),
+        L.RegimeRefresher(spark, f"{root}/regimes"),
         L.KpiRefresher(spark, f"{root}/kpis"),
         L.HealthRefresher(spark, f"{root}/health"),
     ]
@@ -121,3 +122,32 @@ def test_candle_stream_counts_late_trades_and_emits_final_hours(spark, small_tab
     assert_same_rows(got.collect(), want.collect(), rel=1e-9)
     # Each hour is emitted once.
     assert got.count() == got.select("symbol", "open_time").distinct().count()
+
+
+@pytest.mark.parametrize(
+    "job", ["stream_trade_dedup", "stream_candles_from_trades", "incremental_daily_kpis", "stream_health_score",
+            "stream_volume_anomalies", "stream_volatility_regimes", "stream_kline_pages_ingest"]
+)
+def test_streams_read_a_table_stored_as_part_files(spark, job, tmp_path):
+    source = data_dir("sf0.001")
+    for table in ("trades", "klines", "kline_pages"):
+        whole = spark.read.parquet(f"{source}/{table}.parquet")
+        whole.coalesce(1).write.option("maxRecordsPerFile", whole.count() // 2 + 1).parquet(f"{tmp_path}/{table}.parquet")
+    want = getattr(jobs, job)(spark, source).collect()
+    assert want
+    assert_same_rows(getattr(jobs, job)(spark, str(tmp_path)).collect(), want)
+
+
+def test_a_close_corrected_to_null_withdraws_its_regime(spark, tmp_path):
+    # Made-up candles: the fourth close gives the only regime row, and a later load removes it.
+    closes = [100.0, 101.0, 99.0, 102.0, 103.0]
+    first = hourly(spark, {"AAA": [{"close": c} for c in closes]})
+    second = hourly(spark, {"AAA": [{"close": c} for c in [*closes[:2], None, None, None]]})
+    refresher = L.RegimeRefresher(spark, str(tmp_path / "regimes"))
+    processor = L.LoadStreamProcessor(spark, str(tmp_path / "state"), [refresher])
+    for number, candles in enumerate((first, second)):
+        load = candles.withColumn("interval", F.lit("1h")).withColumn(
+            "ingested_at", F.timestamp_seconds(F.lit(1_800_000_000 + number))
+        )
+        processor(load.select(*[f.name for f in KLINES_SCHEMA.fields]), number)
+    assert refresher.read().count() == regimes.volatility_regimes(second).count()
