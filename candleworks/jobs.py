@@ -25,8 +25,10 @@ from candleworks.plans import (
     health,
     ingest,
     kpis,
+    overview,
     quality,
     quantiles,
+    reconciliation,
     regimes,
     report,
     sessions,
@@ -41,7 +43,7 @@ from candleworks.sources.csv_exports import (
     write_csv_per_symbol,
 )
 from candleworks.sources.pages import page_errors, parse_pages
-from candleworks.sources.store import VersionedTable
+from candleworks.sources.store import VersionedTable, written_once
 from candleworks.sources.tables import KLINE_PAGES_SCHEMA, KLINES_SCHEMA, TRADES_SCHEMA, read_table
 from candleworks.streaming import loads as load_streams
 from candleworks.streaming import pages as page_streams
@@ -60,12 +62,24 @@ def hourly_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_candles(read_table(spark, tables_dir, "klines"))
 
 
+def series_candles(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Current hourly candles with only ``columns`` beside their key, de-duplicated once.
+
+    Analyses of neighbouring rows use their input several times (see
+    ``operators.series``), so it is written to the shared folder first.
+    """
+    return written_once(
+        hourly_candles(spark, tables_dir).select("symbol", "open_time", *columns), "series_candles"
+    )
+
+
 # Daily KPIs --------------------------------------------------------------
 
 
 def daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily bar, volumes, trades, taker-buy ratio and realized volatility per symbol and UTC day."""
-    return kpis.daily_kpis(hourly_candles(spark, tables_dir))
+    measures = ["open", "high", "low", "close", "volume", "quote_volume", "number_of_trades"]
+    return kpis.daily_kpis(series_candles(spark, tables_dir, *measures, "taker_buy_quote_volume"))
 
 
 def kpi_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +95,7 @@ def volatility_by_asset(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trade_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily KPIs of the hourly candles built from the raw trade feed."""
     _start(spark)
-    return kpis.daily_kpis(candles_from_trades(spark, tables_dir))
+    return kpis.daily_kpis(written_once(candles_from_trades(spark, tables_dir), "trade_candles"))
 
 
 # Volume anomalies --------------------------------------------------------
@@ -89,12 +103,12 @@ def trade_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rolling_volume_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing 168-candle volume baseline and z-score of every candle."""
-    return anomalies.rolling_volume_baseline(hourly_candles(spark, tables_dir))
+    return anomalies.rolling_volume_baseline(series_candles(spark, tables_dir, "quote_volume"))
 
 
 def volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candles whose quote volume is more than three deviations above their baseline."""
-    return anomalies.volume_anomalies(hourly_candles(spark, tables_dir))
+    return anomalies.volume_anomalies(series_candles(spark, tables_dir, "close", "quote_volume", "number_of_trades"))
 
 
 def anomaly_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,12 +136,12 @@ def repeated_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rolling_volatility_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """24-candle volatility and its trailing 720-value median for every candle."""
-    return regimes.rolling_volatility_series(hourly_candles(spark, tables_dir))
+    return regimes.rolling_volatility_series(series_candles(spark, tables_dir, "close"))
 
 
 def volatility_regimes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expansion, compression or normal label of every candle that has a median."""
-    return regimes.volatility_regimes(hourly_candles(spark, tables_dir))
+    return regimes.volatility_regimes(series_candles(spark, tables_dir, "close"))
 
 
 def regime_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,12 +151,12 @@ def regime_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def regime_flips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candles whose regime differs from the symbol's previous regime row."""
-    return regimes.regime_flips(volatility_regimes(spark, tables_dir))
+    return regimes.regime_flips(written_once(volatility_regimes(spark, tables_dir), "regimes"))
 
 
 def regime_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maximal runs of one regime per symbol."""
-    return regimes.regime_spells(volatility_regimes(spark, tables_dir))
+    return regimes.regime_spells(written_once(volatility_regimes(spark, tables_dir), "regimes"))
 
 
 # Sessions and hours ------------------------------------------------------
@@ -150,7 +164,7 @@ def regime_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activity per symbol in the Asia, Europe and US sessions."""
-    return sessions.session_analysis(hourly_candles(spark, tables_dir))
+    return sessions.session_analysis(series_candles(spark, tables_dir, "close", "quote_volume", "number_of_trades"))
 
 
 def session_regime_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,12 +197,12 @@ def hourly_volume_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recent_window_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volatility, liquidity, activity and largest move over each symbol's last 24 hours."""
-    return health.recent_window_metrics(hourly_candles(spark, tables_dir))
+    return health.recent_window_metrics(series_candles(spark, tables_dir, "close", "quote_volume", "number_of_trades"))
 
 
 def market_health_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-asset health score of every symbol over its own last 24 hours."""
-    return health.market_health_score(hourly_candles(spark, tables_dir))
+    return health.market_health_score(series_candles(spark, tables_dir, "close", "quote_volume", "number_of_trades"))
 
 
 def health_chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,7 +217,7 @@ def health_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weakest_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three lowest scores and the component that cost each the most points."""
-    return health.weakest_assets(health.health_components(hourly_candles(spark, tables_dir)))
+    return health.weakest_assets(health.health_components(series_candles(spark, tables_dir, "close", "quote_volume", "number_of_trades")))
 
 
 # Trade feed --------------------------------------------------------------
@@ -249,7 +263,7 @@ def candle_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     the write keeps that order without another shuffle; later analyses read
     the stored table instead of recomputing returns.
     """
-    enriched = with_returns(hourly_candles(spark, tables_dir)).select(
+    enriched = with_returns(series_candles(spark, tables_dir, "close")).select(
         "symbol", "open_time", "close", "log_return", "abs_return"
     )
     path = run_dir(spark, "candle_returns")
@@ -274,17 +288,61 @@ def report_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Later-half over earlier-half ratios of mean volume and volatility per symbol."""
-    return report.report_trend(hourly_candles(spark, tables_dir))
+    return report.report_trend(series_candles(spark, tables_dir, "close", "quote_volume"))
 
 
 def candle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of missing hours inside each symbol's hourly series."""
-    return report.candle_gaps(hourly_candles(spark, tables_dir))
+    return report.candle_gaps(series_candles(spark, tables_dir))
 
 
 def anomaly_regime_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every volume anomaly with the volatility regime of the same hour."""
-    return report.anomaly_regime_context(hourly_candles(spark, tables_dir))
+    return report.anomaly_regime_context(series_candles(spark, tables_dir, "close", "quote_volume"))
+
+
+def return_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of hourly returns for every pair of symbols."""
+    return overview.return_correlations(candle_returns(spark, tables_dir))
+
+
+def asset_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol, whether it now shows unusual volume, expanding volatility or thin liquidity."""
+    candles = series_candles(spark, tables_dir, "close", "quote_volume", "number_of_trades")
+    return overview.asset_watchlist(
+        candles, anomalies.volume_anomalies(candles), regimes.volatility_regimes(candles)
+    )
+
+
+def market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All figures of the written market report, one row per symbol."""
+    candles = series_candles(spark, tables_dir, "close", "quote_volume", "number_of_trades")
+    return overview.market_report(
+        candles,
+        written_once(anomalies.volume_anomalies(candles), "anomalies"),
+        written_once(regimes.volatility_regimes(candles), "regimes"),
+        written_once(health.health_components(candles), "health_components"),
+    )
+
+
+# Candles against the trades behind them ----------------------------------
+
+
+def _traded_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _start(spark)
+    return reconciliation.candles_from_agg_trades(read_table(spark, tables_dir, "agg_trades"))
+
+
+def trade_vs_candle_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly candles built from trades compared with the loaded ones, hour by hour."""
+    traded = written_once(_traded_candles(spark, tables_dir), "traded_candles")
+    return reconciliation.reconcile(traded, hourly_candles(spark, tables_dir))
+
+
+def repair_candles_from_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the hourly candle table with missing hours and values filled from trades."""
+    repaired = reconciliation.repair(_traded_candles(spark, tables_dir), hourly_candles(spark, tables_dir))
+    return written_once(repaired, "repaired_candles")
 
 
 # Data quality ------------------------------------------------------------
@@ -485,17 +543,17 @@ def stream_kline_pages_ingest(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def health_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The health score as it stood at every candle hour, for every symbol present then."""
-    return health.health_score_history(hourly_candles(spark, tables_dir))
+    return health.health_score_history(series_candles(spark, tables_dir, "close", "quote_volume", "number_of_trades"))
 
 
 def approx_return_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 1, 5, 50, 95 and 99% quantiles of each symbol's hourly log returns."""
-    return quantiles.approx_return_quantiles(hourly_candles(spark, tables_dir))
+    return quantiles.approx_return_quantiles(series_candles(spark, tables_dir, "close"))
 
 
 def approx_rolling_median_regimes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volatility regimes computed over row blocks, for very long histories."""
-    return regimes.approx_rolling_median_regimes(hourly_candles(spark, tables_dir))
+    return regimes.approx_rolling_median_regimes(series_candles(spark, tables_dir, "close"))
 
 
 def run_sql(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,8 +66,11 @@ def trade_order(time_col: str = "trade_time", id_col: str = "trade_id") -> Colum
     ) + F.col(id_col).cast("decimal(38,0)")
 
 
-def trade_candle_aggregates() -> list[Column]:
-    """The candle measures of a group of trades (hash-aggregate friendly)."""
+def trade_candle_aggregates(trades_in_row: Column | None = None) -> list[Column]:
+    """The candle measures of a group of trades (hash-aggregate friendly).
+
+    ``trades_in_row`` is how many trades a row stands for (default: one).
+    """
     order = trade_order()
     quote = F.col("price") * F.col("qty")
     taker = ~F.col("is_buyer_maker")
@@ -79,14 +82,17 @@ def trade_candle_aggregates() -> list[Column]:
         F.max_by("price", order).alias("close"),
         F.sum("qty").alias("volume"),
         F.sum(quote).alias("quote_volume"),
-        F.count(F.lit(1)).alias("number_of_trades"),
+        F.sum(F.lit(1) if trades_in_row is None else trades_in_row).alias("number_of_trades"),
         F.sum(F.when(taker, F.col("qty")).otherwise(zero)).alias("taker_buy_base_volume"),
         F.sum(F.when(taker, quote).otherwise(zero)).alias("taker_buy_quote_volume"),
     ]
 
 
 def candles_from_trades(
-    trades: DataFrame, interval_micros: int = MICROS_PER_HOUR, deduplicate: bool = True
+    trades: DataFrame,
+    interval_micros: int = MICROS_PER_HOUR,
+    deduplicate: bool = True,
+    trades_in_row: Column | None = None,
 ) -> DataFrame:
     """Bucket trades into candles of the 12-column schema.
 
@@ -98,7 +104,9 @@ def candles_from_trades(
     if deduplicate:
         trades = dedup_trades(trades)
     bucket = floor_time("trade_time", interval_micros)
-    candles = trades.groupBy("symbol", bucket.alias("open_time")).agg(*trade_candle_aggregates())
+    candles = trades.groupBy("symbol", bucket.alias("open_time")).agg(
+        *trade_candle_aggregates(trades_in_row)
+    )
     close_time = F.timestamp_micros(
         F.unix_micros("open_time") + F.lit(interval_micros - 1000)
     )

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from candleworks.config import run_dir
+
 _PREFIX = "v-"
 _MARKER = "_marker"
 
@@ -102,3 +104,14 @@ class VersionedTable:
         """Commit an empty first version with ``schema`` when the table has none."""
         if not self.exists():
             self.commit(self.spark.createDataFrame([], schema))
+
+
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """``df`` computed once into a new table in the shared folder, and read from there.
+
+    For rows that the following steps use several times: those steps then
+    read the finished columns instead of repeating the work behind them.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

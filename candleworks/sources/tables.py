@@ -62,9 +62,23 @@ KLINE_CSV_LINES_SCHEMA = T.StructType(
     ]
 )
 
+AGG_TRADES_SCHEMA = T.StructType(
+    [
+        T.StructField("agg_id", T.LongType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("trade_time", T.TimestampType()),
+        T.StructField("price", T.DoubleType()),
+        T.StructField("qty", T.DoubleType()),
+        T.StructField("first_trade_id", T.LongType()),
+        T.StructField("last_trade_id", T.LongType()),
+        T.StructField("is_buyer_maker", T.BooleanType()),
+    ]
+)
+
 SCHEMAS = {
     "klines": KLINES_SCHEMA,
     "trades": TRADES_SCHEMA,
+    "agg_trades": AGG_TRADES_SCHEMA,
     "kline_pages": KLINE_PAGES_SCHEMA,
     "kline_csv_lines": KLINE_CSV_LINES_SCHEMA,
 }

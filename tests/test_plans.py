@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from candleworks import jobs
 
 SYMBOL_EXCHANGE = re.compile(r"Exchange hashpartitioning\(symbol#\d+, \d+\)")
@@ -23,8 +25,6 @@ def setup_module():
 
 def test_daily_kpis_plan(spark, sf001):
     plan = _plan(jobs.daily_kpis(spark, sf001))
-    scans = [part.split("]")[0] for part in plan.split("PushedFilters: [")[1:]]
-    assert scans and all("EqualTo(interval,1h)" in pushed for pushed in scans)
     # The return window partitions by symbol and time bucket, so a hot
     # symbol spreads over its buckets.
     assert re.search(r"Exchange hashpartitioning\(symbol#\d+, _nb#\d+, \d+\)", plan)
@@ -32,6 +32,21 @@ def test_daily_kpis_plan(spark, sf001):
     assert all("taker_buy_base_volume" not in part.split(">")[0] for part in plan.split("ReadSchema:")[1:])
 
 
+@pytest.mark.parametrize(
+    "job", ["daily_kpis", "volume_anomalies", "volatility_regimes", "market_health_score", "health_score_history"]
+)
+def test_candle_loads_are_read_once(spark, sf001, monkeypatch, job):
+    written = []
+    keep = jobs.written_once
+    monkeypatch.setattr(jobs, "written_once", lambda df, name: written.append(_plan(df)) or keep(df, name))
+    plan = _plan(getattr(jobs, job)(spark, sf001))
+    assert "klines.parquet" not in plan
+    (first,) = written
+    scans = [part.split("]")[0] for part in first.split("PushedFilters: [")[1:]]
+    assert len(scans) == 1 and "EqualTo(interval,1h)" in scans[0]
+    assert "taker_buy_base_volume" not in first
+
+
 BLOCK_EXCHANGE = re.compile(r"Exchange hashpartitioning\(symbol#\d+, _block#\d+L, \d+\)")
 
 
