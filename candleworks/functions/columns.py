@@ -89,14 +89,6 @@ def lookback(ts: Column | str, hours: int = 0, days: int = 0) -> Column:
     return F.timestamp_micros(F.unix_micros(_col(ts)) - F.lit(span))
 
 
-def epoch_millis_to_ts(ms: Column | str) -> Column:
-    return F.timestamp_millis(_col(ms))
-
-
-def ts_to_epoch_millis(ts: Column | str) -> Column:
-    return F.unix_millis(_col(ts))
-
-
 def anomaly_label(symbol: Column | str, ts: Column | str) -> Column:
     """Symbol, two spaces, then the UTC hour as 'yyyy-MM-dd HH' (needs a UTC session)."""
     return F.concat(_col(symbol), F.lit("  "), F.date_format(_col(ts), "yyyy-MM-dd HH"))

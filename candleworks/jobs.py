@@ -8,6 +8,9 @@ named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +39,7 @@ from candleworks.plans import (
     user_sql,
 )
 from candleworks.schema import KLINES_KEY
+from candleworks.sources import rest
 from candleworks.sources.csv_exports import (
     csv_folder_summary,
     parse_csv_lines,
@@ -569,40 +573,34 @@ def chart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fetch_paged_klines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Re-run every successful recorded download through the parallel paged source.
+    """Repeat every successful recorded download through the parallel paged source.
 
-    The slices are the recorded runs (symbol, start, end); the replay
-    transport answers each request with the page the recording holds, so
-    the fetched pages flow through the same decoding and de-duplication as
-    live ones.
+    The recording answers only the requests it holds, so the pages flow
+    through the same paging, decoding and de-duplication as live ones.
     """
-    import json
+    pages = _pages(spark, tables_dir)
+    good = pages.join(ingest.run_status(pages).where(~F.col("failed")).select("run_id"), "run_id")
+    slices = good.groupBy("run_id", "symbol").agg(
+        F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms")
+    )
+    fetched = rest.fetch_held_pages(slices, good, rest.RecordedRun)
+    return ingest.candles_from_pages(written_once(fetched, "fetched_pages"))
 
-    from pyspark import cloudpickle
 
-    from candleworks.sources import rest
+def download_recent(
+    symbols: DataFrame, end: datetime, days: int, fetch: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Download the hourly candles of ``symbols`` for ``days`` days up to ``end``; store a CSV file per symbol.
 
-    pages = _pages(spark, tables_dir)
-    ok_runs = ingest.run_status(pages).where(~F.col("failed")).select("run_id")
-    slices = (
-        pages.join(ok_runs, "run_id")
-        .groupBy("run_id", "symbol")
-        .agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"))
-        .collect()
-    )
-    plan = [
-        {"symbol": r["symbol"], "start_ms": r["start_ms"], "end_ms": r["end_ms"], "run_id": r["run_id"]}
-        for r in slices
-    ]
-    # Ship the source's code with the tasks rather than relying on the
-    # package being installed on every executor.
-    cloudpickle.register_pickle_by_value(rest)
-    spark.dataSource.register(rest.PagedKlinesDataSource)
-    fetched = (
-        spark.read.format("paged_klines")
-        .option("slices", json.dumps(plan))
-        .option("transport", "replay")
-        .option("replay_path", f"{tables_dir}/kline_pages.parquet")
-        .load()
-    )
-    return ingest.candles_from_pages(fetched)
+    ``fetch`` downloads slices, for example ``lambda slices:
+    rest.fetch_pages(slices, rest.HttpEndpoint(url))``.  Returns the stored
+    candles.
+    """
+    spark = symbols.sparkSession
+    _start(spark)
+    end_ms = int(end.timestamp() * 1000)
+    slices = written_once(rest.time_slices(symbols, end_ms - days * rest.MILLIS_PER_DAY, end_ms), "slices")
+    candles = ingest.candles_from_pages(written_once(fetch(slices), "downloaded_pages"))
+    path = run_dir(spark, "downloaded_candles")
+    write_csv_per_symbol(candles, path)
+    return scan_csv_dir(spark, path)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candleworks.operators.candles import union_frames
+from candleworks.schema import CANDLE_SCHEMA
+
 CANDLE_VIEW = "market_klines"
 
 # An example user query in Spark SQL: monthly activity per symbol.
@@ -20,18 +23,6 @@ GROUP BY symbol, date_trunc('MONTH', open_time)
 """
 
 
-def register_frame(spark: SparkSession, data, name: str, schema=None) -> DataFrame:
-    """Expose in-memory rows or a pandas frame to SQL as the temporary view ``name``.
-
-    ``schema`` (default: the candle schema) is declared, not inferred.
-    """
-    from candleworks.schema import CANDLE_SCHEMA
-
-    df = spark.createDataFrame(data, schema or CANDLE_SCHEMA)
-    df.createOrReplaceTempView(name)
-    return df
-
-
 def run_sql(spark: SparkSession, candles: DataFrame, text: str, view: str = CANDLE_VIEW) -> DataFrame:
     """Expose ``candles`` as the temporary view ``view`` and run ``text`` (Spark SQL) against it.
 
@@ -48,6 +39,16 @@ def run_sql_file(spark: SparkSession, candles: DataFrame, path: str, view: str =
         return run_sql(spark, candles, fh.read(), view)
 
 
+def run_sql_file_on_frames(spark: SparkSession, frames: list, path: str, view: str = CANDLE_VIEW) -> DataFrame:
+    """Stack candle frames held in memory (pandas or Spark) and run the SQL file over them as ``view``.
+
+    Pandas frames take the declared candle schema, so their columns must be
+    those of a candle, in that order.
+    """
+    stacked = [f if isinstance(f, DataFrame) else spark.createDataFrame(f, CANDLE_SCHEMA) for f in frames]
+    return run_sql_file(spark, union_frames(stacked), path, view)
+
+
 def _monthly_activity_sql() -> str:
     from candleworks.plans.reference_sql import CURRENT_CANDLES_CTE
 

@@ -7,6 +7,7 @@ import os
 import tempfile
 from datetime import datetime, timedelta, timezone
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,72 +91,51 @@ def test_first_arrival_in_run_and_latest_run_across_runs(spark):
     assert got == {START / 1000: 201.0, (START + H) / 1000: 103.0}
 
 
-def _recorded_run(tmp, n_candles, limit=1000):
-    """Write made-up recorded pages of one run that pages through ``n_candles`` hours."""
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-
-    rows, cursor, page_no = [], 0, 0
+def _recorded_run(n_candles, limit=1000, status=200, end=START + 10_000 * H):
+    """Made-up recorded pages of one run that pages through ``n_candles`` hours."""
+    rows, at = [], 0
     while True:
-        chunk = [candle(START + i * H) for i in range(cursor, min(cursor + limit, n_candles))]
-        rows.append({"run_id": 1, "page_no": page_no, "status_code": 200, "payload": json.dumps(chunk),
-                     "fetched_at": datetime(2024, 2, 1, tzinfo=timezone.utc)})
+        chunk = [candle(START + i * H) for i in range(at, min(at + limit, n_candles))]
+        rows.append((1, "AAA", "1h", START, end, len(rows), datetime(2024, 2, 1), status, json.dumps(chunk)))
         if not chunk:
-            break
-        cursor += len(chunk)
-        page_no += 1
-    path = os.path.join(tmp, "pages.parquet")
-    pq.write_table(pa.Table.from_pylist(rows), path)
-    return path
+            return rows
+        at += len(chunk)
+
+
+def _fetch(spark, rows, end=START + 10_000 * H):
+    slices = spark.createDataFrame([(1, "AAA", START, end)], "run_id long, symbol string, start_ms long, end_ms long")
+    return rest.fetch_held_pages(slices, spark.createDataFrame(rows, KLINE_PAGES_SCHEMA), rest.RecordedRun)
 
 
 @pytest.mark.parametrize("n_candles", [2160, 0])
 def test_paged_source_reads_every_candle_once(spark, n_candles):
-    tmp = tempfile.mkdtemp(prefix="run-")
-    path = _recorded_run(tmp, n_candles)
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(rest)
-    spark.dataSource.register(rest.PagedKlinesDataSource)
-    plan = [{"run_id": 1, "symbol": "AAA", "start_ms": START, "end_ms": START + 10_000 * H}]
-    fetched = (
-        spark.read.format("paged_klines")
-        .option("slices", json.dumps(plan))
-        .option("transport", "replay")
-        .option("replay_path", path)
-        .load()
-    )
-    candles = ingest.candles_from_pages(fetched)
+    candles = ingest.candles_from_pages(_fetch(spark, _recorded_run(n_candles)))
     assert candles.count() == n_candles
     assert candles.select("open_time").distinct().count() == n_candles
 
 
 def test_paged_source_fails_on_http_error(spark):
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-
-    tmp = tempfile.mkdtemp(prefix="run-")
-    path = os.path.join(tmp, "pages.parquet")
-    pq.write_table(pa.Table.from_pylist([{"run_id": 1, "page_no": 0, "status_code": 503, "payload": "busy",
-                                          "fetched_at": datetime(2024, 2, 1, tzinfo=timezone.utc)}]), path)
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(rest)
-    spark.dataSource.register(rest.PagedKlinesDataSource)
-    plan = [{"run_id": 1, "symbol": "AAA", "start_ms": START, "end_ms": START + 10 * H}]
-    df = (
-        spark.read.format("paged_klines").option("slices", json.dumps(plan))
-        .option("transport", "replay").option("replay_path", path).load()
-    )
     with pytest.raises(Exception, match="HTTP 503"):
-        df.collect()
+        _fetch(spark, _recorded_run(0, status=503)).collect()
+
+
+def test_recorded_run_answers_only_the_requests_it_holds():
+    columns = [field.name for field in KLINE_PAGES_SCHEMA]
+    run = rest.RecordedRun(pd.DataFrame(_recorded_run(1500), columns=columns))
+    end, second = START + 10_000 * H, START + 999 * H + 1
+    assert len(json.loads(run.get("AAA", "1h", START, end, 1000)[1])) == 1000
+    assert len(json.loads(run.get("AAA", "1h", second, end, 1000)[1])) == 500
+    for start, until, limit in [(second - 1, end, 1000), (START, end - 1, 1000), (START, end, 999)]:
+        assert run.get("AAA", "1h", start, until, limit)[0] == 404
 
 
-def test_time_slices_do_not_overlap():
-    slices = rest.time_slices(["AAA", "BBB"], 0, 99, 40)
+def test_time_slices_do_not_overlap(spark):
+    symbols = spark.createDataFrame([("AAA",), ("BBB",)], "symbol string")
+    slices = rest.time_slices(symbols, 0, 99, 40).orderBy("symbol", "start_ms").collect()
     assert [(s["symbol"], s["start_ms"], s["end_ms"]) for s in slices] == [
         ("AAA", 0, 39), ("AAA", 40, 79), ("AAA", 80, 99), ("BBB", 0, 39), ("BBB", 40, 79), ("BBB", 80, 99)
     ]
+    assert len({s["run_id"] for s in slices}) == 6
 
 
 def test_csv_round_trip_and_other_symbols_survive(spark):

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from candleworks import jobs
 from candleworks.plans import anomalies, health, overview, reconciliation, regimes, report, user_sql
-from candleworks.operators.candles import union_frames
 from candleworks.sources.tables import AGG_TRADES_SCHEMA
 from tests.candles import T0, hourly
 from tests.conftest import assert_same_rows, data_dir
@@ -120,8 +119,9 @@ def test_sql_file_over_stacked_frames(spark, tmp_path):
     statement = tmp_path / "count.sql"
     statement.write_text("SELECT symbol, count(*) AS n, max(close) AS top FROM frames GROUP BY symbol")
     frames = [hourly(spark, {"A": [{"close": 1.0}, {"close": 3.0}]}), hourly(spark, {"B": [{}]}).drop("close")]
-    got = user_sql.run_sql_file(spark, union_frames(frames), str(statement), view="frames").collect()
-    assert_same_rows(got, [("A", 2, 3.0), ("B", 1, None)])
+    held = hourly(spark, {"C": [{"close": 5.0}]}).toPandas()
+    got = user_sql.run_sql_file_on_frames(spark, [*frames, held], str(statement), view="frames").collect()
+    assert_same_rows(got, [("A", 2, 3.0), ("B", 1, None), ("C", 1, 5.0)])
 
 
 def test_trend_splits_the_series_at_its_middle(spark):
