@@ -4,8 +4,12 @@ Vectors are kept in posting lists, one for each centroid.  The centroids come
 from a bounded sample, halved again and again into equal parts, so that the
 lists are about equally long.  Vectors near the border of several lists are
 written to each of them.  The centroids form a small graph in memory; a walk
-over it finds the lists nearest to a query, and lists whose distance exceeds
-the nearest one's by more than a ratio are not read.
+over it finds the lists nearest to a vector.  A query is measured against every
+centroid, and reads all lists up to a ratio times as far as the nearest one,
+however many those are.
+
+Lists next to each other share a cell, which one task searches, so a query's
+vector is sent once to a cell and not once to every list.
 """
 
 from __future__ import annotations
@@ -30,7 +34,8 @@ MOST_LISTS = 4096
 BORDER_RATIO, COPIES = 1.03, 2
 #: A query reads lists up to this many times as far as its nearest.
 READ_RATIO = 1.3
-#: Vectors of one list that a task holds at once.
+#: Groups of lists that are searched together, and vectors of one that a task holds at once.
+CELLS = 64
 PART_VECTORS = 1 << 16
 DEGREE, BEAM = 24, 96
 
@@ -108,54 +113,106 @@ class CentroidGraph:
             opened = np.hstack([opened, np.zeros_like(fresh)])
         return lists, np.sqrt(np.maximum(2 - 2 * near, 0))
 
+    def within(self, vectors: np.ndarray, ratio: float) -> np.ndarray:
+        """Whether each list is up to ``ratio`` times as far from each unit vector as its nearest."""
+        far = np.sqrt(np.maximum(2 - 2 * (vectors @ self.centroids.T), 0))
+        return far <= np.maximum(far.min(1, keepdims=True) * ratio, 1e-9)
+
+    def cell(self, lists: np.ndarray) -> np.ndarray:
+        """The cell of each list; halving has put near lists next to each other."""
+        return (lists * min(CELLS, len(self.centroids)) // len(self.centroids)).astype(np.int32)
+
+
+def _units(graphs: dict[int, CentroidGraph], batches: Iterator[pa.RecordBatch], rows: int):
+    """Rows of one vector length at a time, with their graph and unit vectors."""
+    for whole in batches:
+        for at in range(0, len(whole), rows):
+            batch = whole.slice(at, rows)
+            dims = batch.column("dims").to_numpy()
+            for size in np.unique(dims):
+                if size not in graphs:
+                    continue
+                own = batch.filter(pa.array(dims == size))
+                vectors = matrix(own.column("vec"))
+                yield own, graphs[size], vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
-def _assigned(graphs: dict[int, CentroidGraph], ratio: float, most: int):
-    """Write each vector to the lists within ``ratio`` times the distance of its nearest."""
+
+def _posted(graphs: dict[int, CentroidGraph]):
+    """Write each vector to its nearest list, and to others if it lies near their border."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, len(whole), 2048):
-                batch = whole.slice(at, 2048)
-                dims = batch.column("dims").to_numpy()
-                for size in np.unique(dims):
-                    own = batch.filter(pa.array(dims == size))
-                    if size not in graphs:
-                        continue
-                    vectors = matrix(own.column("vec"))
-                    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-                    lists, far = graphs[size].nearest(vectors)
-                    close = (far <= np.maximum(far[:, :1] * ratio, 1e-9)) & (np.arange(lists.shape[1]) < most)
-                    close[:, 0] = True
-                    row, place = np.nonzero(close)
-                    taken = own.take(pa.array(row))
-                    yield pa.RecordBatch.from_arrays(
-                        [*taken.columns, pa.array(lists[row, place].astype(np.int32))], [*taken.schema.names, "list"]
-                    )
+        for own, graph, vectors in _units(graphs, batches, 2048):
+            lists, far = graph.nearest(vectors)
+            close = (far <= np.maximum(far[:, :1] * BORDER_RATIO, 1e-9)) & (np.arange(lists.shape[1]) < COPIES)
+            close[:, 0] = True
+            row, place = np.nonzero(close)
+            taken, lists = own.take(pa.array(row)), lists[row, place]
+            yield pa.RecordBatch.from_arrays(
+                [*taken.columns, pa.array(lists.astype(np.int32)), pa.array(graph.cell(lists))],
+                [*taken.schema.names, "list", "cell"],
+            )
 
     return run
 
 
+def _sent(graphs: dict[int, CentroidGraph], ratio: float):
+    """Send each query to the cells of all lists within ``ratio``, with the lists it reads there."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own, graph, vectors in _units(graphs, batches, 512):
+            row, lists = np.nonzero(graph.within(vectors, ratio))
+            cell = graph.cell(lists)
+            begins = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(cell, prepend=-1) != 0))
+            taken = own.take(pa.array(row[begins]))
+            ends = pa.array(np.append(begins, len(row)).astype(np.int32))
+            read = pa.ListArray.from_arrays(ends, pa.array(lists.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays(
+                [*taken.columns, read, pa.array(cell[begins])], [*taken.schema.names, "lists", "cell"]
+            )
+
+    return run
+
+
+def _best(query: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` best different rows of each query."""
+    order = np.lexsort((ids, -score, query))
+    query, ids, score = query[order], ids[order], score[order]
+    # A row found in two lists has the same score in both.
+    new = (np.diff(query, prepend=-1) != 0) | (np.diff(ids, prepend=0) != 0)
+    query, ids, score = query[new], ids[new], score[new]
+    begins = np.flatnonzero(np.diff(query, prepend=-1))
+    best = np.arange(len(query)) - np.repeat(begins, np.diff(begins, append=len(query))) < k
+    return query[best], ids[best], score[best]
+
+
 def _search(k: int):
     def run(rows: pa.Table, queries: pa.Table) -> pa.Table:
         found = []
         if rows.num_rows and queries.num_rows:
-            ids, vectors = rows["vec_id"].to_numpy(), matrix(rows["vec"])
+            ids, vectors, of = rows["vec_id"].to_numpy(), matrix(rows["vec"]), rows["list"].to_numpy()
             asked, wanted = queries["vec_id"].to_numpy(), matrix(queries["vec"])
+            reads = queries["lists"].combine_chunks()
+            reader, read = np.repeat(np.arange(len(reads)), reads.value_lengths().to_numpy()), reads.flatten().to_numpy()
             length = np.sqrt((vectors * vectors).sum(1))
-            for at in range(0, len(asked), 256):
-                query = wanted[at : at + 256]
-                near = (query @ vectors.T) / length / np.sqrt((query * query).sum(1))[:, None]
-                last = max(near.shape[1] - k, 0)
-                bound = np.partition(near, last, axis=1)[:, last]
-                q, r = np.nonzero(near >= bound[:, None] - 1e-9)
-                # Summed row by row, equal vectors get equal scores whatever their place.
-                score = (query[q] * vectors[r]).sum(1) / (np.sqrt((query * query).sum(1))[q] * length[r])
-                order = np.lexsort((ids[r], -score, q))
-                q, r, score = q[order], r[order], score[order]
-                begins = np.flatnonzero(np.diff(q, prepend=-1))
-                best = np.arange(len(q)) - np.repeat(begins, np.diff(begins, append=len(q))) < k
-                found.append((asked[at + q[best]], ids[r[best]], score[best]))
-        columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0)] * 3
+            for one in np.unique(of):
+                own, readers = np.flatnonzero(of == one), reader[read == one]
+                held = vectors[own]
+                for at in range(0, len(readers), 256):
+                    some = readers[at : at + 256]
+                    query = wanted[some]
+                    norm = np.sqrt((query * query).sum(1))
+                    near = (query @ held.T) / length[own] / norm[:, None]
+                    last = max(near.shape[1] - k, 0)
+                    bound = np.partition(near, last, axis=1)[:, last]
+                    q, r = np.nonzero(near >= bound[:, None] - 1e-9)
+                    # Summed row by row, equal vectors get equal scores whatever their place.
+                    score = (query[q] * held[r]).sum(1) / (norm[q] * length[own[r]])
+                    found.append(_best(some[q], ids[own[r]], score, k))
+        if found:
+            query, near, score = _best(*map(np.concatenate, zip(*found, strict=True)), k)
+            columns = [asked[query], near, score]
+        else:
+            columns = [np.zeros(0)] * 3
         kinds = (pa.int64(), pa.int64(), pa.float64())
         return pa.table([pa.array(c).cast(t) for c, t in zip(columns, kinds, strict=True)], ["query_id", "vec_id", "score"])
 
@@ -190,14 +247,14 @@ def nearest_neighbors(vectors: DataFrame, queries: DataFrame, k: int = TOP, read
     n = rows.count()
     lists = min(MOST_LISTS, max(1, n // LIST_VECTORS))
     graphs = build_graphs(rows, lists)
-    parts = max(1, -(-n * COPIES // (lists * PART_VECTORS)))
-    shape = "vec_id long, vec array<double>, dims int, list int"
+    parts = max(1, -(-n * COPIES // (min(CELLS, lists) * PART_VECTORS)))
+    shape = "vec_id long, vec array<double>, dims int, "
     part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
-    posted = rows.mapInArrow(_assigned(graphs, BORDER_RATIO, COPIES), shape).withColumn("part", part)
-    sent = different.mapInArrow(_assigned(graphs, read_ratio, BEAM), shape).withColumn(
+    posted = rows.mapInArrow(_posted(graphs), shape + "list int, cell int").withColumn("part", part)
+    sent = different.mapInArrow(_sent(graphs, read_ratio), shape + "lists array<int>, cell int").withColumn(
         "part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     )
-    cell = ["dims", "list", "part"]
+    cell = ["dims", "cell", "part"]
     found = posted.groupBy(*cell).cogroup(sent.groupBy(*cell)).applyInArrow(_search(k + 1), "query_id long, vec_id long, score double")
     best = ranked(found.distinct(), k + 1).withColumnRenamed("query_id", "_searched")
     same = asked.select("vec", F.col("vec_id").alias("query_id")).join(

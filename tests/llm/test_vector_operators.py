@@ -58,6 +58,18 @@ def test_neighbors_reach_recall_and_exact_scores(vectors):
     assert found[0] == [2000, 2001, 2002, 2003, 2004]
 
 
+def test_neighbors_reach_recall_over_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "LIST_VECTORS", 64)
+    rows = np.random.default_rng(4).normal(size=(24_000, 64)).astype(np.float32).astype(np.float64)
+    table = spark.createDataFrame([(i, v, 0.0) for i, v in enumerate(rows.tolist())], SCHEMA)
+    units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = units[::200] @ units.T
+    near[np.arange(len(near)), np.arange(0, len(rows), 200)] = -1
+    want = {(200 * q, int(i)) for q, ids in enumerate(np.argsort(-near, axis=1)[:, :5]) for i in ids}
+    found = neighbors.nearest_neighbors(table, table.where("vec_id % 200 = 0")).collect()
+    assert len({(r["query_id"], r["vec_id"]) for r in found} & want) >= 0.9 * len(want)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert topk.top_products(none, none).count() == 0
