@@ -124,17 +124,19 @@ class CentroidGraph:
 
 
 def _units(graphs: dict[int, CentroidGraph], batches: Iterator[pa.RecordBatch], rows: int):
-    """Rows of one vector length at a time, with their graph and unit vectors."""
+    """Rows of one vector length at a time, with their graph and unit vectors.
+
+    A length too rare for the sample has no graph; its vectors share one list.
+    """
     for whole in batches:
         for at in range(0, len(whole), rows):
             batch = whole.slice(at, rows)
             dims = batch.column("dims").to_numpy()
             for size in np.unique(dims):
-                if size not in graphs:
-                    continue
                 own = batch.filter(pa.array(dims == size))
                 vectors = matrix(own.column("vec"))
-                yield own, graphs[size], vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+                graph = graphs.get(int(size)) or CentroidGraph.build(np.zeros((1, size)))
+                yield own, graph, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def _posted(graphs: dict[int, CentroidGraph]):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pytest
 
@@ -70,6 +72,16 @@ def test_neighbors_reach_recall_over_many_lists(spark, monkeypatch):
     assert len({(r["query_id"], r["vec_id"]) for r in found} & want) >= 0.9 * len(want)
 
 
+def test_vectors_of_a_length_outside_the_sample_are_found(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "build_graphs", partial(neighbors.build_graphs, sample=3))
+    rows = [(i, np.random.default_rng(i).normal(size=12).tolist(), 0.0) for i in range(300)]
+    rare = spark.createDataFrame([(1000, [1.0, 2.0], 0.0), (1001, [1.0, 3.0], 0.0), (1002, [-1.0, 0.0], 0.0)], SCHEMA)
+    found = neighbors.nearest_neighbors(spark.createDataFrame(rows, SCHEMA).union(rare), rare)
+    assert {(r["query_id"], r["rank"], r["vec_id"]) for r in found.collect()} == {
+        (1000, 1, 1001), (1000, 2, 1002), (1001, 1, 1000), (1001, 2, 1002), (1002, 1, 1001), (1002, 2, 1000)
+    }
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert topk.top_products(none, none).count() == 0
