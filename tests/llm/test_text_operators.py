@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import textwrap
 import zlib
 from collections import Counter
 
@@ -226,3 +227,22 @@ def test_files_take_the_licence_of_the_nearest_directory(spark):
         4: ("Apache-2.0", "inherited", "lib/sub"), 5: ("GPL-3.0", "stated", None), 6: (None, None, None),
         7: (None, None, None),
     }
+
+
+def test_whole_licence_texts_and_headers_are_recognised(spark):
+    full = {k: t for k, t in licenses.templates() if len(t) > 600}
+    held = "Copyright (c) 2020 The Authors\nAll rights reserved.\n\n"  # made up for the test
+    gnu = "".join(licenses.GNU_HEADER).format("Affero General Public License", "3")
+    comment = lambda text, mark: "\n".join(f"{mark} {line}" for line in textwrap.wrap(text, 60))
+    files = {
+        **{f"{k}/LICENSE": (k, held + "\n\n".join(textwrap.fill(p, 50) for p in t.split("\n\n"))) for k, t in full.items()},
+        "a/tag.c": ("MIT", "// SPDX-License-Identifier: MIT\nint x;"),
+        "a/later.c": ("GPL-2.0", "/* SPDX-License-Identifier: GPL-2.0-or-later */\nint x;"),
+        "a/affero.py": ("AGPL-3.0", "#!/bin/python\n" + comment(gnu, "#") + "\nx = 1\n"),
+        "a/two.c": ("BSD-2-Clause", "/*\n" + held + full["BSD-2-Clause"] + "*/\nint x;"),
+        "a/title.md": ("MIT", "A tool\n\nMIT License\n"),
+        "MIT/deep/none.c": ("MIT", "int x;"),
+    }
+    rows = [(i, path, text) for i, (path, (_, text)) in enumerate(files.items())]
+    found = licenses.file_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()
+    assert {r["path"]: r["license"] for r in found} == {path: k for path, (k, _) in files.items()}
