@@ -23,7 +23,9 @@ from candleworks.operators.candles import (
 )
 from candleworks.operators.series import with_returns
 from candleworks.plans import (
+    activity,
     anomalies,
+    backlog,
     charts,
     health,
     ingest,
@@ -318,6 +320,12 @@ def asset_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def asset_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's share of all volume, how it follows the market, and the size of its trades."""
+    candles = series_candles(spark, tables_dir, "close", "quote_volume", "number_of_trades")
+    return overview.asset_profiles(candles, written_once(with_returns(candles), "returns"))
+
+
 def market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All figures of the written market report, one row per symbol."""
     candles = series_candles(spark, tables_dir, "close", "quote_volume", "number_of_trades")
@@ -343,6 +351,12 @@ def trade_vs_candle_reconciliation(spark: SparkSession, tables_dir: str) -> Data
     return reconciliation.reconcile(traded, hourly_candles(spark, tables_dir))
 
 
+def agg_trade_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of the aggregate trade feed that never arrived."""
+    _start(spark)
+    return trades.agg_trade_gaps(read_table(spark, tables_dir, "agg_trades"))
+
+
 def repair_candles_from_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the hourly candle table with missing hours and values filled from trades."""
     repaired = reconciliation.repair(_traded_candles(spark, tables_dir), hourly_candles(spark, tables_dir))
@@ -392,6 +406,11 @@ def kline_page_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def download_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of the last 90 days that no successful download covers, per symbol."""
+    return backlog.download_backlog(_pages(spark, tables_dir))
+
+
 def ingest_kline_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the candles of every successful download run into a new candle table.
 
@@ -442,14 +461,9 @@ def load_klines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def upsert_klines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge all candle loads into a keyed table where the latest load of a key wins."""
-    _start(spark)
-    klines = read_table(spark, tables_dir, "klines")
-    table = VersionedTable(spark, run_dir(spark, "upsert_klines"))
-    table.create_if_absent(KLINES_SCHEMA)
-    ingest.upsert_latest(table, klines, KLINES_KEY, "ingested_at")
-    return table.read()
+def upsert_klines(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge new candle loads into a keyed table where the latest load of a key wins."""
+    return _apply_loads(spark, tables_dir, _state_dir(spark, "upsert_klines", state_dir)).candles()
 
 
 def export_csv_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -501,35 +515,79 @@ def stream_candles_from_trades(spark: SparkSession, tables_dir: str) -> DataFram
 # Streams over candle loads -----------------------------------------------
 
 
-def _run_loads(spark: SparkSession, tables_dir: str, job: str, make_refresher):
-    """Replay the candle loads as a stream into one refresher and return it."""
+def _state_dir(spark: SparkSession, job: str, state_dir: str | None) -> str:
+    """The folder where a job keeps what it has done; without one, this call starts from nothing."""
     _start(spark)
-    root = run_dir(spark, job)
-    refresher = make_refresher(spark, f"{root}/result")
-    processor = load_streams.LoadStreamProcessor(spark, f"{root}/state", [refresher])
-    loads = read_table_stream(spark, tables_dir, "klines", KLINES_SCHEMA)
-    load_streams.run_load_stream(loads, processor, f"{root}/checkpoint")
-    return refresher
+    return state_dir or run_dir(spark, job)
+
+
+def _apply_loads(spark: SparkSession, tables_dir: str, folder: str, *views) -> load_streams.CandleLoads:
+    """Apply the candle loads that the tables in ``folder`` do not have yet."""
+    loads = load_streams.CandleLoads(spark, f"{folder}/tables", views)
+    loads.apply(read_table(spark, tables_dir, "klines"))
+    return loads
+
+
+def _stream_loads(spark: SparkSession, tables_dir: str, folder: str, *views) -> load_streams.CandleLoads:
+    """Read the candle loads as a stream and apply them to the tables in ``folder``."""
+    loads = load_streams.CandleLoads(spark, f"{folder}/tables", views)
+    stream = read_table_stream(spark, tables_dir, "klines", KLINES_SCHEMA)
+    load_streams.run_load_stream(stream, loads, f"{folder}/checkpoint")
+    return loads
+
+
+def stream_volume_anomalies(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Keep the list of volume anomalies current as candle loads stream in."""
+    view = load_streams.AlertView()
+    folder = _state_dir(spark, "stream_volume_anomalies", state_dir)
+    return view.read(_stream_loads(spark, tables_dir, folder, view).tables)
+
+
+def stream_volatility_regimes(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Keep every regime label current as candle loads stream in."""
+    view = load_streams.RegimeView()
+    folder = _state_dir(spark, "stream_volatility_regimes", state_dir)
+    return view.read(_stream_loads(spark, tables_dir, folder, view).tables)
+
+
+def stream_health_score(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Publish the health scores after every candle load that streams in."""
+    view = load_streams.HealthView()
+    folder = _state_dir(spark, "stream_health_score", state_dir)
+    return view.read(_stream_loads(spark, tables_dir, folder, view).tables)
+
+
+def incremental_daily_kpis(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Apply new candle loads to a stored daily KPI table, rewriting only the days they reach."""
+    view = load_streams.kpi_view()
+    folder = _state_dir(spark, "incremental_daily_kpis", state_dir)
+    return view.read(_apply_loads(spark, tables_dir, folder, view).tables)
 
 
-def stream_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the candle loads as a stream and keep the anomaly list current."""
-    return _run_loads(spark, tables_dir, "stream_volume_anomalies", load_streams.anomaly_refresher).read()
+def candle_load_ledger(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Apply new candle loads to a stored candle table and list what every load brought."""
+    folder = _state_dir(spark, "candle_load_ledger", state_dir)
+    return _apply_loads(spark, tables_dir, folder).ledger()
 
 
-def stream_volatility_regimes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the candle loads as a stream and keep every regime label current."""
-    return _run_loads(spark, tables_dir, "stream_volatility_regimes", load_streams.RegimeRefresher).read()
+def anomaly_alert_changes(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Per candle load, the volume alerts that it added, withdrew or changed."""
+    view = load_streams.AlertView()
+    folder = _state_dir(spark, "anomaly_alert_changes", state_dir)
+    return view.read_changes(_apply_loads(spark, tables_dir, folder, view).tables)
 
 
-def stream_health_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the candle loads as a stream and republish the scores after each batch."""
-    return _run_loads(spark, tables_dir, "stream_health_score", load_streams.HealthRefresher).read()
+def activity_rollup(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Volume, trades and volatility by symbol, month and session, with all subtotals."""
+    view = load_streams.activity_view()
+    folder = _state_dir(spark, "activity_rollup", state_dir)
+    return activity.activity_rollup(view.read(_apply_loads(spark, tables_dir, folder, view).tables))
 
 
-def incremental_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the candle loads to a stored daily KPI table, rewriting only the days they reach."""
-    return _run_loads(spark, tables_dir, "incremental_daily_kpis", load_streams.KpiRefresher).read()
+def weekly_refresh(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Refresh the charts every Monday with the candles loaded by then, from the first load to the last."""
+    folder = _state_dir(spark, "weekly_refresh", state_dir)
+    return charts.weekly_refreshes(load_streams.CandleLoads(spark, f"{folder}/tables"), read_table(spark, tables_dir, "klines"))
 
 
 def stream_kline_pages_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,11 +1,27 @@
-"""The chart refresh: downloaded pages to a stored candle table and four chart datasets."""
+"""The chart refresh: candles to a stored table and four chart datasets, once or every week."""
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+from typing import TYPE_CHECKING
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candleworks.functions.columns import lookback
 from candleworks.plans import anomalies, health, ingest, kpis, sessions
+from candleworks.schema import CANDLE_COLUMNS
+from candleworks.sources.table_set import TableSet, with_day
+from candleworks.sources.tables import schema_of
+
+if TYPE_CHECKING:
+    from candleworks.streaming.loads import CandleLoads
+
+WEEK = timedelta(days=7)
+FIGURES = schema_of(
+    "refresh_time timestamp, symbol string, candles long, realized_volatility double, anomalies long, "
+    "max_z_score double, market_health_score double"
+)
 
 
 def chart_datasets(candles: DataFrame) -> dict[str, DataFrame]:
@@ -41,3 +57,59 @@ def refresh_charts(spark: SparkSession, pages: DataFrame, out_dir: str) -> DataF
     for df in written[1:]:
         out = out.unionByName(df)
     return out
+
+
+def weekly_refresh_times(first: datetime, last: datetime) -> list[datetime]:
+    """The Mondays at 00:00 UTC from the first one at or after ``first`` to the first at or after ``last``."""
+
+    def monday(time: datetime) -> datetime:
+        day = time.replace(hour=0, minute=0, second=0, microsecond=0)
+        day -= timedelta(days=day.weekday())
+        return day if day == time else day + WEEK
+
+    start, end = monday(first), monday(last)
+    return [start + n * WEEK for n in range((end - start) // WEEK + 1)]
+
+
+def weekly_refreshes(loads: CandleLoads, klines: DataFrame, days: int = 30) -> DataFrame:
+    """Refresh the four chart datasets every Monday; return each refresh's figures per symbol.
+
+    The refresh at time T first applies the loads up to T that the stored
+    candle table lacks, then looks at the candles of the ``days`` before T.
+    Its datasets and figures are stored in one step.  A later call goes on
+    after the last refresh that was finished, and leaves those before it as
+    they are.  Without loads there is nothing to refresh.
+    """
+    tables = TableSet(loads.tables.spark, f"{loads.tables.root}-charts")
+    done = tables.read("figures", FIGURES).agg(F.max(F.unix_seconds("refresh_time"))).first()[0]
+    ends = klines.agg(F.unix_seconds(F.min("ingested_at")), F.unix_seconds(F.max("ingested_at") + F.expr("INTERVAL '0.999999' SECOND"))).first()
+    if ends[0] is None:
+        return tables.read("figures", FIGURES).drop("part_day")
+    for time in weekly_refresh_times(*[datetime.fromtimestamp(end, timezone.utc) for end in ends]):
+        if done is not None and time.timestamp() <= done:
+            continue
+        loads.apply(klines, until=time)
+        at = F.lit(time)
+        recent = loads.candles().where((F.col("interval") == "1h") & F.col("open_time").between(lookback(at, days=days), at))
+        recent = recent.select(*CANDLE_COLUMNS).checkpoint()
+        bars, alerts = kpis.daily_kpis(recent).checkpoint(), anomalies.volume_anomalies(recent).checkpoint()
+        scores = health.market_health_score(recent).checkpoint()
+        datasets = {
+            "volatility_by_asset": kpis.volatility_by_asset(bars),
+            "top_anomalies": anomalies.top_anomalies(alerts),
+            "hourly_volume_heatmap": sessions.hourly_volume_heatmap(recent),
+            "health_chart_series": health.health_chart_series(scores),
+        }
+        flagged = alerts.groupBy("symbol").agg(F.count("*").alias("anomalies"), F.max("volume_z_score").alias("max_z_score"))
+        figures = (
+            recent.groupBy("symbol").agg(F.count("*").alias("candles"))
+            .join(datasets["volatility_by_asset"], "symbol", "left")
+            .join(flagged, "symbol", "left")
+            .join(scores.select("symbol", "market_health_score"), "symbol", "left")
+            .withColumn("anomalies", F.coalesce("anomalies", F.lit(0)))
+            .withColumn("refresh_time", at)
+        )
+        for name, rows in {**datasets, "figures": figures.select(*FIGURES.names)}.items():
+            tables.add(name, with_day(rows.withColumn("refresh_time", at), "refresh_time"))
+        tables.commit()
+    return tables.read("figures", FIGURES).drop("part_day")

@@ -40,6 +40,35 @@ def return_correlations(returns: DataFrame) -> DataFrame:
     return sums.select("symbol_a", "symbol_b", "hours", F.when(F.col("_vary"), bounded).alias("correlation"))
 
 
+def asset_profiles(candles: DataFrame, returns: DataFrame) -> DataFrame:
+    """Per symbol: its share of all volume, how it follows the market, and the mean size of its trades.
+
+    The market's return of an hour is the plain mean over all symbols.  ``beta``
+    is the covariance with it over its variance, in the hours where the symbol
+    has a return; NULL with fewer than two, or if the market's are all equal.
+    """
+    known = returns.where(F.col("log_return").isNotNull())
+    market = known.groupBy("open_time").agg(F.avg("log_return").alias("_market"))  # one row an hour
+    moves = known.join(market, "open_time").groupBy("symbol").agg(
+        F.when(
+            F.min("_market") < F.max("_market"),
+            safe_divide(F.covar_pop("log_return", "_market"), F.var_pop("_market")),
+        ).alias("beta")
+    )
+    both = F.col("quote_volume").isNotNull() & F.col("number_of_trades").isNotNull()
+    sums = candles.groupBy("symbol").agg(
+        F.sum("quote_volume").alias("_volume"),
+        safe_divide(
+            F.sum(F.when(both, F.col("quote_volume"))), F.sum(F.when(both, F.col("number_of_trades")))
+        ).alias("avg_trade_size"),
+    )
+    total = candles.agg(F.sum("quote_volume").alias("_total"))  # one row
+    return (
+        sums.crossJoin(F.broadcast(total)).join(moves, "symbol", "left")
+        .select("symbol", safe_divide("_volume", "_total").alias("volume_share"), "beta", "avg_trade_size")
+    )
+
+
 def recent_liquidity(candles: DataFrame, rows: int = 24, median_rows: int = 720) -> DataFrame:
     """Per symbol: mean quote volume of the latest ``rows`` candles and that measure's trailing median.
 
@@ -151,3 +180,18 @@ FROM ret a JOIN ret b ON a.open_time = b.open_time AND a.symbol < b.symbol
 WHERE a.log_return IS NOT NULL AND b.log_return IS NOT NULL
 GROUP BY 1, 2
 """
+
+# Weight, market sensitivity and trade size of each symbol (DuckDB).
+ASSET_PROFILES_SQL = f"""
+WITH {RETURNS_CTE},
+market AS (SELECT open_time, avg(log_return) AS market FROM ret GROUP BY open_time),
+moves AS (
+    SELECT symbol, CASE WHEN min(market) < max(market) THEN regr_slope(log_return, market) END AS beta
+    FROM ret JOIN market USING (open_time) WHERE log_return IS NOT NULL GROUP BY symbol
+)
+SELECT symbol, sum(quote_volume) / NULLIF((SELECT sum(quote_volume) FROM candles), 0) AS volume_share,
+       any_value(beta) AS beta,
+       sum(quote_volume) FILTER (number_of_trades IS NOT NULL)
+         / NULLIF(sum(number_of_trades) FILTER (quote_volume IS NOT NULL), 0) AS avg_trade_size
+FROM candles LEFT JOIN moves USING (symbol) GROUP BY symbol
+"""

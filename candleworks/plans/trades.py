@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions.columns import MICROS_PER_HOUR, floor_time, safe_divide, utc_hour
@@ -44,6 +44,33 @@ def trade_hourly_activity(trades: DataFrame) -> DataFrame:
     )
 
 
+def agg_trade_gaps(trades: DataFrame, bucket_ids: int = 1 << 20) -> DataFrame:
+    """Stretches of aggregate trade numbers that never arrived, with what was received around them.
+
+    Each message is compared with the next one by number.  That happens within
+    buckets of ``bucket_ids`` numbers, so a busy symbol spreads over many
+    tasks; the last message of a bucket takes its next one from a small table
+    of every bucket's first.
+    """
+    values = ["agg_id", "trade_time", "first_trade_id"]
+    unique = trades.dropDuplicates(["symbol", "agg_id"]).withColumn("_bucket", F.floor(F.col("agg_id") / bucket_ids))
+    after = Window.partitionBy("symbol").orderBy("_bucket")
+    firsts = unique.groupBy("symbol", "_bucket").agg(F.min_by(F.struct(*values), "agg_id").alias("_first"))
+    firsts = firsts.select("symbol", "_bucket", F.lead("_first").over(after).alias("_first"))
+    inside = Window.partitionBy("symbol", "_bucket").orderBy("agg_id")
+    following = F.coalesce(F.lead(F.struct(*values)).over(inside), F.col("_first"))
+    gaps = unique.join(firsts, ["symbol", "_bucket"]).withColumn("_next", following)
+    return gaps.where("_next.agg_id > agg_id + 1").select(
+        "symbol",
+        (F.col("agg_id") + 1).alias("first_missing_id"),
+        (F.col("_next.agg_id") - 1).alias("last_missing_id"),
+        (F.col("_next.agg_id") - F.col("agg_id") - 1).alias("missing_messages"),
+        (F.col("_next.first_trade_id") - F.col("last_trade_id") - 1).alias("missing_trades"),
+        F.col("trade_time").alias("last_seen"),
+        F.col("_next.trade_time").alias("next_seen"),
+    )
+
+
 _DEDUP_TRADES_CTE = """
 t AS (
     SELECT * FROM trades
@@ -96,3 +123,22 @@ SELECT symbol, CAST(hour(trade_time AT TIME ZONE 'UTC') AS BIGINT) AS utc_hour,
 FROM t GROUP BY 1, 2
 """
 
+
+# Missing numbers of the aggregate trade feed, from the set of all numbers in its range (DuckDB).
+AGG_TRADE_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM agg_trades),
+missing AS (
+    SELECT symbol, unnest(generate_series(min(agg_id), max(agg_id))) AS id FROM t GROUP BY symbol
+    EXCEPT SELECT symbol, agg_id FROM t
+),
+stretches AS (
+    SELECT symbol, min(id) AS first_missing_id, max(id) AS last_missing_id, count(*) AS missing_messages
+    FROM (SELECT *, id - row_number() OVER (PARTITION BY symbol ORDER BY id) AS stretch FROM missing)
+    GROUP BY symbol, stretch
+)
+SELECT s.*, b.first_trade_id - a.last_trade_id - 1 AS missing_trades,
+       a.trade_time AS last_seen, b.trade_time AS next_seen
+FROM stretches s
+JOIN t a ON a.symbol = s.symbol AND a.agg_id = s.first_missing_id - 1
+JOIN t b ON b.symbol = s.symbol AND b.agg_id = s.last_missing_id + 1
+"""

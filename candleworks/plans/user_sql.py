@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from candleworks.operators.candles import union_frames
 from candleworks.schema import CANDLE_SCHEMA
 
 CANDLE_VIEW = "market_klines"
@@ -39,14 +41,27 @@ def run_sql_file(spark: SparkSession, candles: DataFrame, path: str, view: str =
         return run_sql(spark, candles, fh.read(), view)
 
 
-def run_sql_file_on_frames(spark: SparkSession, frames: list, path: str, view: str = CANDLE_VIEW) -> DataFrame:
-    """Stack candle frames held in memory (pandas or Spark) and run the SQL file over them as ``view``.
+def stacked_frames(spark: SparkSession, frames: list) -> DataFrame:
+    """All rows of candle frames held in memory, as one relation.
 
-    Pandas frames take the declared candle schema, so their columns must be
-    those of a candle, in that order.
+    Columns are matched by name and take the declared types; those that a
+    frame lacks are null.  The rows go to Spark as one Arrow table, so the
+    plan is as small for a thousand frames as for one.
     """
-    stacked = [f if isinstance(f, DataFrame) else spark.createDataFrame(f, CANDLE_SCHEMA) for f in frames]
-    return run_sql_file(spark, union_frames(stacked), path, view)
+    if not frames:
+        raise ValueError("no frames to stack")
+    schema = to_arrow_schema(CANDLE_SCHEMA, timezone="UTC")
+    tables = []
+    for frame in frames:
+        times = {c: pd.to_datetime(frame[c], utc=True) for c in ("open_time", "close_time") if c in frame}
+        whole = frame.assign(**times).reindex(columns=schema.names)
+        tables.append(pa.Table.from_pandas(whole, schema=schema, preserve_index=False))
+    return spark.createDataFrame(pa.concat_tables(tables), CANDLE_SCHEMA)
+
+
+def run_sql_file_on_frames(spark: SparkSession, frames: list, path: str, view: str = CANDLE_VIEW) -> DataFrame:
+    """Stack candle frames held in memory (pandas) and run the SQL file over them as ``view``."""
+    return run_sql_file(spark, stacked_frames(spark, frames), path, view)
 
 
 def _monthly_activity_sql() -> str:

@@ -7,6 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+_TYPES = {"string": T.StringType, "timestamp": T.TimestampType, "long": T.LongType, "double": T.DoubleType}
+
+
+def schema_of(columns: str) -> T.StructType:
+    """A schema from text like ``symbol string, candles long``; needs no Spark session."""
+    fields = [column.split() for column in columns.split(",")]
+    return T.StructType([T.StructField(name, _TYPES[kind]()) for name, kind in fields])
+
+
 KLINES_SCHEMA = T.StructType(
     [
         T.StructField("symbol", T.StringType()),

@@ -1,329 +1,381 @@
-"""Candle loads as a stream: keep the current candles and every derived table up to date.
-
-Each micro-batch holds one or more loads of the candle table.  The batch
-is merged into a store of current hourly candles (a later load of a
-candle replaces an earlier one), and each refresher recomputes only what
-the batch can have changed: for every symbol, the rows from its earliest
-changed candle on, read together with just enough earlier rows for the
-windows to be exact.  Derived tables are replaced day by day.
-
-Everything a batch does is idempotent, so a batch replayed after a
-failure gives the same tables; a marker records the last finished batch
-so a restarted stream skips work already done.
+"""Candle loads, applied in order to stored tables that stay current.
+
+A load is all rows of the candle table that share one ``ingested_at``.  A
+ledger records every load that was applied and what it brought, so a later call
+applies only what is new, and a load that is offered again changes nothing.
+Each view keeps one analysis current and reads only the candles that the new
+loads can reach.  Candles, ledger and views change together in one step (see
+``sources.table_set``), so a job that is stopped anywhere can simply run again.
+
+Many loads may be waiting at once.  They are applied together, in one pass of
+distributed jobs; what is recorded for each load is what applying them one by
+one would give.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candleworks.config import ensure_utc
+from candleworks.config import ensure_utc, shared_dir
 from candleworks.operators.candles import latest_versions
-from candleworks.plans import anomalies, health, kpis, regimes
-from candleworks.schema import CANDLE_COLUMNS, CANDLE_SCHEMA
-from candleworks.sources.day_table import DAY, DayTable, with_day
-from candleworks.sources.store import VersionedTable
+from candleworks.plans import activity, health, kpis, regimes, replay
+from candleworks.schema import CANDLE_COLUMNS, KLINES_KEY
+from candleworks.sources.table_set import DAY, WHOLE, TableSet, with_day
+from candleworks.sources.tables import KLINES_SCHEMA, schema_of
 
-_STORE_SCHEMA = T.StructType(
-    list(CANDLE_SCHEMA.fields) + [T.StructField("ingested_at", T.TimestampType())]
-)
-_COUNTS_SCHEMA = T.StructType(
-    [T.StructField("symbol", T.StringType()), T.StructField("candles", T.LongType())]
+_VALUES = [c for c in KLINES_SCHEMA.names if c not in (*KLINES_KEY, "ingested_at")]
+
+
+LEDGER = schema_of(
+    "ingested_at timestamp, rows long, symbols long, added long, corrected long, unchanged long, table_rows long"
 )
+_DAYS = schema_of("symbol string, candles long")
 
 
-class CandleStore:
-    """Current hourly candles by day, with per (symbol, day) candle counts.
+def classified(stored: DataFrame, loads: DataFrame) -> DataFrame:
+    """Every candle of every load, with its ``outcome``: added, corrected or unchanged.
 
-    The counts let a refresher find, without scanning history, the first
-    day it must read so that ``rows`` candles precede a symbol's changed
-    candle.
+    Copies within a load count once.  A candle is compared with the version
+    the table has when its load's turn comes.  One that is not ``newer`` than
+    the stored version leaves the table unchanged.
     """
+    versions = loads.dropDuplicates([*KLINES_KEY, "ingested_at"]).withColumn("_stored", F.lit(False))
+    key = Window.partitionBy(*KLINES_KEY)
+    before = F.lag(F.struct(*_VALUES)).over(key.orderBy("ingested_at", "_stored"))
+    newest = F.max(F.when(F.col("_stored"), F.col("ingested_at"))).over(key)
+    outcome = (
+        F.when(~F.col("newer"), "unchanged")
+        .when(F.col("_before").isNull(), "added")
+        .when(F.col("_before").eqNullSafe(F.struct(*_VALUES)), "unchanged")
+        .otherwise("corrected")
+    )
+    both = versions.unionByName(stored.withColumn("_stored", F.lit(True)))
+    return (
+        both.withColumn("_before", before)
+        .withColumn("newer", newest.isNull() | (newest < F.col("ingested_at")))
+        .withColumn("outcome", outcome)
+        .where(~F.col("_stored"))
+        .drop("_before", "_stored")
+    )
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.candles = DayTable(spark, f"{root}/candles", _STORE_SCHEMA)
-        self.counts = DayTable(spark, f"{root}/counts", _COUNTS_SCHEMA)
 
-    def merge(self, loads: DataFrame, interval: str = "1h") -> DataFrame | None:
-        """Merge loads; return the changed keys (symbol, open_time) or None when there are none."""
-        rows = loads.where(F.col("interval") == interval).drop("interval")
-        rows = latest_versions(rows, key=["symbol", "open_time"]).select(
-            *CANDLE_COLUMNS, "ingested_at"
-        )
-        rows = with_day(rows, "open_time").checkpoint(eager=True)
-        days = [r[0] for r in rows.select(DAY).distinct().collect()]
-        if not days:
-            return None
-        old = self.candles.read(days=days)
-        merged = latest_versions(old.unionByName(rows), key=["symbol", "open_time"])
-        self.candles.replace_days(merged)
-        counts = self.candles.read(days=days).groupBy("symbol", DAY).agg(
-            F.count(F.lit(1)).alias("candles")
-        )
-        self.counts.replace_days(counts)
-        return rows.select("symbol", "open_time", DAY)
-
-    def rows_from(self, anchors: DataFrame, rows: int) -> DataFrame:
-        """Candles of the anchored symbols from ``rows`` candles before each anchor on.
-
-        ``anchors`` holds (symbol, anchor) timestamps.  Day counts before the
-        anchor's day, summed backwards, give the first day to read; when the
-        history is shorter, reading starts at the symbol's first day.
-        """
-        anchor_day = F.to_date(F.col("anchor"))
-        per_day = self.counts.read().join(anchors.withColumn("_aday", anchor_day), "symbol")
-        before = per_day.where(F.col(DAY) < F.col("_aday"))
-        back = Window.partitionBy("symbol").orderBy(F.col(DAY).desc()).rowsBetween(
-            Window.unboundedPreceding, 0
-        )
-        starts = (
-            before.withColumn("_cum", F.sum("candles").over(back))
-            .groupBy("symbol", "_aday")
-            .agg(
-                F.max(F.when(F.col("_cum") >= rows, F.col(DAY))).alias("_enough"),
-                F.min(DAY).alias("_first"),
-            )
-            .select("symbol", F.coalesce("_enough", "_first", "_aday").alias("_from"))
-        )
-        starts = anchors.select("symbol", F.to_date("anchor").alias("_aday")).join(
-            starts, "symbol", "left"
-        ).select("symbol", F.coalesce("_from", "_aday").alias("_from"))
-        first = starts.agg(F.min("_from")).collect()[0][0]
-        if first is None:
-            return self.spark.createDataFrame([], CANDLE_SCHEMA)
-        store = self.candles.read(from_day=first)
-        return (
-            store.join(starts, "symbol")
-            .where(F.col(DAY) >= F.col("_from"))
-            .select(*CANDLE_COLUMNS)
-        )
+def ledger_rows(loads: DataFrame, candles: DataFrame, rows_before: int) -> DataFrame:
+    """What each load brought, and the size of the table after it."""
+    brought = loads.groupBy("ingested_at").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("symbol").alias("symbols")
+    )
+    outcomes = candles.groupBy("ingested_at").agg(
+        *[F.count_if(F.col("outcome") == name).alias(name) for name in ("added", "corrected", "unchanged")]
+    )
+    # Running sums within each day, on top of the days before: no task holds all loads.
+    day = Window.partitionBy(DAY).orderBy("ingested_at")
+    outcomes = with_day(outcomes, "ingested_at").withColumn("_here", F.sum("added").over(day))
+    days = outcomes.groupBy(DAY).agg(F.sum("added").alias("_day"))
+    earlier = Window.orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)  # one row a day
+    days = days.select(DAY, F.coalesce(F.sum("_day").over(earlier), F.lit(0)).alias("_before"))
+    total = F.lit(rows_before) + F.col("_before") + F.col("_here")
+    return brought.join(outcomes, "ingested_at").join(days, DAY).select(
+        "ingested_at", "rows", "symbols", "added", "corrected", "unchanged", total.alias("table_rows"), DAY
+    )
 
 
-def _earliest_change(changed: DataFrame) -> DataFrame:
-    return changed.groupBy("symbol").agg(F.min("open_time").alias("anchor"))
+def hours_of(candles: DataFrame) -> DataFrame:
+    return candles.where("interval = '1h'").drop("interval")
 
 
-class TailRefresher:
-    """Recompute a per-candle analysis from each symbol's earliest changed candle on.
+class Update:
+    """What a view sees of the loads being applied."""
 
-    ``compute`` maps candles to result rows keyed by (symbol, open_time);
-    ``context`` is how many earlier candles make its windows exact.
-    """
+    def __init__(self, tables: TableSet, before: TableSet, changes: DataFrame):
+        #: The tables with the loads' candles, and as they were.
+        self.tables, self.before = tables, before
+        #: The hourly candles that the loads add or correct, one row per load.
+        self.changes = changes
+
+    def spans(self) -> DataFrame:
+        """Per symbol the times of its first and last changed candle."""
+        return self.changes.groupBy("symbol").agg(F.min("open_time").alias("first"), F.max("open_time").alias("last"))
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, compute, context: int):
-        self.table = DayTable(spark, path, schema)
-        self.compute = compute
-        self.context = context
-
-    def refresh(self, store: CandleStore, changed: DataFrame) -> None:
-        anchors = _earliest_change(changed).checkpoint(eager=True)
-        # The first day is taken in Spark (a UTC session), not from a Python
-        # datetime, whose conversion would follow the local time zone.
-        first_day = anchors.agg(F.min(F.to_date("anchor"))).collect()[0][0]
-        if first_day is None:
-            return
-        fresh = self.compute(store.rows_from(anchors, self.context))
-        fresh = fresh.join(anchors, "symbol").where(F.col("open_time") >= F.col("anchor"))
-        fresh = with_day(fresh.drop("anchor"), "open_time")
-        old = self.table.read(from_day=first_day)
-        kept = old.join(anchors, "symbol", "left").where(
-            F.col("anchor").isNull() | (F.col("open_time") < F.col("anchor"))
-        ).drop("anchor")
-        # Every candle is kept or replaced, never removed, so each day from
-        # the earliest change on still has its rows and is rewritten whole.
-        cols = [f.name for f in self.table.schema.fields]
-        self.table.replace_days(kept.select(*cols).unionByName(fresh.select(*cols)))
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop(DAY)
-
-
-class SparseTailRefresher:
-    """Like ``TailRefresher`` for a sparse result (an alert list) kept as one versioned table.
-
-    A correction can withdraw every alert of a day, so the list is
-    rewritten whole: old alerts of unchanged tails plus the recomputed ones.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, compute, context: int):
-        self.spark = spark
-        self.table = VersionedTable(spark, path)
-        self.schema = schema
-        self.compute = compute
-        self.context = context
-
-    def refresh(self, store: CandleStore, changed: DataFrame) -> None:
-        anchors = _earliest_change(changed).checkpoint(eager=True)
-        fresh = self.compute(store.rows_from(anchors, self.context))
-        fresh = fresh.join(anchors, "symbol").where(F.col("open_time") >= F.col("anchor"))
-        cols = [f.name for f in self.schema.fields]
-        if self.table.exists():
-            old = self.table.read()
-        else:
-            old = self.spark.createDataFrame([], self.schema)
-        kept = old.join(anchors, "symbol", "left").where(
-            F.col("anchor").isNull() | (F.col("open_time") < F.col("anchor"))
+def around(tables: TableSet, spans: DataFrame, rows: int) -> DataFrame:
+    """The candles of each span (symbol, first, last) with at least ``rows`` before and after it.
+
+    Counts per symbol and day tell which days hold them, so the history
+    outside is not read.
+    """
+    by_day = tables.read("days", _DAYS).join(spans, "symbol")
+    symbol = Window.partitionBy("symbol")
+    first, last = F.to_date("first"), F.to_date("last")
+    ahead = F.sum(F.when(F.col(DAY) < first, F.col("candles"))).over(symbol.orderBy(F.desc(DAY)))
+    behind = F.sum(F.when(F.col(DAY) > last, F.col("candles"))).over(symbol.orderBy(DAY))
+    ranges = (
+        by_day.withColumn("_ahead", ahead).withColumn("_behind", behind)
+        .groupBy("symbol")
+        .agg(
+            F.coalesce(F.max(F.when((F.col(DAY) < first) & (F.col("_ahead") >= rows), F.col(DAY))), F.min(DAY)).alias("_from"),
+            F.coalesce(F.min(F.when((F.col(DAY) > last) & (F.col("_behind") >= rows), F.col(DAY))), F.max(DAY)).alias("_to"),
         )
-        self.table.commit(kept.select(*cols).unionByName(fresh.select(*cols)))
+        .checkpoint()
+    )
+    since, until = ranges.agg(F.min("_from"), F.max("_to")).first()
+    stored = hours_of(tables.read("candles", KLINES_SCHEMA, [] if since is None else None, since, until))
+    return stored.join(ranges, "symbol").where(F.col(DAY).between(F.col("_from"), F.col("_to"))).drop("_from", "_to")
 
-    def read(self) -> DataFrame:
-        if not self.table.exists():
-            return self.spark.createDataFrame([], self.schema)
-        return self.table.read()
 
+def _days(rows: DataFrame) -> list:
+    """The distinct days of some rows: at most one for each day of the calendar."""
+    return [r[0] for r in rows.select(DAY).distinct().collect()]
 
-class KpiRefresher:
-    """Recompute the daily KPI rows a batch reaches and replace only those days.
+
+class DayView:
+    """An analysis of single days, whose returns also look at the candle before the day.
 
     A changed candle reaches its own day and the symbol's next day that has
-    candles, whose first return uses the changed close.
+    candles.  Only these are computed again.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = T.StructType(
-            [
-                T.StructField("symbol", T.StringType()),
-                T.StructField("trading_day", T.TimestampType()),
-                T.StructField("candles", T.LongType()),
-                T.StructField("daily_low", T.DoubleType()),
-                T.StructField("daily_high", T.DoubleType()),
-                T.StructField("daily_open", T.DoubleType()),
-                T.StructField("daily_close", T.DoubleType()),
-                T.StructField("base_volume", T.DoubleType()),
-                T.StructField("quote_volume", T.DoubleType()),
-                T.StructField("trades", T.LongType()),
-                T.StructField("taker_buy_ratio", T.DoubleType()),
-                T.StructField("realized_volatility", T.DoubleType()),
-            ]
-        )
-        self.table = DayTable(spark, path, schema)
-
-    def refresh(self, store: CandleStore, changed: DataFrame) -> None:
-        days = changed.select("symbol", DAY).distinct().checkpoint(eager=True)
-        first = days.agg(F.min(DAY)).collect()[0][0]
-        if first is None:
-            return
-        later = store.counts.read(from_day=first).select("symbol", F.col(DAY).alias("_next"))
-        nxt = (
-            days.join(later, "symbol")
-            .where(F.col("_next") > F.col(DAY))
-            .groupBy("symbol", DAY)
-            .agg(F.min("_next").alias("_next"))
-            .select("symbol", F.col("_next").alias(DAY))
+    def __init__(self, name: str, schema: str, compute, time: str):
+        self.name, self.schema, self.compute, self.time = name, schema_of(schema), compute, time
+
+    def refresh(self, update: Update) -> None:
+        touched = update.changes.select("symbol", DAY, F.lit(True).alias("_touched")).distinct()
+        order = Window.partitionBy("symbol").orderBy(DAY)
+        days = (
+            update.tables.read("days", _DAYS)
+            .join(touched.select("symbol").distinct(), "symbol")
+            .join(touched, ["symbol", DAY], "left")
+            .withColumn("reached", F.coalesce(F.col("_touched"), F.lag("_touched").over(order), F.lit(False)))
+            .withColumn("read", F.col("reached") | F.lead("reached", 1, False).over(order))
+            .where("read")
+            .select("symbol", DAY, "reached")
+            .checkpoint()
         )
-        touched = days.unionByName(nxt).distinct().checkpoint(eager=True)
-        touched_days = [r[0] for r in touched.select(DAY).distinct().collect()]
-        if not touched_days:
-            return
-        anchors = touched.groupBy("symbol").agg(
-            F.to_timestamp(F.min(DAY)).alias("anchor")
+        candles = hours_of(update.tables.read("candles", KLINES_SCHEMA, days=_days(days)))
+        candles = candles.join(days, ["symbol", DAY], "left_semi").select(*CANDLE_COLUMNS)
+        reached = days.where("reached").select("symbol", DAY)
+        fresh = with_day(self.compute(candles), self.time).join(reached, ["symbol", DAY], "left_semi")
+        changed = _days(reached)
+        kept = update.tables.read(self.name, self.schema, days=changed).join(reached, ["symbol", DAY], "left_anti")
+        update.tables.replace(self.name, kept.unionByName(fresh.select(*kept.columns)), changed)
+
+    def read(self, tables: TableSet) -> DataFrame:
+        return tables.read(self.name, self.schema).drop(DAY)
+
+
+class SeriesView:
+    """An analysis with a row for every candle, which looks back on ``rows`` candles.
+
+    Rows further than that behind the last changed candle stay as they are.
+    """
+
+    def __init__(self, name: str, schema: str, compute, rows: int):
+        self.name, self.schema, self.compute, self.rows = name, schema_of(schema), compute, rows
+
+    def refresh(self, update: Update) -> None:
+        spans = update.spans().checkpoint()
+        near = around(update.tables, spans, self.rows).select(*CANDLE_COLUMNS)
+        fresh = with_day(self.compute(near), "open_time").join(spans, "symbol").where("open_time >= first")
+        fresh = fresh.select(*self.schema.names, DAY).checkpoint()
+        days = _days(fresh)
+        kept = update.tables.read(self.name, self.schema, days=days).join(
+            fresh.select("symbol", "open_time"), ["symbol", "open_time"], "left_anti"
         )
-        fresh = with_day(kpis.daily_kpis(store.rows_from(anchors, 1)), "trading_day")
-        fresh = fresh.join(touched, ["symbol", DAY], "left_semi")
-        old = self.table.read(days=touched_days).join(touched, ["symbol", DAY], "left_anti")
-        self.table.replace_days(old.unionByName(fresh.select(*old.columns)))
+        update.tables.replace(self.name, kept.select(*fresh.columns).unionByName(fresh), days)
+
+    def read(self, tables: TableSet) -> DataFrame:
+        return tables.read(self.name, self.schema).drop(DAY)
+
+
+class AlertView:
+    """The volume alerts, and for each load those it added, withdrew or changed."""
+
+    ALERTS = schema_of(
+        "symbol string, open_time timestamp, quote_volume double, avg_volume_7d double, volume_z_score double, "
+        "abs_return double, number_of_trades long"
+    )
+    CHANGES = T.StructType([*schema_of("ingested_at timestamp, change string").fields, *ALERTS.fields])
+
+    def refresh(self, update: Update, rows: int = 168) -> None:
+        stored = around(update.before, update.spans(), rows)
+        changes = with_day(replay.alert_changes(stored, update.changes, rows), "ingested_at").checkpoint()
+        update.tables.add("alert_changes", changes.select(*self.CHANGES.names, DAY))
+        last = with_day(latest_versions(changes.drop(DAY), ["symbol", "open_time"]), "open_time")
+        days = _days(last)
+        kept = update.tables.read("alerts", self.ALERTS, days=days).join(last, ["symbol", "open_time"], "left_anti")
+        present = last.where("change <> 'withdrawn'").select(*kept.columns)
+        update.tables.replace("alerts", kept.unionByName(present), days)
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop(DAY)
+    def read(self, tables: TableSet) -> DataFrame:
+        return tables.read("alerts", self.ALERTS).drop(DAY)
 
+    def read_changes(self, tables: TableSet) -> DataFrame:
+        """One row per load and alert that it changed; applied in order, they give the alerts."""
+        names = ["ingested_at", "symbol", "open_time", "change", *self.ALERTS.names[2:]]
+        return tables.read("alert_changes", self.CHANGES).select(*names)
 
-class HealthRefresher:
-    """Keep per-symbol 24-hour metrics and republish every score after each batch."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.metrics = VersionedTable(spark, f"{root}/metrics")
-        self.scores = VersionedTable(spark, f"{root}/scores")
+class HealthView:
+    """The health scores after every load: those of the last one, and a log with all of them.
 
-    def refresh(self, store: CandleStore, changed: DataFrame) -> None:
-        symbols = changed.select("symbol").distinct()
-        last_day = store.counts.read().join(symbols, "symbol").groupBy("symbol").agg(
-            F.max(DAY).alias("_last")
+    The log has a row per load and symbol present by then, as every load can
+    move the range that all scores are scaled to.
+    """
+
+    METRICS = schema_of("symbol string, volatility double, avg_quote_volume double, avg_trades double")
+    SCORES = schema_of("symbol string, volatility double, avg_quote_volume double, market_health_score double")
+    LOG = T.StructType([*schema_of("ingested_at timestamp").fields, *SCORES.fields])
+
+    def refresh(self, update: Update, hours: int = 24) -> None:
+        symbols = update.changes.select("symbol").distinct()
+        ends = update.before.read("days", _DAYS).join(symbols, "symbol").groupBy("symbol").agg(F.max(DAY).alias("last"))
+        stored = around(update.before, ends.select("symbol", F.col("last").alias("first"), "last"), hours + 1)
+        found = replay.latest_metrics(stored, update.changes, hours)
+        known = update.tables.read("metrics", self.METRICS).drop(DAY)
+        found = found.unionByName(known, allowMissingColumns=True).checkpoint()
+        # Numbered loads; figures hold from their load (0: stored before) up to the symbol's next one.
+        loads = found.where("ingested_at is not null").select("ingested_at").distinct()
+        loads = loads.withColumn("load", F.row_number().over(Window.orderBy("ingested_at"))).checkpoint()
+        count = loads.count()
+        following = F.lead("load").over(Window.partitionBy("symbol").orderBy("load"))
+        held = (
+            found.join(loads, "ingested_at", "left").drop("ingested_at")
+            .withColumn("load", F.coalesce("load", F.lit(0)))
+            .withColumn("_next", F.coalesce(following, F.lit(count + 1)))
         )
-        anchors = last_day.select(
-            "symbol", F.to_timestamp(F.date_sub("_last", 1)).alias("anchor")
-        ).checkpoint(eager=True)
-        fresh = health.recent_window_metrics(store.rows_from(anchors, 1))
-        if self.metrics.exists():
-            old = self.metrics.read().join(symbols, "symbol", "left_anti")
-            fresh = old.unionByName(fresh)
-        self.metrics.commit(fresh)
-        self.scores.commit(health.market_health_score_from_metrics(self.metrics.read()))
+        latest = held.where(F.col("_next") > count)
+        reach = F.sequence(F.greatest("load", F.lit(1)), F.col("_next") - 1)
+        log = health.scores_by(held.where("_next > 1").withColumn("load", F.explode(reach)), "load").join(loads, "load")
+        whole = F.lit(WHOLE).alias(DAY)
+        update.tables.add("score_log", with_day(log.select(*self.LOG.names), "ingested_at"))
+        update.tables.replace("metrics", latest.select(*self.METRICS.names, whole), [WHOLE])
+        scores = health.market_health_score_from_metrics(latest)
+        update.tables.replace("scores", scores.select(*self.SCORES.names, whole), [WHOLE])
+
+    def read(self, tables: TableSet) -> DataFrame:
+        return tables.read("scores", self.SCORES).drop(DAY)
+
+    def read_log(self, tables: TableSet) -> DataFrame:
+        return tables.read("score_log", self.LOG).drop(DAY)
+
+
+def kpi_view() -> DayView:
+    """Daily KPIs per symbol and UTC day."""
+    schema = (
+        "symbol string, trading_day timestamp, candles long, daily_low double, daily_high double, daily_open double, "
+        "daily_close double, base_volume double, quote_volume double, trades long, taker_buy_ratio double, "
+        "realized_volatility double"
+    )
+    return DayView("daily_kpis", schema, kpis.daily_kpis, "trading_day")
+
+
+def activity_view() -> DayView:
+    """Sums of activity per symbol, day and session, from which all totals follow."""
+    return DayView("activity", activity.CELL_SCHEMA, activity.activity_cells, "day")
+
+
+class RegimeView(SeriesView):
+    """The rolling volatility of every candle; regimes are labelled on reading.
+
+    720 medians of 24-candle volatilities of returns look back on 744 candles.
+    """
+
+    def __init__(self) -> None:
+        schema = "symbol string, open_time timestamp, vol_24h double, vol_median_30d double"
+        super().__init__("volatility", schema, regimes.rolling_volatility_series, 744)
+
+    def read(self, tables: TableSet) -> DataFrame:
+        return regimes.label_regimes(super().read(tables))
 
-    def read(self) -> DataFrame:
-        return self.scores.read()
 
+class CandleLoads:
+    """The candle table, its ledger and its views, kept in one folder."""
 
-class LoadStreamProcessor:
-    """``foreachBatch`` handler applying candle loads to the store and the refreshers."""
+    def __init__(self, spark: SparkSession, folder: str, views: tuple = ()):
+        ensure_utc(spark)
+        shared_dir(spark)
+        self.tables, self.views = TableSet(spark, folder), views
 
-    def __init__(self, spark: SparkSession, root: str, refreshers: list):
-        self.spark = spark
-        self.store = CandleStore(spark, f"{root}/store")
-        self.refreshers = refreshers
-        self.progress = VersionedTable(spark, f"{root}/progress")
+    def ledger(self) -> DataFrame:
+        """One row per applied load."""
+        return self.tables.read("ledger", LEDGER).drop(DAY)
 
-    def done(self, batch_id: int) -> bool:
-        last = self.progress.marker()
-        return last is not None and int(last) >= batch_id
+    def candles(self) -> DataFrame:
+        """The latest version of every candle, all intervals."""
+        return self.tables.read("candles", KLINES_SCHEMA).drop(DAY)
+
+    def apply(self, klines: DataFrame, until: datetime | None = None) -> int:
+        """Apply the loads that the ledger lacks, at most those up to ``until``; returns their number."""
+        tables = self.tables
+        tables.reload()
+        loads = klines.select(*KLINES_SCHEMA.names)
+        if until is not None:
+            loads = loads.where(F.col("ingested_at") <= F.lit(until))
+        ledger = self.ledger()
+        new = with_day(loads.join(ledger.select("ingested_at"), "ingested_at", "left_anti"), "open_time").checkpoint()
+        days = _days(new)
+        if not days:
+            return 0
+        before = tables.as_is()
+        stored = tables.read("candles", KLINES_SCHEMA, days=days)
+        candles = classified(stored, new).checkpoint()
+        newer = candles.where("newer").drop("newer", "outcome")
+        if newer_days := _days(newer):
+            held = stored.where(F.col(DAY).isin(newer_days)).unionByName(newer)
+            tables.replace("candles", latest_versions(held, [*KLINES_KEY, DAY]), newer_days)
+        hourly = hours_of(candles.where("outcome <> 'unchanged'"))
+        if hourly_days := _days(hourly):
+            counts = hours_of(tables.read("candles", KLINES_SCHEMA, days=hourly_days)).groupBy("symbol", DAY)
+            tables.replace("days", counts.agg(F.count(F.lit(1)).alias("candles")), hourly_days)
+            for view in self.views:
+                view.refresh(Update(tables, before, hourly))
+        rows_before = ledger.agg(F.sum("added")).first()[0] or 0
+        entries = ledger_rows(new, candles, rows_before).checkpoint()
+        tables.add("ledger", entries)
+        tables.commit()
+        tables.remove_own_unused()
+        return entries.count()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        ensure_utc(self.spark)
-        if self.done(batch_id):
-            return
-        changed = self.store.merge(batch)
-        if changed is not None:
-            for refresher in self.refreshers:
-                refresher.refresh(self.store, changed)
-        self.progress.commit(
-            self.spark.createDataFrame([(batch_id,)], "batch_id long"), marker=str(batch_id)
-        )
+        """Apply a micro-batch of loads; the ledger, not the batch number, tells which are new."""
+        self.apply(batch)
 
 
-def run_load_stream(
-    loads: DataFrame, processor: LoadStreamProcessor, checkpoint: str, once: bool = True
-):
-    """Apply the loads micro-batch by micro-batch.
+def run_load_stream(klines: DataFrame, loads: CandleLoads, checkpoint: str, once: bool = True):
+    """Apply the loads of a stream as they arrive.
 
     With ``once`` the available loads are processed and the call returns;
     otherwise the running query is returned and keeps applying new loads.
     """
-    writer = loads.writeStream.foreachBatch(processor).option("checkpointLocation", checkpoint)
+    writer = klines.writeStream.foreachBatch(loads).option("checkpointLocation", checkpoint)
     if once:
         writer.trigger(availableNow=True).start().awaitTermination()
         return None
     return writer.start()
 
 
-def anomaly_refresher(spark: SparkSession, path: str) -> SparseTailRefresher:
-    schema = T.StructType(
-        [
-            T.StructField("symbol", T.StringType()),
-            T.StructField("open_time", T.TimestampType()),
-            T.StructField("quote_volume", T.DoubleType()),
-            T.StructField("avg_volume_7d", T.DoubleType()),
-            T.StructField("volume_z_score", T.DoubleType()),
-            T.StructField("abs_return", T.DoubleType()),
-            T.StructField("number_of_trades", T.LongType()),
-        ]
-    )
-    return SparseTailRefresher(spark, path, schema, anomalies.volume_anomalies, context=168)
-
 
-class RegimeRefresher(TailRefresher):
-    """Keep the rolling volatility of every candle; regimes are labelled on reading.
-
-    Every candle has a row in the stored series, also one whose correction
-    takes its median away, so no outdated label can stay behind.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        names = {"symbol": T.StringType(), "open_time": T.TimestampType()}
-        names |= dict.fromkeys(("vol_24h", "vol_median_30d"), T.DoubleType())
-        schema = T.StructType([T.StructField(name, kind) for name, kind in names.items()])
-        # 720 medians of 24-candle volatilities of returns: 720 + 23 + 1 earlier candles.
-        super().__init__(spark, path, schema, regimes.rolling_volatility_series, context=744)
-
-    def read(self) -> DataFrame:
-        return regimes.label_regimes(super().read())
+# What each load brings to the candle table (DuckDB).
+CANDLE_LOAD_LEDGER_SQL = f"""
+WITH versions AS (SELECT DISTINCT * FROM klines),
+compared AS (
+    SELECT ingested_at,
+           lag(ingested_at) OVER key AS seen,
+           lag(ROW({", ".join(_VALUES)})) OVER key IS DISTINCT FROM ROW({", ".join(_VALUES)}) AS differs
+    FROM versions
+    WINDOW key AS (PARTITION BY {", ".join(KLINES_KEY)} ORDER BY ingested_at)
+),
+outcomes AS (
+    SELECT ingested_at, count(*) FILTER (seen IS NULL) AS added,
+           count(*) FILTER (seen IS NOT NULL AND differs) AS corrected,
+           count(*) FILTER (seen IS NOT NULL AND NOT differs) AS unchanged
+    FROM compared GROUP BY ingested_at
+),
+loads AS (SELECT ingested_at, count(*) AS rows, count(DISTINCT symbol) AS symbols FROM klines GROUP BY ingested_at)
+SELECT loads.*, added, corrected, unchanged,
+       CAST(sum(added) OVER (ORDER BY ingested_at) AS BIGINT) AS table_rows
+FROM loads JOIN outcomes USING (ingested_at)
+"""
