@@ -62,6 +62,12 @@ def _start(spark: SparkSession) -> None:
     shared_dir(spark)
 
 
+def _state_dir(spark: SparkSession, job: str, state_dir: str | None) -> str:
+    """The folder where a job keeps what it has done; without one, this call starts from nothing."""
+    _start(spark)
+    return state_dir or run_dir(spark, job)
+
+
 def hourly_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current hourly candles of the loaded candle table."""
     _start(spark)
@@ -477,50 +483,32 @@ def export_csv_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Streams over the trade feed ---------------------------------------------
 
 
-def stream_trade_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the trade feed as a stream and append each trade once to an output table."""
-    _start(spark)
-    root = run_dir(spark, "stream_trade_dedup")
+def stream_trade_dedup(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Read the trade feed as a stream and store each trade once."""
+    folder = _state_dir(spark, "stream_trade_dedup", state_dir)
+    feed = trade_streams.TradeFeed(spark, f"{folder}/tables")
     stream = read_table_stream(spark, tables_dir, "trades", TRADES_SCHEMA)
-    run = trade_streams.run_to_files(
-        trade_streams.dedup_trade_stream(stream), f"{root}/trades", f"{root}/checkpoint"
-    )
-    return spark.read.parquet(run.output)
+    trade_streams.run_trade_stream(stream, feed, f"{folder}/checkpoint")
+    return feed.trades()
 
 
-def stream_candles_from_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the trade feed as a stream into final hourly candles.
+def stream_candles_from_trades(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Read the trade feed as a stream and build the candle of each hour when it is over.
 
-    Hours are appended as the watermark closes them; when the replay has
-    no input left, the hours still open are final too and are appended by
-    one batch step.  The number of trades left out as too late is written
-    beside the candles.
+    Hours still open when the input ends are closed then.  The state folder
+    also holds the number of trades that came too late to count.
     """
-    _start(spark)
-    root = run_dir(spark, "stream_candles_from_trades")
+    folder = _state_dir(spark, "stream_candles_from_trades", state_dir)
+    feed = trade_streams.TradeCandles(spark, f"{folder}/tables")
     stream = read_table_stream(spark, tables_dir, "trades", TRADES_SCHEMA)
-    run = trade_streams.run_to_files(
-        trade_streams.candle_stream(stream), f"{root}/candles", f"{root}/checkpoint"
-    )
-    trades_table = dedup_trades(read_table(spark, tables_dir, "trades"))
-    tail = trade_streams.drain_open_hours(trades_table, run.watermark_micros)
-    tail.write.mode("overwrite").parquet(f"{root}/drained")
-    spark.createDataFrame([(run.late_trades,)], "late_trades long").write.parquet(
-        f"{root}/late_trades"
-    )
-    emitted = spark.read.parquet(run.output)
-    return emitted.unionByName(spark.read.parquet(f"{root}/drained"))
+    trade_streams.run_trade_stream(stream, feed, f"{folder}/checkpoint")
+    feed.finish()
+    return feed.candles()
 
 
 # Streams over candle loads -----------------------------------------------
 
 
-def _state_dir(spark: SparkSession, job: str, state_dir: str | None) -> str:
-    """The folder where a job keeps what it has done; without one, this call starts from nothing."""
-    _start(spark)
-    return state_dir or run_dir(spark, job)
-
-
 def _apply_loads(spark: SparkSession, tables_dir: str, folder: str, *views) -> load_streams.CandleLoads:
     """Apply the candle loads that the tables in ``folder`` do not have yet."""
     loads = load_streams.CandleLoads(spark, f"{folder}/tables", views)
@@ -590,14 +578,13 @@ def weekly_refresh(spark: SparkSession, tables_dir: str, state_dir: str | None =
     return charts.weekly_refreshes(load_streams.CandleLoads(spark, f"{folder}/tables"), read_table(spark, tables_dir, "klines"))
 
 
-def stream_kline_pages_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the download pages as a stream, merging each finished run into the candle table."""
-    _start(spark)
-    root = run_dir(spark, "stream_kline_pages_ingest")
-    processor = page_streams.PageIngestProcessor(spark, f"{root}/state")
+def stream_kline_pages_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Read the download pages as a stream and merge each finished run into the candle table."""
+    folder = _state_dir(spark, "stream_kline_pages_ingest", state_dir)
+    ingested = page_streams.PageIngest(spark, f"{folder}/tables")
     pages = read_table_stream(spark, tables_dir, "kline_pages", KLINE_PAGES_SCHEMA)
-    page_streams.run_page_stream(pages, processor, f"{root}/checkpoint")
-    return processor.read()
+    page_streams.run_page_stream(pages, ingested, f"{folder}/checkpoint")
+    return ingested.candles()
 
 
 # Report extras, long histories and free SQL ---------------------------------

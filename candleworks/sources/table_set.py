@@ -31,6 +31,11 @@ def with_day(df: DataFrame, ts_col: str) -> DataFrame:
     return df.withColumn(DAY, F.to_date(utc_day(ts_col)))
 
 
+def days_of(rows: DataFrame) -> list[dt.date]:
+    """The distinct days of some rows: at most one for each day of the calendar."""
+    return [r[0] for r in rows.select(DAY).distinct().collect()]
+
+
 class TableSet:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -52,11 +57,13 @@ class TableSet:
         versions = [int(n.removesuffix(".json")) for n in self._names("manifests") if n.endswith(".json")]
         self.version = max(versions, default=0)
         self.days: dict[str, dict[str, list[str]]] = {}
+        #: What the last commit noted, for example the number of the batch it holds.
+        self.note: int | None = None
         if self.version:
             stream = self._files.open(self._path("manifests", f"{self.version}.json"))
             try:
                 reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                self.days = json.loads(reader.readLine())
+                self.days, self.note = json.loads(reader.readLine())
             finally:
                 stream.close()
 
@@ -114,18 +121,18 @@ class TableSet:
         for day in written:
             table[day] = [*table.get(day, []), commit]
 
-    def commit(self) -> None:
-        """Make all changes since the last commit visible at once."""
+    def commit(self, note: int | None = None) -> None:
+        """Make all changes since the last commit visible at once, with a ``note`` for the next run."""
         draft = self._path("manifests", f"draft-{uuid.uuid4().hex}")
         out = self._files.create(draft, False)
         try:
-            out.write(bytearray(json.dumps(self.days).encode()))
+            out.write(bytearray(json.dumps([self.days, note]).encode()))
         finally:
             out.close()
         target = self._path("manifests", f"{self.version + 1}.json")
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise RuntimeError(f"another job has changed the tables in {self.root}")
-        self.version += 1
+        self.version, self.note = self.version + 1, note
 
     def _in_use(self) -> set[tuple[str, str]]:
         return {(name, c) for name, days in self.days.items() for commits in days.values() for c in commits}

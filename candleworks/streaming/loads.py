@@ -24,15 +24,13 @@ from candleworks.config import ensure_utc, shared_dir
 from candleworks.operators.candles import latest_versions
 from candleworks.plans import activity, health, kpis, regimes, replay
 from candleworks.schema import CANDLE_COLUMNS, KLINES_KEY
-from candleworks.sources.table_set import DAY, WHOLE, TableSet, with_day
+from candleworks.sources.table_set import DAY, WHOLE, TableSet, days_of, with_day
 from candleworks.sources.tables import KLINES_SCHEMA, schema_of
 
 _VALUES = [c for c in KLINES_SCHEMA.names if c not in (*KLINES_KEY, "ingested_at")]
 
 
-LEDGER = schema_of(
-    "ingested_at timestamp, rows long, symbols long, added long, corrected long, unchanged long, table_rows long"
-)
+_LEDGER = schema_of("ingested_at timestamp, symbol string, rows long, added long, corrected long, unchanged long")
 _DAYS = schema_of("symbol string, candles long")
 
 
@@ -63,23 +61,27 @@ def classified(stored: DataFrame, loads: DataFrame) -> DataFrame:
     )
 
 
-def ledger_rows(loads: DataFrame, candles: DataFrame, rows_before: int) -> DataFrame:
-    """What each load brought, and the size of the table after it."""
-    brought = loads.groupBy("ingested_at").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("symbol").alias("symbols")
-    )
-    outcomes = candles.groupBy("ingested_at").agg(
-        *[F.count_if(F.col("outcome") == name).alias(name) for name in ("added", "corrected", "unchanged")]
+def ledger_rows(loads: DataFrame, candles: DataFrame) -> DataFrame:
+    """What each load brought for each symbol."""
+    key = ["ingested_at", "symbol"]
+    outcomes = [F.count_if(F.col("outcome") == name).alias(name) for name in ("added", "corrected", "unchanged")]
+    brought = loads.groupBy(*key).agg(F.count(F.lit(1)).alias("rows")).join(candles.groupBy(*key).agg(*outcomes), key)
+    return with_day(brought, "ingested_at")
+
+
+def load_totals(ledger: DataFrame) -> DataFrame:
+    """One row per load: what it brought, and the size of the candle table after it."""
+    counts = ["rows", "added", "corrected", "unchanged"]
+    loads = ledger.groupBy(DAY, "ingested_at").agg(
+        F.count_distinct("symbol").alias("symbols"), *[F.sum(c).alias(c) for c in counts]
     )
     # Running sums within each day, on top of the days before: no task holds all loads.
-    day = Window.partitionBy(DAY).orderBy("ingested_at")
-    outcomes = with_day(outcomes, "ingested_at").withColumn("_here", F.sum("added").over(day))
-    days = outcomes.groupBy(DAY).agg(F.sum("added").alias("_day"))
+    here = F.sum("added").over(Window.partitionBy(DAY).orderBy("ingested_at"))
     earlier = Window.orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)  # one row a day
+    days = ledger.groupBy(DAY).agg(F.sum("added").alias("_day"))
     days = days.select(DAY, F.coalesce(F.sum("_day").over(earlier), F.lit(0)).alias("_before"))
-    total = F.lit(rows_before) + F.col("_before") + F.col("_here")
-    return brought.join(outcomes, "ingested_at").join(days, DAY).select(
-        "ingested_at", "rows", "symbols", "added", "corrected", "unchanged", total.alias("table_rows"), DAY
+    return loads.withColumn("_here", here).join(days, DAY).select(
+        "ingested_at", "rows", "symbols", "added", "corrected", "unchanged", (F.col("_before") + F.col("_here")).alias("table_rows")
     )
 
 
@@ -126,11 +128,6 @@ def around(tables: TableSet, spans: DataFrame, rows: int) -> DataFrame:
     return stored.join(ranges, "symbol").where(F.col(DAY).between(F.col("_from"), F.col("_to"))).drop("_from", "_to")
 
 
-def _days(rows: DataFrame) -> list:
-    """The distinct days of some rows: at most one for each day of the calendar."""
-    return [r[0] for r in rows.select(DAY).distinct().collect()]
-
-
 class DayView:
     """An analysis of single days, whose returns also look at the candle before the day.
 
@@ -154,11 +151,11 @@ class DayView:
             .select("symbol", DAY, "reached")
             .checkpoint()
         )
-        candles = hours_of(update.tables.read("candles", KLINES_SCHEMA, days=_days(days)))
+        candles = hours_of(update.tables.read("candles", KLINES_SCHEMA, days=days_of(days)))
         candles = candles.join(days, ["symbol", DAY], "left_semi").select(*CANDLE_COLUMNS)
         reached = days.where("reached").select("symbol", DAY)
         fresh = with_day(self.compute(candles), self.time).join(reached, ["symbol", DAY], "left_semi")
-        changed = _days(reached)
+        changed = days_of(reached)
         kept = update.tables.read(self.name, self.schema, days=changed).join(reached, ["symbol", DAY], "left_anti")
         update.tables.replace(self.name, kept.unionByName(fresh.select(*kept.columns)), changed)
 
@@ -180,7 +177,7 @@ class SeriesView:
         near = around(update.tables, spans, self.rows).select(*CANDLE_COLUMNS)
         fresh = with_day(self.compute(near), "open_time").join(spans, "symbol").where("open_time >= first")
         fresh = fresh.select(*self.schema.names, DAY).checkpoint()
-        days = _days(fresh)
+        days = days_of(fresh)
         kept = update.tables.read(self.name, self.schema, days=days).join(
             fresh.select("symbol", "open_time"), ["symbol", "open_time"], "left_anti"
         )
@@ -204,7 +201,7 @@ class AlertView:
         changes = with_day(replay.alert_changes(stored, update.changes, rows), "ingested_at").checkpoint()
         update.tables.add("alert_changes", changes.select(*self.CHANGES.names, DAY))
         last = with_day(latest_versions(changes.drop(DAY), ["symbol", "open_time"]), "open_time")
-        days = _days(last)
+        days = days_of(last)
         kept = update.tables.read("alerts", self.ALERTS, days=days).join(last, ["symbol", "open_time"], "left_anti")
         present = last.where("change <> 'withdrawn'").select(*kept.columns)
         update.tables.replace("alerts", kept.unionByName(present), days)
@@ -301,47 +298,62 @@ class CandleLoads:
 
     def ledger(self) -> DataFrame:
         """One row per applied load."""
-        return self.tables.read("ledger", LEDGER).drop(DAY)
+        return load_totals(self.tables.read("ledger", _LEDGER))
 
     def candles(self) -> DataFrame:
         """The latest version of every candle, all intervals."""
         return self.tables.read("candles", KLINES_SCHEMA).drop(DAY)
 
-    def apply(self, klines: DataFrame, until: datetime | None = None) -> int:
-        """Apply the loads that the ledger lacks, at most those up to ``until``; returns their number."""
+    def _unseen(self, loads: DataFrame, whole_loads: bool) -> DataFrame:
+        """The rows that were not applied before."""
+        known = self.tables.read("ledger", _LEDGER).select("ingested_at").distinct()
+        if whole_loads:
+            return loads.join(known, "ingested_at", "left_anti")
+        held = self.tables.read("candles", KLINES_SCHEMA, days=days_of(loads))
+        held = held.select(*KLINES_KEY, F.col("ingested_at").alias("_held"))
+        seen = F.coalesce(F.col("_known") & (F.col("_held") >= F.col("ingested_at")), F.lit(False))
+        return (
+            loads.join(known.withColumn("_known", F.lit(True)), "ingested_at", "left").join(held, KLINES_KEY, "left")
+            .where(~seen).drop("_known", "_held")
+        )
+
+    def apply(self, klines: DataFrame, until: datetime | None = None, whole_loads: bool = True) -> int:
+        """Apply the loads that the ledger lacks, at most those up to ``until``; returns their number.
+
+        With ``whole_loads`` false, ``klines`` may hold a part of a load whose
+        other parts come in other calls.  Then every candle is looked up in
+        the stored table, not only its load in the ledger.
+        """
         tables = self.tables
         tables.reload()
         loads = klines.select(*KLINES_SCHEMA.names)
         if until is not None:
             loads = loads.where(F.col("ingested_at") <= F.lit(until))
-        ledger = self.ledger()
-        new = with_day(loads.join(ledger.select("ingested_at"), "ingested_at", "left_anti"), "open_time").checkpoint()
-        days = _days(new)
+        new = self._unseen(with_day(loads, "open_time"), whole_loads).checkpoint()
+        days = days_of(new)
         if not days:
             return 0
         before = tables.as_is()
         stored = tables.read("candles", KLINES_SCHEMA, days=days)
         candles = classified(stored, new).checkpoint()
         newer = candles.where("newer").drop("newer", "outcome")
-        if newer_days := _days(newer):
+        if newer_days := days_of(newer):
             held = stored.where(F.col(DAY).isin(newer_days)).unionByName(newer)
             tables.replace("candles", latest_versions(held, [*KLINES_KEY, DAY]), newer_days)
         hourly = hours_of(candles.where("outcome <> 'unchanged'"))
-        if hourly_days := _days(hourly):
+        if hourly_days := days_of(hourly):
             counts = hours_of(tables.read("candles", KLINES_SCHEMA, days=hourly_days)).groupBy("symbol", DAY)
             tables.replace("days", counts.agg(F.count(F.lit(1)).alias("candles")), hourly_days)
             for view in self.views:
                 view.refresh(Update(tables, before, hourly))
-        rows_before = ledger.agg(F.sum("added")).first()[0] or 0
-        entries = ledger_rows(new, candles, rows_before).checkpoint()
-        tables.add("ledger", entries)
+        tables.add("ledger", ledger_rows(new, candles))
         tables.commit()
         tables.remove_own_unused()
-        return entries.count()
+        return new.select("ingested_at").distinct().count()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply a micro-batch of loads; the ledger, not the batch number, tells which are new."""
-        self.apply(batch)
+        """Apply a micro-batch; what it holds, not its number, tells what is new."""
+        self.apply(batch, whole_loads=False)
 
 
 def run_load_stream(klines: DataFrame, loads: CandleLoads, checkpoint: str, once: bool = True):

@@ -1,11 +1,8 @@
 """Download pages as a stream: merge every finished run into the candle table.
 
-Pages of a run arrive over several micro-batches.  Each batch lands its
-pages (partitioned by run and batch, rewritten whole on a replay), and a
-run is taken up once its terminal page -- an empty page or an error
-response -- has arrived.  Its pages are then read back by run id
-(partition pruning), parsed, and merged into the candle table by the
-latest-run rule; failed runs are reported and never merged.
+Pages of a run arrive over several batches.  They wait until the run's last page
+has arrived, an empty page or an error response.  Then the run's candles are
+merged by the latest-run rule; failed runs are reported and never merged.
 """
 
 from __future__ import annotations
@@ -14,17 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candleworks.config import ensure_utc
+from candleworks.config import ensure_utc, shared_dir
 from candleworks.plans.ingest import check_load, latest_run_wins, run_candles
 from candleworks.schema import CANDLE_COLUMNS, CANDLE_SCHEMA
-from candleworks.sources.day_table import DayTable, with_day
 from candleworks.sources.pages import PAGE_ROWS_TYPE, page_errors
-from candleworks.sources.store import VersionedTable
-from candleworks.sources.tables import KLINE_PAGES_SCHEMA
-
-_STORED = T.StructType(
-    list(CANDLE_SCHEMA.fields)
-    + [T.StructField("run_id", T.LongType()), T.StructField("run_started", T.TimestampType())]
+from candleworks.sources.table_set import DAY, WHOLE, TableSet, days_of, with_day
+from candleworks.sources.tables import KLINE_PAGES_SCHEMA, schema_of
+
+_CANDLES = T.StructType([*CANDLE_SCHEMA.fields, *schema_of("run_id long, run_started timestamp").fields])
+_FAILED = T.StructType(
+    [
+        *schema_of("run_id long, symbol string, first_bad_page long").fields,
+        T.StructField("status_code", T.IntegerType()),
+        T.StructField("reason", T.StringType()),
+    ]
 )
 
 
@@ -34,82 +34,42 @@ def is_terminal_page() -> F.Column:
     return (F.col("status_code") != 200) | (F.coalesce(F.size(decoded), F.lit(-1)) == 0)
 
 
-class PageIngestProcessor:
+class PageIngest:
     """``foreachBatch`` handler for a stream of download pages."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.landing = f"{root}/landing"
-        self.failed = f"{root}/failed_runs"
-        self.candles = DayTable(spark, f"{root}/candles", _STORED)
-        self.progress = VersionedTable(spark, f"{root}/progress")
+    def __init__(self, spark: SparkSession, folder: str):
+        ensure_utc(spark)
+        shared_dir(spark)
+        self.tables = TableSet(spark, folder)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        ensure_utc(self.spark)
-        last = self.progress.marker()
-        if last is not None and int(last) >= batch_id:
-            return
-        pages = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (
-            pages.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id", "batch_id")
-            .parquet(self.landing)
-        )
-        finished = [
-            r[0] for r in batch.where(is_terminal_page()).select("run_id").distinct().collect()
-        ]
-        if finished:
-            self._merge_runs(finished, batch_id)
-        self.progress.commit(
-            self.spark.createDataFrame([(batch_id,)], "batch_id long"), marker=str(batch_id)
-        )
-
-    def _merge_runs(self, run_ids: list[int], batch_id: int) -> None:
-        landed = (
-            self.spark.read.schema(
-                T.StructType(
-                    [f for f in KLINE_PAGES_SCHEMA.fields if f.name != "run_id"]
-                    + [T.StructField("run_id", T.LongType()), T.StructField("batch_id", T.LongType())]
-                )
-            )
-            .parquet(self.landing)
-            .where(F.col("run_id").isin(run_ids))
-            .drop("batch_id")
-        )
-        (
-            page_errors(landed)
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.failed)
-        )
-        candidates = with_day(latest_run_wins(run_candles(landed)), "open_time").checkpoint(eager=True)
+        tables, whole = self.tables, F.lit(WHOLE).alias(DAY)
+        tables.reload()
+        if tables.note is not None and tables.note >= batch_id:
+            return  # this batch was committed before the stream noted so
+        waiting = tables.read("waiting", KLINE_PAGES_SCHEMA).drop(DAY)
+        pages = waiting.unionByName(batch.select(*waiting.columns)).dropDuplicates(["run_id", "page_no"]).checkpoint()
+        finished = pages.where(is_terminal_page()).select("run_id").distinct().checkpoint()
+        tables.replace("waiting", pages.join(finished, "run_id", "left_anti").select(*waiting.columns, whole), [WHOLE])
+        ready = pages.join(finished, "run_id", "left_semi")
+        tables.add("failed_runs", page_errors(ready).select(*_FAILED.names, whole))
+        candidates = with_day(latest_run_wins(run_candles(ready)), "open_time").checkpoint()
         check_load(candidates)
-        days = [r[0] for r in candidates.select("part_day").distinct().collect()]
-        if not days:
-            return
-        stored = self.candles.read(days=days)
-        merged = with_day(
-            latest_run_wins(stored.drop("part_day").unionByName(candidates.drop("part_day"))),
-            "open_time",
-        )
-        self.candles.replace_days(merged)
+        if days := days_of(candidates):
+            stored = tables.read("candles", _CANDLES, days=days)
+            merged = latest_run_wins(stored.drop(DAY).unionByName(candidates.drop(DAY)))
+            tables.replace("candles", with_day(merged, "open_time"), days)
+        tables.commit(note=batch_id)
+        tables.remove_own_unused()
 
-    def read(self) -> DataFrame:
-        return self.candles.read().select(*CANDLE_COLUMNS)
+    def candles(self) -> DataFrame:
+        return self.tables.read("candles", _CANDLES).select(*CANDLE_COLUMNS)
 
     def failed_runs(self) -> DataFrame:
-        return self.spark.read.parquet(self.failed)
+        return self.tables.read("failed_runs", _FAILED).drop(DAY)
 
 
-def run_page_stream(pages: DataFrame, processor: PageIngestProcessor, checkpoint: str) -> None:
-    """Process the available pages micro-batch by micro-batch and stop."""
-    query = (
-        pages.writeStream.foreachBatch(processor)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+def run_page_stream(pages: DataFrame, ingest: PageIngest, checkpoint: str) -> None:
+    """Process the available pages batch by batch and stop."""
+    writer = pages.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()

@@ -1,161 +1,134 @@
-"""Streaming trade feed: redelivery removal and hourly candles with a lateness cut-off.
+"""The trade feed as a stream: every trade kept once, and hourly candles as their hours end.
 
-Redelivered messages are identical rows, arrival time included, so
-de-duplicating on (symbol, trade_id, received_at) under a watermark on
-``received_at`` is exact and lets Spark expire the de-duplication state.
+Each batch adds to a stored table the trades that it lacks.  Copies of a message
+have the same trade time, so only the days that a batch brings are looked up.
+No trade is dropped, however late or out of order its file arrives, and a batch
+that is delivered again adds nothing.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candleworks.config import ensure_utc, shared_dir
 from candleworks.functions.columns import MICROS_PER_HOUR, floor_time
-from candleworks.operators.candles import trade_candle_aggregates
-from candleworks.schema import CANDLE_COLUMNS, TRADE_COLUMNS
-from candleworks.sources.tables import TRADES_SCHEMA
-from candleworks.streaming.files import read_stream
-
+from candleworks.operators.candles import candles_from_trades
+from candleworks.plans.trades import candles_from_trades_sql
+from candleworks.schema import CANDLE_SCHEMA
+from candleworks.sources.table_set import DAY, WHOLE, TableSet, days_of, with_day
+from candleworks.sources.tables import TRADES_SCHEMA, schema_of
 
-def read_trade_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Trade files in ``folder`` as a stream."""
-    return read_stream(spark, folder, TRADES_SCHEMA, file_glob, max_files_per_trigger)
+ARRIVED = schema_of("received_at timestamp")
+LATE = schema_of("late_trades long")
 
 
-def dedup_trade_stream(trades: DataFrame, arrival_delay: str = "1 hour") -> DataFrame:
-    """Drop redelivered copies from a trade stream; no trade is dropped for being late."""
-    return (
-        trades.withWatermark("received_at", arrival_delay)
-        .dropDuplicates(["symbol", "trade_id", "received_at"])
-        .select(*TRADE_COLUMNS)
-    )
+def deadline(grace_minutes: int = 10) -> F.Column:
+    """The time until which a trade may arrive to count for its UTC hour."""
+    hour = F.unix_micros(floor_time("trade_time", MICROS_PER_HOUR))
+    return F.timestamp_micros(hour + F.lit(MICROS_PER_HOUR + grace_minutes * 60_000_000))
 
 
 def is_too_late(grace_minutes: int = 10) -> F.Column:
     """A trade received more than ``grace_minutes`` after its UTC hour ended."""
-    hour_us = F.unix_micros(floor_time("trade_time", MICROS_PER_HOUR))
-    return F.unix_micros("received_at") > hour_us + F.lit(
-        MICROS_PER_HOUR + grace_minutes * 60_000_000
-    )
-
-
-def candle_stream(trades: DataFrame, grace_minutes: int = 10, count_late_within_hours: int = 6) -> DataFrame:
-    """Hourly candles from a trade stream, each emitted once when its hour is final.
-
-    A trade counts only if it arrives within ``grace_minutes`` of its hour's
-    end; this is a row-level rule, so the result does not depend on batch
-    boundaries.  Every trade is keyed by its hour's deadline (hour end +
-    grace), the single event-time column of the query: redelivered copies
-    share it, so de-duplicating on (symbol, trade_id, deadline) is exact.
-    The watermark trails the newest deadline by one hour plus the grace plus
-    ``count_late_within_hours``, so an hour is emitted only after every trade
-    that could count for it has arrived, and trades left out for lateness
-    are still de-duplicated and counted (observed metric ``late_trades``)
-    before Spark discards older rows.
-    """
-    grace_us = grace_minutes * 60_000_000
-    hour_start_us = F.unix_micros(floor_time("trade_time", MICROS_PER_HOUR))
-    deadline = F.timestamp_micros(hour_start_us + F.lit(MICROS_PER_HOUR + grace_us))
-    late = is_too_late(grace_minutes)
-    delay = 60 + grace_minutes + 60 * count_late_within_hours
-    deduped = (
-        trades.withColumn("deadline", deadline)
-        .withWatermark("deadline", f"{delay} minutes")
-        .dropDuplicates(["symbol", "trade_id", "deadline"])
-    )
-    observed = deduped.observe(
-        "lateness", F.count_if(late).alias("late_trades"), F.count(F.lit(1)).alias("trades")
-    )
-    kept = observed.where(~late)
-    candles = kept.groupBy("symbol", "deadline").agg(*trade_candle_aggregates())
-    open_us = F.unix_micros("deadline") - F.lit(MICROS_PER_HOUR + grace_us)
-    return (
-        candles.withColumn("open_time", F.timestamp_micros(open_us))
-        .withColumn("close_time", F.timestamp_micros(open_us + F.lit(MICROS_PER_HOUR - 1000)))
-        .select(*CANDLE_COLUMNS)
-    )
-
-
-@dataclass
-class StreamRun:
-    """Where a finished stream wrote its rows, and what it counted on the way."""
-
-    output: str
-    checkpoint: str
-    batches: int
-    late_trades: int = 0
-    watermark_micros: int | None = None
-
-
-def _watermark_micros(query) -> int | None:
-    progress = query.lastProgress
-    if progress is None:
-        return None
-    text = (progress.eventTime or {}).get("watermark")
-    if not text:
-        return None
-    from datetime import datetime
+    return F.col("received_at") > deadline(grace_minutes)
 
-    ts = datetime.fromisoformat(text.replace("Z", "+00:00"))
-    return int(ts.timestamp()) * 1_000_000 + ts.microsecond
 
+class TradeFeed:
+    """``foreachBatch`` handler that stores each trade once."""
 
-def drain_open_hours(
-    trades: DataFrame, watermark_micros: int | None, grace_minutes: int = 10
-) -> DataFrame:
-    """Candles of the hours a finished replay left open (deadline after the final watermark).
+    def __init__(self, spark: SparkSession, folder: str):
+        ensure_utc(spark)
+        shared_dir(spark)
+        self.tables = TableSet(spark, folder)
 
-    A bounded replay ends before the watermark passes its last hours; with
-    no input left they are final, and this batch step computes exactly
-    those hours, which the stream has not emitted.
-    """
-    from candleworks.operators.candles import candles_from_trades
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.tables.reload()
+        rows = with_day(batch.select(*TRADES_SCHEMA.names), "trade_time").dropDuplicates(["symbol", "trade_id"])
+        rows = rows.checkpoint()
+        held = self.tables.read("trades", TRADES_SCHEMA, days=days_of(rows)).select("symbol", "trade_id")
+        new = rows.join(held, ["symbol", "trade_id"], "left_anti").select(*rows.columns).checkpoint()
+        if new.isEmpty():
+            return
+        self.tables.add("trades", new)
+        self.follow(new)
+        self.tables.commit()
+        self.tables.remove_own_unused()
+
+    def follow(self, new: DataFrame) -> None:
+        """Bring further tables up to date with the new trades."""
 
-    grace_us = grace_minutes * 60_000_000
-    deadline_us = F.unix_micros(floor_time("trade_time", MICROS_PER_HOUR)) + F.lit(
-        MICROS_PER_HOUR + grace_us
-    )
-    open_hours = trades.where(~is_too_late(grace_minutes))
-    if watermark_micros is not None:
-        open_hours = open_hours.where(deadline_us > F.lit(watermark_micros))
-    return candles_from_trades(open_hours)
+    def trades(self) -> DataFrame:
+        return self.tables.read("trades", TRADES_SCHEMA).drop(DAY)
 
 
-def run_to_files(stream: DataFrame, output: str, checkpoint: str, once: bool = True) -> StreamRun:
-    """Append a stream to Parquet files with exactly-once commits and process what is available.
+class TradeCandles(TradeFeed):
+    """Also keeps the hourly candles of all hours that are over, and counts the trades that came too late.
 
-    The file sink records each committed batch in its log, and the
-    checkpoint records source offsets, so a restart neither loses nor
-    repeats rows.
+    An hour is over once the feed has passed its end by ``grace_minutes``.  If a
+    file turns up later with trades that were received in time, the hour is
+    computed again.
     """
-    writer = (
-        stream.writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if once else writer
-    query = writer.start()
-    late_by_batch: dict[int, int] = {}
-    ended = False
-    while not ended:  # Spark keeps the progress of the latest batches only
-        ended = query.awaitTermination(5)
-        for progress in query.recentProgress:
-            metrics = (progress.observedMetrics or {}).get("lateness")
-            late_by_batch[progress.batchId] = int(metrics["late_trades"] or 0) if metrics is not None else 0
-    late, batches = sum(late_by_batch.values()), len(late_by_batch)
-    return StreamRun(output, checkpoint, batches, late, _watermark_micros(query))
-
-
-def _stream_candles_sql() -> str:
-    from candleworks.plans.trades import candles_from_trades_sql
-
-    return candles_from_trades_sql("1 HOUR", "received_at <= open_time + INTERVAL 70 MINUTE")
+
+    def __init__(self, spark: SparkSession, folder: str, grace_minutes: int = 10):
+        super().__init__(spark, folder)
+        self.grace_minutes = grace_minutes
+
+    def _publish(self, days: list, hours_over: F.Column) -> None:
+        """Compute the candles of ``days`` from the trades of hours that are over."""
+        trades = self.tables.read("trades", TRADES_SCHEMA, days=days)
+        counted = trades.where(hours_over & ~is_too_late(self.grace_minutes))
+        candles = candles_from_trades(counted, deduplicate=False)
+        self.tables.replace("candles", with_day(candles, "open_time"), days)
+
+    def follow(self, new: DataFrame) -> None:
+        late = new.where(is_too_late(self.grace_minutes)).groupBy(DAY).agg(F.count("*").alias("late_trades"))
+        self.tables.add("late_trades", late)
+        known = self.tables.read("arrived", ARRIVED)
+        before = known.agg(F.max("received_at").alias("before"))  # one row
+        arrived = known.select("received_at").unionByName(new.select("received_at")).agg(F.max("received_at").alias("now"))
+        times = before.crossJoin(arrived).checkpoint()
+        # Hours that ended since the last batch may lie on the day before the new trades' days.
+        open_days = times.select(F.explode(F.sequence(F.to_date(F.coalesce("before", "now")) - 1, F.to_date("now"))).alias(DAY))
+        stored = {day for day in self.tables.days["trades"]}
+        days = {day for day in {*days_of(new), *days_of(open_days)} if day.isoformat() in stored}
+        now = times.select(F.unix_micros("now")).first()[0]
+        self._publish(sorted(days), deadline(self.grace_minutes) < F.timestamp_micros(F.lit(now)))
+        last = times.select(F.col("now").alias("received_at"), F.lit(WHOLE).alias(DAY))
+        self.tables.replace("arrived", last, [WHOLE])
+
+    def finish(self) -> None:
+        """Close the hours that are still open, as the input has ended.
+
+        A later run may still add to them.
+        """
+        now = self.tables.read("arrived", ARRIVED).agg(F.unix_micros(F.max("received_at"))).first()[0]
+        if now is not None:
+            open_trades = self.tables.read("trades", TRADES_SCHEMA).where(
+                deadline(self.grace_minutes) >= F.timestamp_micros(F.lit(now))
+            )
+            self._publish(days_of(open_trades), F.lit(True))
+            self.tables.commit()
+            self.tables.remove_own_unused()
+
+    def candles(self) -> DataFrame:
+        return self.tables.read("candles", CANDLE_SCHEMA).drop(DAY)
+
+    def late_trades(self) -> int:
+        """How many trades were left out because they arrived too late."""
+        return self.tables.read("late_trades", LATE).agg(F.sum("late_trades")).first()[0] or 0
+
+
+def run_trade_stream(trades: DataFrame, feed: TradeFeed, checkpoint: str, once: bool = True):
+    """Hand the trades of a stream to ``feed``; with ``once``, those available now."""
+    writer = trades.writeStream.foreachBatch(feed).option("checkpointLocation", checkpoint)
+    if once:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return None
+    return writer.start()
 
 
 # Hourly candles from the trades that arrived within 10 minutes of their hour's end (DuckDB).
-STREAM_CANDLES_FROM_TRADES_SQL = _stream_candles_sql()
+STREAM_CANDLES_FROM_TRADES_SQL = candles_from_trades_sql(
+    "1 HOUR", "received_at <= open_time + INTERVAL 70 MINUTE"
+)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
-import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import Window
@@ -40,88 +40,78 @@ def small_tables():
     return data_dir("sf0.01")
 
 
-def test_candle_load_stream_matches_batch_queries(spark, small_tables):
-    root = tempfile.mkdtemp(prefix="run-")
+def test_candle_load_stream_matches_batch_queries(spark, small_tables, tmp_path):
     klines = spark.read.parquet(f"{small_tables}/klines.parquet")
-    src = _deliveries(spark, klines, "ingested_at", 3, root, "load")
-    refreshers = [
-        L.anomaly_refresher(spark, f"{root}/anomalies"),
-        L.RegimeRefresher(spark, f"{root}/regimes"),
-        L.KpiRefresher(spark, f"{root}/kpis"),
-        L.HealthRefresher(spark, f"{root}/health"),
-    ]
-    processor = L.LoadStreamProcessor(spark, f"{root}/state", refreshers)
+    src = _deliveries(spark, klines, "ingested_at", 3, str(tmp_path), "load")
+    views = [L.AlertView(), L.RegimeView(), L.kpi_view(), L.HealthView()]
+    loads = L.CandleLoads(spark, str(tmp_path / "state"), views)
     stream = read_stream(spark, src, KLINES_SCHEMA, "load-*.parquet", max_files_per_trigger=1)
-    L.run_load_stream(stream, processor, f"{root}/checkpoint")
+    L.run_load_stream(stream, loads, str(tmp_path / "checkpoint"))
     expected = [
         jobs.volume_anomalies(spark, small_tables),
         jobs.volatility_regimes(spark, small_tables),
         jobs.daily_kpis(spark, small_tables),
         jobs.market_health_score(spark, small_tables),
     ]
-    for refresher, want in zip(refreshers, expected):
-        got = refresher.read().select(*want.columns)
-        assert_same_rows(got.collect(), want.collect(), rel=1e-9)
+    for view, want in zip(views, expected):
+        assert_same_rows(view.read(loads.tables).select(*want.columns).collect(), want.collect(), rel=1e-9)
 
 
-def test_replayed_batch_changes_nothing(spark, small_tables):
-    root = tempfile.mkdtemp(prefix="run-")
-    klines = spark.read.parquet(f"{small_tables}/klines.parquet")
-    kpis = L.KpiRefresher(spark, f"{root}/kpis")
-    processor = L.LoadStreamProcessor(spark, f"{root}/state", [kpis])
-    processor(klines, 0)
-    first = kpis.read().collect()
-    # The same batch delivered again after a failure, with its marker lost.
-    processor.progress = L.VersionedTable(spark, f"{root}/state/progress-fresh")
-    processor(klines, 0)
-    assert_same_rows(kpis.read().collect(), first, rel=0)
-
-
-def test_page_stream_merges_runs_finished_in_later_batches(spark, small_tables):
-    root = tempfile.mkdtemp(prefix="run-")
+def test_page_stream_merges_runs_finished_in_later_batches(spark, small_tables, tmp_path):
     pages = spark.read.schema(KLINE_PAGES_SCHEMA).parquet(f"{small_tables}/kline_pages.parquet")
-    src = _deliveries(spark, pages, "fetched_at", 4, root, "pages")
-    processor = P.PageIngestProcessor(spark, f"{root}/state")
+    src = _deliveries(spark, pages, "fetched_at", 4, str(tmp_path), "pages")
+    ingested = P.PageIngest(spark, str(tmp_path / "state"))
     stream = read_stream(spark, src, KLINE_PAGES_SCHEMA, "pages-*.parquet", max_files_per_trigger=1)
-    P.run_page_stream(stream, processor, f"{root}/checkpoint")
+    P.run_page_stream(stream, ingested, str(tmp_path / "checkpoint"))
     want = ingest.candles_from_pages(pages)
-    assert_same_rows(processor.read().collect(), want.collect(), rel=0)
-    assert processor.failed_runs().select("run_id").distinct().count() == 3
+    assert_same_rows(ingested.candles().collect(), want.collect(), rel=0)
+    assert ingested.failed_runs().select("run_id").distinct().count() == 3
+    ingested(pages, 3)  # the last batch delivered again
+    assert_same_rows(ingested.candles().collect(), want.collect(), rel=0)
 
 
-def test_trade_streams_restart_without_loss_or_repeats(spark, small_tables):
-    root = tempfile.mkdtemp(prefix="run-")
+def test_trades_out_of_order_are_kept_once(spark, small_tables, tmp_path):
     trades = spark.read.schema(TRADES_SCHEMA).parquet(f"{small_tables}/trades.parquet")
-    src = _deliveries(spark, trades, "received_at", 4, root, "trades")
-    # First run sees two deliveries, then stops; the restart picks up the rest.
-    os.makedirs(f"{root}/later")
-    for name in sorted(os.listdir(src))[2:]:
-        shutil.move(os.path.join(src, name), os.path.join(root, "later", name))
-    out, ck = f"{root}/out", f"{root}/ck"
-    S.run_to_files(S.dedup_trade_stream(S.read_trade_stream(spark, src, "trades-*.parquet")), out, ck)
-    for name in os.listdir(f"{root}/later"):
-        shutil.move(os.path.join(root, "later", name), os.path.join(src, name))
-    S.run_to_files(S.dedup_trade_stream(S.read_trade_stream(spark, src, "trades-*.parquet")), out, ck)
-    got = spark.read.parquet(out)
-    assert got.count() == got.select("symbol", "trade_id").distinct().count()
-    assert got.count() == dedup_trades(trades).count()
-
-
-def test_candle_stream_counts_late_trades_and_emits_final_hours(spark, small_tables):
-    root = tempfile.mkdtemp(prefix="run-")
+    src = _deliveries(spark, trades, "received_at", 4, str(tmp_path), "trades")
+    names = sorted(os.listdir(src))
+    # The last delivery comes first, days ahead of the others; the second run adds what the first had not seen.
+    feed = S.TradeFeed(spark, str(tmp_path / "state"))
+    for run in ([names[3], names[0]], [names[1], names[2], names[3]]):
+        for number, name in enumerate(run):
+            feed(spark.read.schema(TRADES_SCHEMA).parquet(f"{src}/{name}"), number)
+    got = feed.trades()
+    assert_same_rows(got.collect(), dedup_trades(trades).select(*got.columns).collect(), rel=0)
+
+
+def test_hours_are_published_when_they_are_over(spark, small_tables, tmp_path):
     trades = spark.read.schema(TRADES_SCHEMA).parquet(f"{small_tables}/trades.parquet")
-    src = _deliveries(spark, trades, "received_at", 3, root, "trades")
-    stream = S.read_trade_stream(spark, src, "trades-*.parquet", max_files_per_trigger=1)
-    run = S.run_to_files(S.candle_stream(stream), f"{root}/out", f"{root}/ck")
-    unique = dedup_trades(trades)
-    assert run.late_trades == unique.where(S.is_too_late()).count()
-    emitted = spark.read.parquet(run.output)
-    drained = S.drain_open_hours(unique, run.watermark_micros)
-    got = emitted.unionByName(drained)
+    src = _deliveries(spark, trades, "received_at", 3, str(tmp_path), "trades")
+    unique, feed = dedup_trades(trades), S.TradeCandles(spark, str(tmp_path / "state"))
+    names = sorted(os.listdir(src))
+    feed(spark.read.schema(TRADES_SCHEMA).parquet(f"{src}/{names[0]}"), 0)
+    so_far = spark.read.schema(TRADES_SCHEMA).parquet(f"{src}/{names[0]}")
+    last = so_far.agg(F.max("received_at")).first()[0]
+    over = candles_from_trades(so_far.where(~S.is_too_late() & (S.deadline() < F.lit(last))))
+    assert_same_rows(feed.candles().collect(), over.collect())
+    stream = read_stream(spark, src, TRADES_SCHEMA, "trades-*.parquet", max_files_per_trigger=1)
+    S.run_trade_stream(stream, feed, str(tmp_path / "checkpoint"))
+    feed.finish()
+    assert feed.late_trades() == unique.where(S.is_too_late()).count() > 0
     want = candles_from_trades(unique.where(~S.is_too_late()))
-    assert_same_rows(got.collect(), want.collect(), rel=1e-9)
-    # Each hour is emitted once.
-    assert got.count() == got.select("symbol", "open_time").distinct().count()
+    assert_same_rows(feed.candles().collect(), want.collect(), rel=1e-9)
+
+
+def test_late_trades_are_counted_however_late(spark, tmp_path):
+    # Made-up trades: one in time, one two days late, and a copy of that one.
+    rows = [
+        (1, "AAA", datetime(2024, 6, 1, 5, 1), 1.0, 2.0, 2.0, True, datetime(2024, 6, 1, 5, 2)),
+        (2, "AAA", datetime(2024, 6, 1, 5, 3), 9.0, 2.0, 18.0, True, datetime(2024, 6, 3, 9, 0)),
+    ]
+    feed = S.TradeCandles(spark, str(tmp_path))
+    for number, batch in enumerate(([rows[0]], [rows[1]], [rows[1]])):
+        feed(spark.createDataFrame(batch, TRADES_SCHEMA), number)
+    assert feed.late_trades() == 1
+    assert [(r["high"], r["number_of_trades"]) for r in feed.candles().collect()] == [(1.0, 1)]
 
 
 @pytest.mark.parametrize(
@@ -143,11 +133,11 @@ def test_a_close_corrected_to_null_withdraws_its_regime(spark, tmp_path):
     closes = [100.0, 101.0, 99.0, 102.0, 103.0]
     first = hourly(spark, {"AAA": [{"close": c} for c in closes]})
     second = hourly(spark, {"AAA": [{"close": c} for c in [*closes[:2], None, None, None]]})
-    refresher = L.RegimeRefresher(spark, str(tmp_path / "regimes"))
-    processor = L.LoadStreamProcessor(spark, str(tmp_path / "state"), [refresher])
+    view = L.RegimeView()
+    loads = L.CandleLoads(spark, str(tmp_path), (view,))
     for number, candles in enumerate((first, second)):
         load = candles.withColumn("interval", F.lit("1h")).withColumn(
             "ingested_at", F.timestamp_seconds(F.lit(1_800_000_000 + number))
         )
-        processor(load.select(*[f.name for f in KLINES_SCHEMA.fields]), number)
-    assert refresher.read().count() == regimes.volatility_regimes(second).count()
+        loads.apply(load)
+    assert view.read(loads.tables).count() == regimes.volatility_regimes(second).count()
