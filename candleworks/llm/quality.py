@@ -25,8 +25,8 @@ from candleworks.llm.texts import chunks, fold, read_table
 
 PASSAGE_WORDS = 64
 SAMPLE_DOCUMENTS = 6000
-#: Passages of one document used in fitting, spread evenly over it; scoring uses all.
-SAMPLE_PASSAGES = 32
+#: Text of the documents used in fitting, all together; each takes part with all its passages or not at all.
+SAMPLE_BYTES = 64 << 20
 HELD_OUT_FOLDS = 5
 ACCEPT_SCORE = 0.3
 REPEAT_GAPS = (1, 2, 3, 4)
@@ -175,37 +175,50 @@ def fit_bags(x: np.ndarray, first: np.ndarray, label: np.ndarray, epochs: int =
     return model
 
 
-def training_bags(docs: DataFrame, labels: DataFrame, documents: int) -> DataFrame:
-    """Passage features of at most ``documents`` labelled documents outside the held-out fold."""
+def training_sample(docs: DataFrame, labels: DataFrame, documents: int, size: int) -> DataFrame:
+    """(_id, _quality) of labelled documents outside the held-out fold, by the order of a hash.
+
+    There are at most ``documents``, and together they have at most ``size``
+    bytes of text; one that would exceed this is passed over.
+    """
     picked = (
         labels.select(F.col("doc_id").alias("_id"), F.col("quality").cast("int").alias("_quality"))
         .where(F.col("_id").isNotNull() & F.col("_quality").isNotNull() & (fold(F.col("_id"), HELD_OUT_FOLDS) != 0))
         .orderBy(F.xxhash64("_id"), "_id")
         .limit(documents)
     )
+    sizes = docs.select(F.col("doc_id").alias("_id"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("_size"))
+    sizes = sizes.join(F.broadcast(picked), "_id").groupBy("_id", "_quality").agg(F.sum("_size").alias("_size"))
+    held, total = [], 0
+    for row in sizes.orderBy(F.xxhash64("_id"), "_id", "_quality").collect():
+        if total + row["_size"] <= size:
+            held.append((row["_id"], row["_quality"]))
+            total += row["_size"]
+    return docs.sparkSession.createDataFrame(held, picked.schema)
+
+
+def training_bags(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """The features of all passages of the documents in ``sample``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labelled = batch.column("_quality").to_pylist()
             for start, stop in chunks(batch.column("_text")):
                 x, first = passages(batch.column("_text").slice(start, stop - start))
-                rows = []
-                for begin, end in zip(first, np.append(first[1:], len(x)), strict=True):
-                    spread = np.linspace(begin, end - 1, min(SAMPLE_PASSAGES, end - begin)).astype(int)
-                    rows.append(x[spread].astype(np.float16).tobytes())
+                rows = [part.astype(np.float16).tobytes() for part in np.split(x, first[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(labelled[start:stop], pa.int32()), pa.array(rows, pa.binary())], ["quality", "passages"]
                 )
 
     texts = docs.select(F.col("doc_id").alias("_id"), F.col("text").alias("_text"))
-    return texts.join(F.broadcast(picked), "_id").select("_text", "_quality").mapInArrow(
+    return texts.join(F.broadcast(sample), "_id").select("_text", "_quality").mapInArrow(
         encode, "quality int, passages binary"
     )
 
 
-def fit(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> BagModel:
-    """Fit on at most ``documents`` labelled documents; without any, the model is untrained."""
-    sample = training_bags(docs, labels, documents).toArrow()
+def fit(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCUMENTS, size: int = SAMPLE_BYTES) -> BagModel:
+    """Fit on at most ``documents`` labelled documents of at most ``size`` bytes; without any, the model is untrained."""
+    sample = training_bags(docs, training_sample(docs, labels, documents, size)).toArrow()
     bags = [np.frombuffer(b, np.float16).reshape(-1, FEATURES) for b in sample["passages"].to_pylist()]
     if not bags:
         return BagModel.fresh()
@@ -242,7 +255,10 @@ def score(docs: DataFrame, model: BagModel, accept: float = ACCEPT_SCORE) -> Dat
 
 
 def keep_good(docs: DataFrame, model: BagModel, accept: float = ACCEPT_SCORE) -> DataFrame:
-    """The rows of ``docs``, all columns as they are, that score ``accept`` or more."""
+    """The rows of ``docs``, all columns as they are, that score ``accept`` or more.
+
+    Null and empty texts are scored as one empty passage, and go or stay together.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

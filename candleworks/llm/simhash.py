@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from candleworks.llm.components import components
 from candleworks.llm.texts import read_table, stored
+from candleworks.sources.store import written_once
 
 SHINGLE_WORDS = 3
 DISTANCE = 2
@@ -159,6 +160,15 @@ def close_links(prints: DataFrame, distance: int = DISTANCE, group_limit: int =
     return found
 
 
+def _groups(prints: DataFrame, distance: int) -> DataFrame:
+    """(bits, component_id): for each fingerprint the smallest id that links reach."""
+    distinct = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
+    groups = components(close_links(distinct.select("bits"), distance)).withColumnRenamed("node", "bits")
+    rooted = distinct.join(groups, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
+    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return rooted.select("bits", "root").join(smallest, "root").select("bits", "component_id")
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE
 ) -> DataFrame:
@@ -171,25 +181,22 @@ def near_duplicates(
     without an id keep a null id and may still carry a link.
     """
     prints = stored(fingerprints(docs, shingle_words))
-    distinct = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
-    groups = components(close_links(distinct.select("bits"), distance)).withColumnRenamed("node", "bits")
-    rooted = distinct.join(groups, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labelled = rooted.select("bits", "root").join(smallest, "root").select("bits", "component_id")
-    return prints.join(labelled, "bits").select(
+    return prints.join(_groups(prints, distance), "bits").select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
 def keep_one_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
-    """``docs`` without the documents that have a near duplicate of smaller id in their group.
+    """One row of each group of near duplicates, and all rows that have none.
 
-    All columns stay as they are.  Rows that repeat an id count as one
-    document and stay together; rows without an id stay.
+    Rows are told apart by their place, not by their id, so ids may repeat
+    or be null.  The first row of a group stays, with all its columns.
     """
-    groups = near_duplicates(docs, shingle_words, distance)
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    row = "_row_of_docs"
+    numbered = written_once(docs.withColumn(row, F.monotonically_increasing_id()), "numbered_documents")
+    prints = stored(fingerprints(numbered.select(F.col(row).alias("doc_id"), "text"), shingle_words))
+    kept = _groups(prints, distance).select(F.col("component_id").alias(row)).distinct()
+    return numbered.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -246,3 +246,23 @@ def test_whole_licence_texts_and_headers_are_recognised(spark):
     rows = [(i, path, text) for i, (path, (_, text)) in enumerate(files.items())]
     found = licenses.file_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()
     assert {r["path"]: r["license"] for r in found} == {path: k for path, (k, _) in files.items()}
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    # Made up: one id stands on a copy and on a text of its own, and one text comes twice under one id.
+    copy, own, twice = "a copied text of eight words in all", "a text that stands alone here", "this one was delivered two times"
+    rows = [(1, copy, "x"), (2, copy, "y"), (2, own, "z"), (3, twice, "v"), (3, twice, "v"), (None, copy, "w")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, bits string").coalesce(1)
+    kept = simhash.keep_one_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(1, copy, "x"), (2, own, "z"), (3, twice, "v")]
+
+
+def test_quality_uses_every_passage_of_its_sample(spark):
+    # Made up: two long documents, of which the bound lets in one.
+    docs = spark.createDataFrame([(i, "word " * 64 * 100) for i in range(1, 9)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(1, 9)], "doc_id long, quality int")
+    sample = quality.training_sample(docs, labels, documents=4, size=5 * 64 * 100)
+    assert sample.count() == 1
+    (bag,) = quality.training_bags(docs, sample).collect()
+    assert len(bag["passages"]) == 100 * quality.FEATURES * 2
