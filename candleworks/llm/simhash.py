@@ -20,12 +20,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candleworks.llm.components import components
 from candleworks.llm.texts import read_table, stored
-from candleworks.sources.store import written_once
 
 SHINGLE_WORDS = 3
 DISTANCE = 2
@@ -189,14 +188,18 @@ def near_duplicates(
 def keep_one_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
     """One row of each group of near duplicates, and all rows that have none.
 
-    Rows are told apart by their place, not by their id, so ids may repeat
-    or be null.  The first row of a group stays, with all its columns.
+    A row is known by a hash of its id and text, and the smallest hash of a
+    group stays, with all its columns.  So ids may repeat or be null, and of
+    rows that are equal in both, one stays.
     """
-    row = "_row_of_docs"
-    numbered = written_once(docs.withColumn(row, F.monotonically_increasing_id()), "numbered_documents")
-    prints = stored(fingerprints(numbered.select(F.col(row).alias("doc_id"), "text"), shingle_words))
-    kept = _groups(prints, distance).select(F.col("component_id").alias(row)).distinct()
-    return numbered.join(kept, row, "left_semi").select(*docs.columns)
+    key = F.xxhash64("doc_id", "text")
+    prints = stored(fingerprints(docs.select(key.alias("doc_id"), "text"), shingle_words))
+    kept = _groups(prints, distance).select(F.col("component_id").alias("_key")).distinct()
+    again = Window.partitionBy("_key", "doc_id").orderBy("_key")
+    return (
+        docs.withColumn("_key", key).join(kept, "_key", "left_semi")
+        .withColumn("_copy", F.row_number().over(again)).where("_copy = 1").select(*docs.columns)
+    )
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -252,10 +252,11 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     # Made up: one id stands on a copy and on a text of its own, and one text comes twice under one id.
     copy, own, twice = "a copied text of eight words in all", "a text that stands alone here", "this one was delivered two times"
     rows = [(1, copy, "x"), (2, copy, "y"), (2, own, "z"), (3, twice, "v"), (3, twice, "v"), (None, copy, "w")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, bits string").coalesce(1)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, bits string")
     kept = simhash.keep_one_each(docs)
     assert kept.columns == docs.columns
-    assert sorted(map(tuple, kept.collect())) == [(1, copy, "x"), (2, own, "z"), (3, twice, "v")]
+    found = [tuple(r) for r in kept.collect()]
+    assert sorted(text for _, text, _ in found) == sorted([copy, own, twice]) and set(found) <= set(rows)
 
 
 def test_quality_uses_every_passage_of_its_sample(spark):
