@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from candleworks.operators.candles import union_frames
 from candleworks.schema import CANDLE_SCHEMA
 
 CANDLE_VIEW = "market_klines"
@@ -48,9 +49,7 @@ def stacked_frames(spark: SparkSession, frames: list) -> DataFrame:
     frame lacks are null.  The rows go to Spark as one Arrow table, so the
     plan is as small for a thousand frames as for one.
     """
-    if not frames:
-        raise ValueError("no frames to stack")
-    schema = to_arrow_schema(CANDLE_SCHEMA, timezone="UTC")
+    schema = to_arrow_schema(CANDLE_SCHEMA)
     tables = []
     for frame in frames:
         times = {c: pd.to_datetime(frame[c], utc=True) for c in ("open_time", "close_time") if c in frame}
@@ -60,8 +59,16 @@ def stacked_frames(spark: SparkSession, frames: list) -> DataFrame:
 
 
 def run_sql_file_on_frames(spark: SparkSession, frames: list, path: str, view: str = CANDLE_VIEW) -> DataFrame:
-    """Stack candle frames held in memory (pandas) and run the SQL file over them as ``view``."""
-    return run_sql_file(spark, stacked_frames(spark, frames), path, view)
+    """Stack candle frames and run the SQL file over them as ``view``.
+
+    Frames held in memory (pandas) become one relation; Spark frames may stand
+    among them.
+    """
+    ready = [f for f in frames if isinstance(f, DataFrame)]
+    held = [f for f in frames if not isinstance(f, DataFrame)]
+    if held:
+        ready.append(stacked_frames(spark, held))
+    return run_sql_file(spark, union_frames(ready), path, view)
 
 
 def _monthly_activity_sql() -> str:

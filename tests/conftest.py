@@ -69,7 +69,7 @@ def assert_same_rows(got_rows, want_rows, rel=1e-9, abs_=1e-12):
                 assert a == b, (g, w)
 
 
-def duckdb_rows(sql: str, tables_dir: str, tables=("klines", "trades", "kline_pages", "kline_csv_lines")):
+def duckdb_rows(sql: str, tables_dir: str, tables=("klines", "trades", "kline_pages", "kline_csv_lines", "agg_trades")):
     """Run reference SQL in DuckDB over the Parquet tables registered as views."""
     import duckdb
 
