@@ -43,9 +43,16 @@ def shared_dir(spark: SparkSession) -> str:
         spark.conf.set(CHECKPOINT_DIR_KEY, path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
+        remove_at_end(spark, spark.sparkContext.getCheckpointDir())  # Spark makes a new folder below path
     return path
 
 
+def remove_at_end(spark: SparkSession, path: str) -> None:
+    """Let a folder that this run has made disappear when Spark's driver ends."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` below the shared folder."""
     return os.path.join(shared_dir(spark), "candleworks", job, uuid.uuid4().hex)

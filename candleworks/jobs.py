@@ -271,15 +271,15 @@ def trade_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def candle_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the current candles with returns once, ordered by symbol and time, and read them back.
 
-    The return window already partitions by symbol and sorts by time, so
-    the write keeps that order without another shuffle; later analyses read
-    the stored table instead of recomputing returns.
+    Each file holds one range of (symbol, time), so later analyses of a
+    symbol or period read few files, and none computes returns again.
     """
     enriched = with_returns(series_candles(spark, tables_dir, "close")).select(
         "symbol", "open_time", "close", "log_return", "abs_return"
     )
     path = run_dir(spark, "candle_returns")
-    enriched.sortWithinPartitions("symbol", "open_time").write.parquet(path)
+    ordered = enriched.repartitionByRange("symbol", "open_time").sortWithinPartitions("symbol", "open_time")
+    ordered.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -420,13 +420,15 @@ def download_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_kline_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the candles of every successful download run into a new candle table.
 
-    Failed runs and their first bad page are written beside the table.
+    Failed runs with their first bad page, and the number of candles stored,
+    are written beside the table.
     """
     pages = _pages(spark, tables_dir)
     root = run_dir(spark, "ingest_kline_pages")
     page_errors(pages).write.parquet(f"{root}/failed_runs")
     store = ingest.candle_store(spark, f"{root}/candles")
     ingest.merge_candles(store, ingest.candles_from_pages(pages))
+    store.read().agg(F.count(F.lit(1)).alias("rows")).write.parquet(f"{root}/stored_rows")
     return store.read()
 
 

@@ -70,8 +70,7 @@ def approx_rolling_median_regimes(
     each block runs an exact O(log n) sliding median.  Labels therefore
     equal ``volatility_regimes``.
     """
-    series = rolling_volatility_series(candles, vol_rows, median_rows, block_rows)
-    return label_regimes(series, high, low)
+    return volatility_regimes(candles, vol_rows, median_rows, high, low, block_rows)
 
 
 def label_regimes(series: DataFrame, high: float = 1.5, low: float = 0.6) -> DataFrame:

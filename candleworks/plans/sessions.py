@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candleworks.functions.columns import safe_divide, trading_session, utc_hour
 from candleworks.operators.series import with_returns
-from candleworks.plans.reference_sql import CURRENT_CANDLES_CTE, RETURNS_CTE, utc_hour_sql
+from candleworks.plans.reference_sql import CURRENT_CANDLES_CTE, utc_hour_sql
 from candleworks.schema import REGIMES
 
 HOURS = list(range(24))
@@ -97,20 +97,6 @@ def hourly_volume_heatmap(candles: DataFrame) -> DataFrame:
     return candles.groupBy("symbol").agg(*cells)
 
 
-# Activity per symbol and session (DuckDB).
-SESSION_ANALYSIS_SQL = f"""
-WITH {RETURNS_CTE}
-SELECT symbol,
-       CASE WHEN hour(open_time AT TIME ZONE 'UTC') BETWEEN 0 AND 7 THEN 'Asia'
-            WHEN hour(open_time AT TIME ZONE 'UTC') BETWEEN 8 AND 15 THEN 'Europe'
-            ELSE 'US' END AS trading_session,
-       count(*) AS hours,
-       avg(quote_volume) AS avg_quote_volume,
-       avg(number_of_trades) AS avg_trades,
-       avg(abs_return) AS avg_abs_return
-FROM ret GROUP BY 1, 2
-"""
-
 # Session shares of quote volume (DuckDB).
 SESSION_CONCENTRATION_SQL = f"""
 WITH {CURRENT_CANDLES_CTE},
@@ -127,14 +113,6 @@ SELECT symbol, trading_session, quote_volume, share, coalesce(share > 0.5, false
 FROM t
 """
 
-# Thinnest session per symbol (DuckDB).
-THIN_SESSIONS_SQL = f"""
-SELECT symbol, trading_session, avg_quote_volume
-FROM ({SESSION_ANALYSIS_SQL})
-WHERE avg_quote_volume IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY avg_quote_volume, trading_session) = 1
-"""
-
 # Mean quote volume per symbol and UTC hour (DuckDB).
 HOURLY_VOLUME_PROFILE_SQL = f"""
 WITH {CURRENT_CANDLES_CTE}

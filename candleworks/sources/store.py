@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from candleworks.config import run_dir
+from candleworks.config import remove_at_end, run_dir
 
 _PREFIX = "v-"
 _MARKER = "_marker"

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _TYPES = {"string": T.StringType, "timestamp": T.TimestampType, "long": T.LongType, "double": T.DoubleType}
@@ -93,13 +96,42 @@ SCHEMAS = {
 }
 
 
-def table_path(tables_dir: str, name: str) -> str:
+@dataclass(frozen=True)
+class Selection:
+    """A folder of tables of which only some symbols or a period count.
+
+    Batch jobs take it in place of the folder; its filters reach the Parquet
+    scan.  ``since`` and ``until`` (both included, with a time zone) hold for
+    the tables that have times of candles or trades.
+    """
+
+    folder: str
+    symbols: tuple[str, ...] | None = None
+    since: datetime | None = None
+    until: datetime | None = None
+
+    def __fspath__(self) -> str:
+        return self.folder
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        if self.symbols is not None and "symbol" in rows.columns:
+            rows = rows.where(F.col("symbol").isin(list(self.symbols)))
+        for time in {"open_time", "trade_time"} & set(rows.columns):
+            if self.since is not None:
+                rows = rows.where(F.col(time) >= F.lit(self.since))
+            if self.until is not None:
+                rows = rows.where(F.col(time) <= F.lit(self.until))
+        return rows
+
+
+def table_path(tables_dir: str | Selection, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str | Selection, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` with its declared schema (no inference)."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(tables_dir, name))
+    rows = reader.parquet(table_path(tables_dir, name))
+    return tables_dir.of(rows) if isinstance(tables_dir, Selection) else rows

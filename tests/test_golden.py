@@ -239,3 +239,33 @@ def test_functions_keep_nulls_in_ohlc(spark):
     assert got[:3] == [None, None, None]
     assert got[3] is None
     assert F is not None
+
+
+def test_kpi_views_of_two_symbols(spark):
+    # Made-up candles: A moves by the factor 2 up, then down; B never moves.
+    rows = {"A": [{"close": c, "quote_volume": 5.0} for c in (1.0, 2.0, 1.0)], "B": [{"close": 3.0, "quote_volume": 9.0}] * 3}
+    daily = kpis.daily_kpis(hourly(spark, rows))
+    assert [(r["position"], r["symbol"]) for r in kpis.kpi_preview(daily).collect()] == [(1, "B"), (2, "A")]
+    found = {r["symbol"]: r["realized_volatility"] for r in kpis.volatility_by_asset(daily).collect()}
+    assert found["B"] == 0 and math.isclose(found["A"], math.sqrt(2) * math.log(2))
+
+
+def test_daily_kpis_of_trades(spark, tmp_path):
+    # Made-up trades: two hours of one day, one message delivered twice.
+    at = lambda hour, minute: datetime(2024, 6, 1, hour, minute)
+    rows = [
+        (1, "A", at(1, 0), 10.0, 1.0, 10.0, False, at(1, 0)),
+        (2, "A", at(1, 30), 20.0, 1.0, 20.0, True, at(1, 30)),
+        (2, "A", at(1, 30), 20.0, 1.0, 20.0, True, at(1, 30)),
+        (3, "A", at(2, 0), 5.0, 2.0, None, False, at(2, 0)),
+    ]
+    spark.createDataFrame(rows, TRADES_SCHEMA).write.parquet(f"{tmp_path}/trades.parquet")
+    (row,) = jobs.trade_daily_kpis(spark, str(tmp_path)).collect()
+    assert row[2:11] == (2, 5.0, 20.0, 10.0, 5.0, 4.0, 40.0, 3, 0.5) and row["realized_volatility"] is None
+
+
+def test_thin_session_is_the_one_with_the_least_mean_volume(spark):
+    hours = [{"quote_volume": 5.0}] * 8 + [{"quote_volume": 2.0}] * 8 + [{"quote_volume": 3.0}] * 8
+    assert [tuple(r) for r in sessions.thin_sessions(sessions.session_analysis(hourly(spark, {"A": hours}))).collect()] == [
+        ("A", "Europe", 2.0)
+    ]

@@ -241,3 +241,33 @@ def test_store_ignores_uncommitted_versions(spark):
     os.makedirs(os.path.join(tmp, "t", "v-000000001"))  # a write that never finished
     assert [r["x"] for r in table.read().collect()] == [1]
     assert list(CANDLE_COLUMNS)[:2] == ["symbol", "open_time"]
+
+
+def test_endpoint_asks_over_http_and_keeps_error_answers(monkeypatch):
+    asked = []
+
+    def answer(url, timeout):
+        asked.append(url)
+        if "symbol=BAD" in url:
+            raise urllib.error.HTTPError(url, 429, "slow down", None, io.BytesIO(b"later"))
+        found = io.BytesIO(b"[]")
+        found.status = 200
+        return found
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    endpoint = rest.HttpEndpoint("https://market.example/candles")
+    assert endpoint.get("AAA", "1h", 5, 9, 1000)[:2] == (200, "[]")
+    assert endpoint.get("BAD", "1h", 5, 9, 1000)[:2] == (429, "later")
+    assert asked[0] == "https://market.example/candles?symbol=AAA&interval=1h&startTime=5&endTime=9&limit=1000"
+
+
+def test_chart_refresh_stores_four_datasets_of_the_candles(spark):
+    tables = data_dir("sf0.01")
+    found = {r["dataset"]: r["path"] for r in jobs.chart_refresh(spark, tables).collect()}
+    candles = jobs.ingest_kline_pages(spark, tables)
+    want = charts.chart_datasets(candles)
+    assert found.keys() == want.keys() and len(want) == 4
+    for name, path in found.items():
+        rows = spark.read.parquet(path)
+        assert rows.count() and sorted(rows.columns) == sorted(want[name].columns)
+        assert_same_rows(rows.select(*want[name].columns).collect(), want[name].collect())

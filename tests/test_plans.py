@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime, timezone
 
 import pytest
 
 from candleworks import jobs
+from candleworks.sources.tables import Selection
 
 SYMBOL_EXCHANGE = re.compile(r"Exchange hashpartitioning\(symbol#\d+, \d+\)")
 
@@ -79,3 +81,16 @@ def test_trade_candles_use_hash_aggregates(spark, sf001):
     plan = _plan(jobs.candles_from_trades(spark, sf001))
     assert "SortAggregate" not in plan
     assert plan.count("HashAggregate") >= 4
+
+
+def test_symbols_and_period_reach_the_scan(spark, sf001, monkeypatch):
+    written = []
+    keep = jobs.written_once
+    monkeypatch.setattr(jobs, "written_once", lambda df, name: written.append(_plan(df)) or keep(df, name))
+    since = datetime(2024, 6, 20, tzinfo=timezone.utc)
+    few = Selection(sf001, symbols=("PIXICUSDT",), since=since)
+    found = jobs.daily_kpis(spark, few)
+    pushed = written[0].split("PushedFilters: [")[1].split("ReadSchema")[0]
+    assert "EqualTo(symbol,PIXICUSDT)" in pushed and "GreaterThanOrEqual(open_time" in pushed
+    assert {r["symbol"] for r in found.collect()} == {"PIXICUSDT"}
+    assert found.agg({"trading_day": "min"}).first()[0].day == 20
