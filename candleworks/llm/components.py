@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.llm.texts import stored
-
-SPREAD = 16
+from candleworks.llm.texts import join_spread, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,7 +14,7 @@ def components(links: DataFrame) -> DataFrame:
     ``links`` has the columns (a, b), in either direction and with repeats.
     Each pass points the larger neighbours of every node, then the smaller
     ones, to its smallest neighbour, until every component is a star.  Chains
-    shorten by half in each pass.  The links of a node are dealt over ``SPREAD``
+    shorten by half in each pass.  The links of a node are dealt over several
     tasks, each of which gets the node's smallest neighbour, so a node with
     very many links is not gathered in one place.
     """
@@ -27,9 +25,9 @@ def components(links: DataFrame) -> DataFrame:
     while mark[0]:
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        larger = _told(both.where("b > a"), low).select(F.col("b").alias("a"), F.col("low").alias("b"))
+        larger = join_spread(both.where("b > a"), low, "a", "b").select(F.col("b").alias("a"), F.col("low").alias("b"))
         low = larger.groupBy("a").agg(F.min("b").alias("low"))
-        smaller = _told(larger, low)
+        smaller = join_spread(larger, low, "a", "b")
         now = stored(
             smaller.select(F.col("b").alias("a"), F.col("low").alias("b"))
             .unionByName(smaller.select("a", F.col("low").alias("b")))
@@ -44,13 +42,6 @@ def components(links: DataFrame) -> DataFrame:
     )
 
 
-def _told(links: DataFrame, low: DataFrame) -> DataFrame:
-    """Each link (a, b) with what ``low`` holds for its node a."""
-    parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")
-    part = F.pmod(F.xxhash64("b"), F.lit(SPREAD)).cast("int").alias("part")
-    return links.select("a", "b", part).join(low.select("a", "low", parts), ["a", "part"]).drop("part")
-
-
 def _mark(links: DataFrame) -> tuple:
     """Changes whenever the links do."""
     row = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

@@ -15,7 +15,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.llm.texts import stored
+from candleworks.llm.texts import join_spread, stored
 
 LEAST_SIMILARITY = 0.75
 #: Lines that may state a licence.
@@ -121,7 +121,7 @@ def similar_templates(statements: DataFrame, least: float = LEAST_SIMILARITY) ->
     )
     all_ = counts.select("license", "key").distinct().count()
     rarity = counts.groupBy("term").agg((F.log(F.lit(1.0 + all_) / (1 + F.count(F.lit(1)))) + 1).alias("idf"))
-    weighed = counts.join(rarity, "term").withColumn("w", F.col("tf") * F.col("idf"))
+    weighed = join_spread(counts, rarity, "term", "key").withColumn("w", F.col("tf") * F.col("idf"))
     norms = weighed.groupBy("license", "key").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("norm"))
     of_templates = weighed.where("license IS NOT NULL").select(
         "license", F.col("key").alias("template"), "term", F.col("w").alias("tw")
@@ -182,7 +182,8 @@ def file_licenses(files: DataFrame, least: float = LEAST_SIMILARITY) -> DataFram
     )
     found = similar_templates(own, least)
     rank = F.when(F.col("license") == "Proprietary", 3).otherwise(F.col("rank")).alias("rank")
-    compared = own.select(*file, "rank", F.sha2("statement", 256).alias("key")).join(found, "key")
+    keyed = own.select(*file, "rank", F.sha2("statement", 256).alias("key"))
+    compared = join_spread(keyed, found, "key", "doc_id")
     tagged = stating.where("_tag <> ''").select(*file, F.lit(0).alias("rank"), F.col("_tag").alias("license"), F.lit(1.0).alias("similarity"))
     best = F.min(F.struct(rank, (-F.col("similarity")).alias("s"), "license")).alias("_own")
     stated = stored(compared.drop("key").unionByName(tagged).groupBy(*file).agg(best))
@@ -197,13 +198,14 @@ def file_licenses(files: DataFrame, least: float = LEAST_SIMILARITY) -> DataFram
         .select("_dir", "_depth", F.array_join(F.slice(folder, F.lit(1), F.col("_depth")), "/").alias("_above"))
     )
     inherited = (
-        above.join(covering, "_above").groupBy("_dir")
+        join_spread(above, covering, "_above", "_dir").groupBy("_dir")
         .agg(F.max_by(F.struct("_above", "_given"), "_depth").alias("_near"))
     )
     stated = stated.select(F.col("doc_id").alias("_id"), F.col("path").alias("_path"), "_own")
     rows = stating.select("doc_id", "path", "_dir").join(
         stated, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("path").eqNullSafe(F.col("_path")), "left"
-    ).join(inherited, "_dir", "left")
+    )
+    rows = join_spread(rows, inherited, "_dir", "doc_id", "left")
     chosen = F.coalesce("_own", "_near._given")
     return rows.select(
         "doc_id", "path", chosen["license"].alias("license"), (-chosen["s"]).alias("similarity"),

@@ -34,9 +34,9 @@ MOST_LISTS = 4096
 BORDER_RATIO, COPIES = 1.03, 2
 #: A query reads lists up to this many times as far as its nearest.
 READ_RATIO = 1.3
-#: Groups of lists that are searched together, and vectors of one that a task holds at once.
+#: Groups of lists that are searched together, and vectors and queries of one that a task holds at once.
 CELLS = 64
-PART_VECTORS = 1 << 16
+PART_VECTORS = PART_QUERIES = 1 << 16
 DEGREE, BEAM = 24, 96
 
 
@@ -251,12 +251,14 @@ def nearest_neighbors(vectors: DataFrame, queries: DataFrame, k: int = TOP, read
     graphs = build_graphs(rows, lists)
     parts = max(1, -(-n * COPIES // (min(CELLS, lists) * PART_VECTORS)))
     shape = "vec_id long, vec array<double>, dims int, "
-    part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
-    posted = rows.mapInArrow(_posted(graphs), shape + "list int, cell int").withColumn("part", part)
-    sent = different.mapInArrow(_sent(graphs, read_ratio), shape + "lists array<int>, cell int").withColumn(
-        "part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-    )
-    cell = ["dims", "cell", "part"]
+    query_parts = max(1, -(-asked.count() // PART_QUERIES))
+    one_of = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+    each_of = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    posted = rows.mapInArrow(_posted(graphs), shape + "list int, cell int")
+    posted = posted.withColumn("part", one_of(parts)).withColumn("query_part", each_of(query_parts))
+    sent = different.mapInArrow(_sent(graphs, read_ratio), shape + "lists array<int>, cell int")
+    sent = sent.withColumn("part", each_of(parts)).withColumn("query_part", one_of(query_parts))
+    cell = ["dims", "cell", "part", "query_part"]
     found = posted.groupBy(*cell).cogroup(sent.groupBy(*cell)).applyInArrow(_search(k + 1), "query_id long, vec_id long, score double")
     best = ranked(found.distinct(), k + 1).withColumnRenamed("query_id", "_searched")
     same = asked.select("vec", F.col("vec_id").alias("query_id")).join(

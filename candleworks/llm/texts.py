@@ -16,6 +16,8 @@ from candleworks.config import shared_dir
 
 #: Text handled at once inside a task; a single longer text is handled alone.
 CHUNK_BYTES = 4 << 20
+#: Tasks that share the rows of one key where very many rows may have it.
+SPREAD = 16
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -28,6 +30,17 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def join_spread(rows: DataFrame, facts: DataFrame, key: str, deal_by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with ``facts``, which has one row for each value of ``key``.
+
+    The rows of a value are dealt over ``SPREAD`` tasks by their ``deal_by``,
+    each of which gets the facts, so a very frequent value does not meet in one.
+    """
+    every = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_part")
+    part = F.pmod(F.xxhash64(deal_by), F.lit(SPREAD)).cast("int")
+    return rows.withColumn("_part", part).join(facts.select("*", every), [key, "_part"], how).drop("_part")
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """The fold of a document: CRC-32 of its id written as text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % F.lit(folds)

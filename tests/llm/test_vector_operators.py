@@ -62,6 +62,7 @@ def test_neighbors_reach_recall_and_exact_scores(vectors):
 
 def test_neighbors_reach_recall_over_many_lists(spark, monkeypatch):
     monkeypatch.setattr(neighbors, "LIST_VECTORS", 64)
+    monkeypatch.setattr(neighbors, "PART_QUERIES", 50)  # several parts of queries for each cell
     rows = np.random.default_rng(4).normal(size=(24_000, 64)).astype(np.float32).astype(np.float64)
     table = spark.createDataFrame([(i, v, 0.0) for i, v in enumerate(rows.tolist())], SCHEMA)
     units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
