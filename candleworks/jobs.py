@@ -50,10 +50,17 @@ from candleworks.sources.csv_exports import (
 )
 from candleworks.sources.pages import page_errors, parse_pages
 from candleworks.sources.store import VersionedTable, written_once
-from candleworks.sources.tables import KLINE_PAGES_SCHEMA, KLINES_SCHEMA, TRADES_SCHEMA, read_table
+from candleworks.sources.tables import (
+    AGG_TRADES_SCHEMA,
+    KLINE_PAGES_SCHEMA,
+    KLINES_SCHEMA,
+    TRADES_SCHEMA,
+    read_table,
+)
 from candleworks.streaming import loads as load_streams
 from candleworks.streaming import pages as page_streams
 from candleworks.streaming import trades as trade_streams
+from candleworks.streaming import watch
 from candleworks.streaming.files import read_table_stream
 
 
@@ -508,6 +515,16 @@ def stream_candles_from_trades(spark: SparkSession, tables_dir: str, state_dir:
     return feed.candles()
 
 
+def early_volume_alerts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Read aggregate trades as a stream and alert as soon as an hour's volume leaves the normal range."""
+    folder = _state_dir(spark, "early_volume_alerts", state_dir)
+    normal = watch.normal_volumes(hourly_candles(spark, tables_dir))
+    feed = watch.VolumeWatch(spark, f"{folder}/tables", written_once(normal, "normal_volumes"))
+    stream = read_table_stream(spark, tables_dir, "agg_trades", AGG_TRADES_SCHEMA)
+    trade_streams.run_trade_stream(stream, feed, f"{folder}/checkpoint")
+    return feed.alerts()
+
+
 # Streams over candle loads -----------------------------------------------
 
 

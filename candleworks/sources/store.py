@@ -110,8 +110,10 @@ def written_once(df: DataFrame, job: str) -> DataFrame:
     """``df`` computed once into a new table in the shared folder, and read from there.
 
     For rows that the following steps use several times: those steps then
-    read the finished columns instead of repeating the work behind them.
+    read the finished columns instead of repeating the work behind them.  The
+    table is removed when the application ends.
     """
     path = run_dir(df.sparkSession, job)
     df.write.parquet(path)
+    remove_at_end(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

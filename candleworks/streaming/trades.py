@@ -37,6 +37,8 @@ def is_too_late(grace_minutes: int = 10) -> F.Column:
 class TradeFeed:
     """``foreachBatch`` handler that stores each trade once."""
 
+    SCHEMA, KEY = TRADES_SCHEMA, ["symbol", "trade_id"]
+
     def __init__(self, spark: SparkSession, folder: str):
         ensure_utc(spark)
         shared_dir(spark)
@@ -44,10 +46,10 @@ class TradeFeed:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.tables.reload()
-        rows = with_day(batch.select(*TRADES_SCHEMA.names), "trade_time").dropDuplicates(["symbol", "trade_id"])
+        rows = with_day(batch.select(*self.SCHEMA.names), "trade_time").dropDuplicates(self.KEY)
         rows = rows.checkpoint()
-        held = self.tables.read("trades", TRADES_SCHEMA, days=days_of(rows)).select("symbol", "trade_id")
-        new = rows.join(held, ["symbol", "trade_id"], "left_anti").select(*rows.columns).checkpoint()
+        held = self.tables.read("trades", self.SCHEMA, days=days_of(rows)).select(*self.KEY)
+        new = rows.join(held, self.KEY, "left_anti").select(*rows.columns).checkpoint()
         if new.isEmpty():
             return
         self.tables.add("trades", new)
@@ -59,7 +61,7 @@ class TradeFeed:
         """Bring further tables up to date with the new trades."""
 
     def trades(self) -> DataFrame:
-        return self.tables.read("trades", TRADES_SCHEMA).drop(DAY)
+        return self.tables.read("trades", self.SCHEMA).drop(DAY)
 
 
 class TradeCandles(TradeFeed):

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from candleworks import jobs
 from candleworks.operators.candles import candles_from_trades, dedup_trades
 from candleworks.plans import ingest, regimes
-from candleworks.sources.tables import KLINE_PAGES_SCHEMA, KLINES_SCHEMA, TRADES_SCHEMA
+from candleworks.sources.tables import AGG_TRADES_SCHEMA, KLINE_PAGES_SCHEMA, KLINES_SCHEMA, TRADES_SCHEMA
 from candleworks.streaming import loads as L
 from candleworks.streaming import pages as P
 from candleworks.streaming import trades as S
+from candleworks.streaming import watch as W
 from candleworks.streaming.files import read_stream
 from tests.candles import hourly
 from tests.conftest import assert_same_rows, data_dir
@@ -141,3 +142,22 @@ def test_a_close_corrected_to_null_withdraws_its_regime(spark, tmp_path):
         )
         loads.apply(load)
     assert view.read(loads.tables).count() == regimes.volatility_regimes(second).count()
+
+
+def test_alerts_come_while_the_hour_runs_and_only_once(spark, tmp_path):
+    # Made-up volumes 10, 20 and 30, then a gap: the limit is 20 + 3 * 10 from 03:00 on.
+    candles = hourly(spark, {"AAA": [{"quote_volume": v} for v in (10, 20, 30)], "BBB": [{"quote_volume": 5}] * 3})
+    normal = W.normal_volumes(candles)
+    trade = lambda i, symbol, hour, minute, qty: (i, symbol, datetime(2024, 1, 1, hour, minute), 2.0, qty, i, i, True)
+    batches = [
+        [trade(1, "AAA", 5, 1, 20.0), trade(1, "BBB", 5, 1, 99.0)],  # 40 so far; BBB never varies
+        [trade(1, "AAA", 5, 1, 20.0), trade(2, "AAA", 5, 2, 5.0)],  # a copy, then exactly 50
+        [trade(3, "AAA", 5, 3, 1.0), trade(4, "AAA", 5, 4, 1.0)],
+        [trade(3, "AAA", 5, 3, 1.0), trade(5, "AAA", 5, 5, 9.0), trade(6, "AAA", 6, 0, 30.0)],
+    ]
+    seen = []
+    for number, batch in enumerate(batches):
+        feed = W.VolumeWatch(spark, str(tmp_path), normal)  # a new object each time, as after a stop
+        feed(spark.createDataFrame(batch, AGG_TRADES_SCHEMA), number)
+        seen.append(sorted((r["alert_time"].minute, r["volume_limit"], r["running_volume"]) for r in feed.alerts().collect()))
+    assert seen == [[], [], [(3, 50.0, 52.0)], [(0, 50.0, 60.0), (3, 50.0, 52.0)]]
