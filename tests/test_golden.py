@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
+from candleworks import jobs
 from candleworks.functions.columns import regime_of, round_half_away, score_label
 from candleworks.operators.series import with_trailing_median
 from candleworks.plans import anomalies, health, kpis, regimes, sessions
+from candleworks.sources.tables import TRADES_SCHEMA
 from tests.candles import T0, hourly
 
 

@@ -89,7 +89,10 @@ def test_symbols_and_period_reach_the_scan(spark, sf001, monkeypatch):
     monkeypatch.setattr(jobs, "written_once", lambda df, name: written.append(_plan(df)) or keep(df, name))
     since = datetime(2024, 6, 20, tzinfo=timezone.utc)
     few = Selection(sf001, symbols=("PIXICUSDT",), since=since)
+    length = "spark.sql.maxMetadataStringLength"
+    spark.conf.set(length, "1000")  # or the plan's text is cut short
     found = jobs.daily_kpis(spark, few)
+    spark.conf.unset(length)
     pushed = written[0].split("PushedFilters: [")[1].split("ReadSchema")[0]
     assert "EqualTo(symbol,PIXICUSDT)" in pushed and "GreaterThanOrEqual(open_time" in pushed
     assert {r["symbol"] for r in found.collect()} == {"PIXICUSDT"}
