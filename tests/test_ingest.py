@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import json
 import os
 import tempfile
+import urllib.error
+import urllib.request
 from datetime import datetime, timedelta, timezone
 
 import pandas as pd
@@ -12,7 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candleworks.plans import ingest
+from candleworks import jobs
+from candleworks.plans import charts, ingest
 from candleworks.schema import CANDLE_COLUMNS, CANDLE_SCHEMA
 from candleworks.sources import rest
 from candleworks.sources.csv_exports import scan_csv_dir, write_csv_per_symbol
@@ -20,6 +24,7 @@ from candleworks.sources.pages import page_errors, parse_pages
 from candleworks.sources.store import VersionedTable
 from candleworks.sources.tables import KLINE_PAGES_SCHEMA
 from tests.candles import hourly
+from tests.conftest import assert_same_rows, data_dir
 
 H = 3_600_000
 START = 1_704_067_200_000  # 2024-01-01 00:00 UTC in epoch milliseconds
