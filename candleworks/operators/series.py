@@ -11,7 +11,7 @@ window partition stays small while the number of symbols carries the scale.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,6 +88,54 @@ def with_returns(
     )
 
 
+def with_preceding_moments(
+    df: DataFrame, value: str, rows: int, mean: str, deviation: str, keys: tuple[str, ...] = ("symbol",)
+) -> DataFrame:
+    """Add the ``mean`` and sample ``deviation`` of the non-NULL ``value`` over the ``rows`` preceding rows.
+
+    A sliding frame would be summed anew for every row.  Here the series is
+    cut into stretches of ``rows`` rows, so that every frame is the end of
+    one stretch and the beginning of the next.  Moments of all beginnings
+    and all ends are running aggregates; two of them are merged for each
+    row, at a cost that does not depend on ``rows``.  Merging adds squares
+    only, so large values do not cancel.  Equal values deviate by exactly 0.
+    """
+    series = series_window(keys)
+    stretch = Window.partitionBy(*keys, "_stretch")
+
+    def moments(frame: WindowSpec) -> Column:
+        return F.struct(
+            F.count(value).over(frame).alias("n"),
+            F.avg(value).over(frame).alias("mean"),
+            (F.var_pop(value).over(frame) * F.count(value).over(frame)).alias("squares"),
+            F.min(value).over(frame).alias("low"),
+            F.max(value).over(frame).alias("high"),
+        )
+
+    begun = stretch.orderBy("open_time").rowsBetween(Window.unboundedPreceding, -1)
+    left = stretch.orderBy(F.col("open_time").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    parts = (
+        df.withColumn("_stretch", F.floor((F.row_number().over(series) - 1) / F.lit(rows)))
+        .withColumn("_left", moments(left))
+        .withColumn("_begun", moments(begun))
+        .withColumn("_left", F.lag("_left", rows).over(series))
+    )
+
+    def both(field: str) -> list[Column]:
+        return [F.coalesce(F.col(f"{part}.{field}"), F.lit(0)) for part in ("_left", "_begun")]
+
+    (n_left, n_begun), (mean_left, mean_begun) = both("n"), both("mean")
+    n = n_left + n_begun
+    apart = F.when((n_left > 0) & (n_begun > 0), mean_begun - mean_left).otherwise(0.0)
+    squares = sum(both("squares"), apart * apart * n_left * n_begun / n)
+    low, high = F.least("_left.low", "_begun.low"), F.greatest("_left.high", "_begun.high")
+    return (
+        parts.withColumn(mean, F.when(n > 0, (mean_left * n_left + mean_begun * n_begun) / n))
+        .withColumn(deviation, F.when(n > 1, F.when(low == high, high - low).otherwise(F.sqrt(squares / (n - 1)))))
+        .drop("_stretch", "_left", "_begun")
+    )
+
+
 def with_volume_baseline(
     df: DataFrame, rows: int = 168, value: str = "quote_volume", keys: tuple[str, ...] = ("symbol",)
 ) -> DataFrame:
@@ -97,14 +145,8 @@ def with_volume_baseline(
     already make a baseline.  The z-score is NULL when the deviation is NULL
     or zero, or the value is NULL.
     """
-    frame = series_window(keys).rowsBetween(-rows, -1)
-    return (
-        df.withColumn("avg_volume_7d", F.avg(value).over(frame))
-        .withColumn("std_volume_7d", F.stddev_samp(value).over(frame))
-        .withColumn(
-            "volume_z",
-            safe_divide(F.col(value) - F.col("avg_volume_7d"), F.col("std_volume_7d")),
-        )
+    return with_preceding_moments(df, value, rows, "avg_volume_7d", "std_volume_7d", keys).withColumn(
+        "volume_z", safe_divide(F.col(value) - F.col("avg_volume_7d"), F.col("std_volume_7d"))
     )
 
 
