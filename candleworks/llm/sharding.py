@@ -34,7 +34,12 @@ class Shard:
 
 
 def even_tree(shards: int) -> list[Shard]:
-    """Equal shards, filling one rack after the other and one region after the other."""
+    """Equal shards, filling one rack after the other and one region after the other.
+
+    From one count to the next, the added shard takes documents only into
+    itself where it opens a region.  In a region that has shards, the region
+    gains weight, and part of what it gains goes to its older shards.
+    """
     return [
         Shard(n, n // (RACK_SHARDS * REGION_RACKS), n // RACK_SHARDS % REGION_RACKS) for n in range(shards)
     ]
