@@ -74,15 +74,16 @@ def anomaly_preview(anomalies: DataFrame, n: int = 10) -> DataFrame:
     return top_k(anomalies, anomaly_order(), n).select("position", *ANOMALY_COLUMNS)
 
 
-def top_anomalies(anomalies: DataFrame, n: int = 15) -> DataFrame:
-    """The ``n`` strongest anomalies labelled for the anomaly chart.
+def top_anomalies(anomalies: DataFrame, n: int = 15, by: tuple[str, ...] = ()) -> DataFrame:
+    """The ``n`` strongest anomalies, of each group ``by`` if given, labelled for the anomaly chart.
 
     ``symbol_code`` is the symbol's zero-based place in the alphabetical list
     of symbols among these rows; it is computed on at most ``n`` rows.
     """
-    head = top_k(anomalies, anomaly_order(), n)
-    code = F.dense_rank().over(Window.orderBy("symbol")) - F.lit(1)
+    head = top_k(anomalies, anomaly_order(), n, by=by)
+    code = F.dense_rank().over(Window.partitionBy(*by).orderBy("symbol")) - F.lit(1)
     return head.select(
+        *by,
         "position",
         "symbol",
         "open_time",

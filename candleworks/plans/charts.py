@@ -5,12 +5,13 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 from typing import TYPE_CHECKING
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions.columns import lookback
 from candleworks.plans import anomalies, health, ingest, kpis, sessions
 from candleworks.schema import CANDLE_COLUMNS
+from candleworks.sources.store import written_once
 from candleworks.sources.table_set import TableSet, with_day
 from candleworks.sources.tables import schema_of
 
@@ -71,45 +72,74 @@ def weekly_refresh_times(first: datetime, last: datetime) -> list[datetime]:
     return [start + n * WEEK for n in range((end - start) // WEEK + 1)]
 
 
+def _seen_by_refreshes(versions: DataFrame, times: list[datetime], days: int) -> DataFrame:
+    """The hourly candles that each refresh looks at, every refresh of a symbol as a series of its own.
+
+    A refresh sees those opened in the ``days`` before it, each in the latest
+    version loaded by then.  ``symbol`` holds the refresh time and the symbol,
+    so the analyses of single series run over all refreshes at once.
+    """
+    candle = ["symbol", "open_time"]
+    following = F.lead("ingested_at").over(Window.partitionBy(*candle).orderBy("ingested_at"))
+    hourly = versions.where("interval = '1h'").dropDuplicates([*candle, "ingested_at"]).withColumn("_next", following)
+
+    def seen(time: Column) -> Column:
+        current = (F.col("ingested_at") <= time) & (F.col("_next").isNull() | (F.col("_next") > time))
+        return current & F.col("open_time").between(lookback(time, days=days), time)
+
+    refreshes = F.filter(F.array(*[F.lit(time) for time in times]), seen)
+    # Stored before each candle is dealt to its refreshes, so the table is no larger than the loads.
+    dated = written_once(hourly.select(*CANDLE_COLUMNS, refreshes.alias("_refreshes")).where(F.size("_refreshes") > 0), "refreshes")
+    dealt = dated.withColumn("refresh_time", F.explode("_refreshes"))
+    return dealt.withColumn("symbol", F.struct("refresh_time", "symbol")).select(*CANDLE_COLUMNS)
+
+
+def _by_refresh(rows: DataFrame) -> DataFrame:
+    """Results of such series with the refresh time and the symbol as columns."""
+    return rows.select("symbol.*", *[c for c in rows.columns if c != "symbol"])
+
+
 def weekly_refreshes(loads: CandleLoads, klines: DataFrame, days: int = 30) -> DataFrame:
     """Refresh the four chart datasets every Monday; return each refresh's figures per symbol.
 
-    The refresh at time T first applies the loads up to T that the stored
-    candle table lacks, then looks at the candles of the ``days`` before T.
-    Its datasets and figures are stored in one step.  A later call goes on
-    after the last refresh that was finished, and leaves those before it as
-    they are.  Without loads there is nothing to refresh.
+    The refresh at time T looks at the candles of the ``days`` before T, as the
+    loads up to T left them.  All refreshes that are due run together, so a
+    long backlog takes as many jobs as one week.  Their datasets and figures
+    are stored in one step; then the loads that the stored candle table lacks
+    are applied to it.  A later call goes on after the last refresh that was
+    finished, and leaves those before it as they are.  Without loads there is
+    nothing to refresh.
     """
     tables = TableSet(loads.tables.spark, f"{loads.tables.root}-charts")
     done = tables.read("figures", FIGURES).agg(F.max(F.unix_seconds("refresh_time"))).first()[0]
     ends = klines.agg(F.unix_seconds(F.min("ingested_at")), F.unix_seconds(F.max("ingested_at") + F.expr("INTERVAL '0.999999' SECOND"))).first()
     if ends[0] is None:
         return tables.read("figures", FIGURES).drop("part_day")
-    for time in weekly_refresh_times(*[datetime.fromtimestamp(end, timezone.utc) for end in ends]):
-        if done is not None and time.timestamp() <= done:
-            continue
-        loads.apply(klines, until=time)
-        at = F.lit(time)
-        recent = loads.candles().where((F.col("interval") == "1h") & F.col("open_time").between(lookback(at, days=days), at))
-        recent = recent.select(*CANDLE_COLUMNS).checkpoint()
-        bars, alerts = kpis.daily_kpis(recent).checkpoint(), anomalies.volume_anomalies(recent).checkpoint()
-        scores = health.market_health_score(recent).checkpoint()
+    times = weekly_refresh_times(*[datetime.fromtimestamp(end, timezone.utc) for end in ends])
+    due = [time for time in times if done is None or time.timestamp() > done]
+    if due:
+        recent = _seen_by_refreshes(loads.versions(klines, due[0] - timedelta(days=days), due[-1]), due, days)
+        alerts = _by_refresh(anomalies.volume_anomalies(recent)).checkpoint()
+        volatility = _by_refresh(kpis.volatility_by_asset(kpis.daily_kpis(recent))).checkpoint()
+        scores = health.scores_by(_by_refresh(health.recent_window_metrics(recent)), "refresh_time").checkpoint()
         datasets = {
-            "volatility_by_asset": kpis.volatility_by_asset(bars),
-            "top_anomalies": anomalies.top_anomalies(alerts),
-            "hourly_volume_heatmap": sessions.hourly_volume_heatmap(recent),
-            "health_chart_series": health.health_chart_series(scores),
+            "volatility_by_asset": volatility,
+            "top_anomalies": anomalies.top_anomalies(alerts, by=("refresh_time",)),
+            "hourly_volume_heatmap": _by_refresh(sessions.hourly_volume_heatmap(recent)),
+            "health_chart_series": health.health_chart_series(scores, by=("refresh_time",)),
         }
-        flagged = alerts.groupBy("symbol").agg(F.count("*").alias("anomalies"), F.max("volume_z_score").alias("max_z_score"))
+        key = ["refresh_time", "symbol"]
+        flagged = alerts.groupBy(*key).agg(F.count("*").alias("anomalies"), F.max("volume_z_score").alias("max_z_score"))
         figures = (
-            recent.groupBy("symbol").agg(F.count("*").alias("candles"))
-            .join(datasets["volatility_by_asset"], "symbol", "left")
-            .join(flagged, "symbol", "left")
-            .join(scores.select("symbol", "market_health_score"), "symbol", "left")
+            _by_refresh(recent.groupBy("symbol").agg(F.count("*").alias("candles")))
+            .join(volatility, key, "left")
+            .join(flagged, key, "left")
+            .join(scores.select(*key, "market_health_score"), key, "left")
             .withColumn("anomalies", F.coalesce("anomalies", F.lit(0)))
-            .withColumn("refresh_time", at)
         )
         for name, rows in {**datasets, "figures": figures.select(*FIGURES.names)}.items():
-            tables.add(name, with_day(rows.withColumn("refresh_time", at), "refresh_time"))
+            tables.add(name, with_day(rows, "refresh_time"))
         tables.commit()
+    # Also when nothing is due: an earlier call may have been stopped before this step.
+    loads.apply(klines, until=times[-1])
     return tables.read("figures", FIGURES).drop("part_day")

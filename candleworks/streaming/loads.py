@@ -317,6 +317,16 @@ class CandleLoads:
             .where(~seen).drop("_known", "_held")
         )
 
+    def versions(self, klines: DataFrame, since: datetime, until: datetime) -> DataFrame:
+        """Candles opened from ``since`` on: the stored ones, and those of every load up to ``until`` not yet applied.
+
+        Of a candle's versions up to any time, the latest is the one that the
+        table holds once the loads up to that time are applied.
+        """
+        loads = klines.select(*KLINES_SCHEMA.names).where(F.col("ingested_at") <= F.lit(until))
+        stored = self.tables.read("candles", KLINES_SCHEMA, since=since.date()).drop(DAY)
+        return stored.unionByName(self._unseen(loads, whole_loads=True)).where(F.col("open_time") >= F.lit(since))
+
     def apply(self, klines: DataFrame, until: datetime | None = None, whole_loads: bool = True) -> int:
         """Apply the loads that the ledger lacks, at most those up to ``until``; returns their number.
 

@@ -9,11 +9,13 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candleworks import jobs
-from candleworks.plans import anomalies, health
+from candleworks.plans import anomalies, charts, health
 from candleworks.operators.candles import current_candles
 from candleworks.plans.charts import weekly_refresh_times
+from candleworks.sources.table_set import TableSet
 from candleworks.sources.tables import KLINES_SCHEMA
 from candleworks.streaming import loads as L
 from tests.conftest import assert_same_rows, data_dir
@@ -172,3 +174,25 @@ def test_weekly_refreshes_continue_and_stay(spark, klines, tmp_path):
         symbol = r["symbol"]
         assert (r["market_health_score"], r["candles"], r["anomalies"]) == (scores[symbol], counts[symbol], alerts.get(symbol, 0))
     assert jobs.weekly_refresh(spark, tables, state).count() == both.count()
+
+
+def test_waiting_refreshes_run_together_and_see_what_was_loaded_by_then(spark, klines, tmp_path):
+    def jobs_for(name: str, rows) -> int:
+        tables = part_of(klines, tmp_path / name, rows)
+        spark.sparkContext.setJobGroup(name, name)
+        try:
+            jobs.weekly_refresh(spark, tables, str(tmp_path / f"{name}-state"))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    one = jobs_for("one", F.col("ingested_at") <= F.lit(datetime(2024, 6, 3, tzinfo=timezone.utc)))
+    assert jobs_for("six", F.lit(True)) < 2 * one
+    stored = TableSet(spark, str(tmp_path / "six-state" / "tables-charts"))
+    for time in (datetime(2024, 6, 17, tzinfo=timezone.utc), datetime(2024, 7, 8, tzinfo=timezone.utc)):
+        known = current_candles(klines.where(F.col("ingested_at") <= F.lit(time)))
+        seen = known.where(F.col("open_time").between(F.lit(time - timedelta(days=30)), F.lit(time))).checkpoint()
+        for name, want in charts.chart_datasets(seen).items():
+            schema = T.StructType([*want.schema.fields, T.StructField("refresh_time", T.TimestampType())])
+            got = stored.read(name, schema).where(F.col("refresh_time") == F.lit(time)).select(*want.columns)
+            assert_same_rows(got.collect(), want.collect())
