@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from candleworks.operators.candles import union_frames
@@ -42,6 +42,12 @@ def run_sql_file(spark: SparkSession, candles: DataFrame, path: str, view: str =
         return run_sql(spark, candles, fh.read(), view)
 
 
+def _aligned(frame: pd.DataFrame, schema: pa.Schema) -> pa.Table:
+    """A candle frame with the declared columns and types; columns that it lacks are null."""
+    times = {c: pd.to_datetime(frame[c], utc=True) for c in ("open_time", "close_time") if c in frame}
+    return pa.Table.from_pandas(frame.assign(**times).reindex(columns=schema.names), schema=schema, preserve_index=False)
+
+
 def stacked_frames(spark: SparkSession, frames: list) -> DataFrame:
     """All rows of candle frames held in memory, as one relation.
 
@@ -50,22 +56,32 @@ def stacked_frames(spark: SparkSession, frames: list) -> DataFrame:
     plan is as small for a thousand frames as for one.
     """
     schema = to_arrow_schema(CANDLE_SCHEMA)
-    tables = []
-    for frame in frames:
-        times = {c: pd.to_datetime(frame[c], utc=True) for c in ("open_time", "close_time") if c in frame}
-        whole = frame.assign(**times).reindex(columns=schema.names)
-        tables.append(pa.Table.from_pandas(whole, schema=schema, preserve_index=False))
-    return spark.createDataFrame(pa.concat_tables(tables), CANDLE_SCHEMA)
+    return spark.createDataFrame(pa.concat_tables([_aligned(frame, schema) for frame in frames]), CANDLE_SCHEMA)
+
+
+def stacked_groups(groups: GroupedData) -> DataFrame:
+    """All rows of candle frames held in memory across the cluster, one pandas frame for each group.
+
+    Each frame is made and stacked, like those of ``stacked_frames``, in the
+    task that holds its group; none passes through the driver.
+    """
+    schema = to_arrow_schema(CANDLE_SCHEMA)
+
+    def stacked(group: pa.Table) -> pa.Table:
+        return _aligned(group.to_pandas(), schema)
+
+    return groups.applyInArrow(stacked, CANDLE_SCHEMA)
 
 
 def run_sql_file_on_frames(spark: SparkSession, frames: list, path: str, view: str = CANDLE_VIEW) -> DataFrame:
     """Stack candle frames and run the SQL file over them as ``view``.
 
     Frames held in memory (pandas) become one relation; Spark frames may stand
-    among them.
+    among them.  More frames than one machine holds come as a grouped Spark
+    frame, such as ``candles.groupBy("symbol")``: one pandas frame a group.
     """
-    ready = [f for f in frames if isinstance(f, DataFrame)]
-    held = [f for f in frames if not isinstance(f, DataFrame)]
+    ready = [stacked_groups(f) if isinstance(f, GroupedData) else f for f in frames if isinstance(f, (DataFrame, GroupedData))]
+    held = [f for f in frames if not isinstance(f, (DataFrame, GroupedData))]
     if held:
         ready.append(stacked_frames(spark, held))
     return run_sql_file(spark, union_frames(ready), path, view)

@@ -124,6 +124,17 @@ def test_sql_file_over_stacked_frames(spark, tmp_path):
     assert_same_rows(got, [("A", 2, 3.0), ("B", 1, None), ("C", 1, 5.0)])
 
 
+def test_sql_file_over_frames_held_across_the_cluster(spark, tmp_path, monkeypatch):
+    statement = tmp_path / "rows.sql"
+    statement.write_text("SELECT symbol, open_time, close, number_of_trades FROM frames")
+    candles = hourly(spark, {"A": [{"close": 1.0}, {"close": None, "number_of_trades": None}], "B": [{"close": 2.0}]})
+    held = hourly(spark, {"C": [{"close": 5.0}]}).toPandas()
+    want = [*candles.collect(), *hourly(spark, {"C": [{"close": 5.0}]}).collect()]
+    monkeypatch.setattr(type(candles), "toPandas", None)  # the grouped frames are never gathered
+    got = user_sql.run_sql_file_on_frames(spark, [candles.groupBy("symbol"), held], str(statement), view="frames").collect()
+    assert_same_rows(got, [(r["symbol"], r["open_time"], r["close"], r["number_of_trades"]) for r in want])
+
+
 def test_trend_splits_the_series_at_its_middle(spark):
     volumes = [10.0, 20.0, 40.0, 50.0]
     row = report.report_trend(hourly(spark, {"A": [{"quote_volume": v} for v in volumes]})).collect()[0]
